@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from erario.operators import coverage, indicators, quality, shares, totals
+from erario.operators import coverage, indicators, profile, quality, shares, totals
 from erario.operators.deflation import year_bounds as _year_bounds
 from erario.plans.inputs import LedgerInputs
 from erario.schema import FOCUS_ENTITY, FOCUS_FUNCTIONS, HEALTH
@@ -284,3 +284,16 @@ def subfunction_share_by_function(spark: SparkSession, root: str) -> DataFrame:
     """Subfunction shares for health, education and culture at once."""
     return shares.subfunction_share(stage_pivot(spark, root), FOCUS_FUNCTIONS, by_function=True)
 
+
+
+# --- profiles --------------------------------------------------------------------
+
+
+def profile_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate profile of every ledger column."""
+    return profile.profile_summary(_inputs(spark, root).ledger)
+
+
+def profile_describe(spark: SparkSession, root: str) -> DataFrame:
+    """Exact descriptive profile of every ledger column."""
+    return profile.profile_describe(_inputs(spark, root).ledger)
