@@ -116,10 +116,13 @@ def ingest_archives(files: DataFrame, catalog: DataFrame, silver_path: str) -> I
     lines = landing.archive_expand(zips).checkpoint()
     n_reports = lines.where(F.col("member").endswith(".csv")).select("archive", "member").distinct().count()
     rows = silver_rows(lines, catalog).checkpoint()
+    n_rows = rows.count()
+    if n_rows == 0:
+        raise ContractError("the archives hold no report rows", total=0)
     failures = contract_failures(rows, lines)
     _raise_failures(failures)
     write_partitioned(rows, silver_path)
-    return IngestResult(silver_path, n_archives, n_reports, rows.count())
+    return IngestResult(silver_path, n_archives, n_reports, n_rows)
 
 
 def empty_failures(spark: SparkSession) -> DataFrame:
