@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.accounts import classify, is_function_row
+from erario.session import bounded_broadcast
 from erario.schema import COMMITTED, KEY, PAID, STAGE_NAMES, YEAR_RANGE
 
 MANDATORY = (
@@ -42,10 +43,11 @@ def _failure(cond: Column, column: str, check: str, value: Column | None) -> Col
 
 
 def row_failures(df: DataFrame) -> Column:
-    """Array of ``(coluna, verificacao, valor_falho)`` for the value checks a row fails.
+    """Array of ``(coluna, verificacao, valor_falho)`` or NULL, one slot per value check.
 
-    Value checks skip NULLs; missing mandatory values fail ``not_null``.
-    Columns absent from ``df`` are skipped (they are reported by the column check).
+    A slot is NULL when the row passes that check. Value checks skip NULLs;
+    missing mandatory values fail ``not_null``. Columns absent from ``df``
+    are skipped (they are reported by the column check).
     """
     cols = set(df.columns)
     checks: list[Column] = []
@@ -65,7 +67,7 @@ def row_failures(df: DataFrame) -> Column:
     for c, pattern in CODE_PATTERNS.items():
         if c in cols:
             checks.append(_failure(~F.col(c).rlike(pattern), c, "str_matches", F.col(c)))
-    return F.filter(F.array(*checks), lambda x: x.isNotNull())
+    return F.array(*checks)
 
 
 def key_counts(df: DataFrame) -> DataFrame:
@@ -84,6 +86,7 @@ def validation_report(df: DataFrame) -> DataFrame:
     """
     value_failures = (
         df.select(F.explode(row_failures(df)).alias("f"))
+        .where(F.col("f").isNotNull())
         .select("f.*")
         .groupBy("coluna", "verificacao", "valor_falho")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -109,22 +112,53 @@ def column_failures(df: DataFrame, expected_columns) -> list[tuple]:
     return out
 
 
+def _failed_check_names(df: DataFrame) -> list[Column]:
+    """One ``when(failed, name)`` per check, in alphabetical order of the names."""
+    cols = set(df.columns)
+    out = []
+    if "populacao" in cols:
+        out.append(F.when(F.col("populacao") <= 0, F.lit("greater_than")))
+    if "ano_exercicio" in cols:
+        out.append(F.when(~F.col("ano_exercicio").between(*YEAR_RANGE), F.lit("in_range")))
+    if "etapa_despesa" in cols:
+        out.append(F.when(~F.col("etapa_despesa").isin(list(STAGE_NAMES)), F.lit("isin")))
+    missing = [F.col(c).isNull() for c in MANDATORY if c in cols]
+    if missing:
+        any_missing = missing[0]
+        for m in missing[1:]:
+            any_missing = any_missing | m
+        out.append(F.when(any_missing, F.lit("not_null")))
+    if "uf" in cols:
+        out.append(F.when(F.length("uf") != 2, F.lit("str_length")))
+    bad_codes = [~F.col(c).rlike(p) for c, p in CODE_PATTERNS.items() if c in cols]
+    if bad_codes:
+        any_bad = F.coalesce(bad_codes[0], F.lit(False))
+        for b in bad_codes[1:]:
+            any_bad = any_bad | F.coalesce(b, F.lit(False))
+        out.append(F.when(any_bad, F.lit("str_matches")))
+    return out
+
+
 def failing_checks(df: DataFrame) -> DataFrame:
     """``df`` with ``motivos``: sorted distinct names of the checks each row fails.
 
-    A row whose key is repeated fails ``unique`` (every copy). The repeated
-    keys are found by aggregation and joined back with null-safe equality;
-    adaptive execution splits a hot key's partition on the ledger side.
+    Empty text for a passing row. A row whose key is repeated fails
+    ``unique`` (every copy): the repeated keys are found by aggregation and
+    joined back with null-safe equality, broadcast when few enough and
+    otherwise a shuffle join that adaptive execution splits for hot keys.
+    The names are built with ``concat_ws`` in alphabetical order, so the
+    whole step stays in generated code without arrays.
     """
-    dups = key_counts(df).select(*[F.col(k).alias(f"_dup_{k}") for k in KEY], F.lit(True).alias("_dup"))
+    dups = bounded_broadcast(
+        key_counts(df).select(*[F.col(k).alias(f"_dup_{k}") for k in KEY], F.lit(True).alias("_dup"))
+    )
     cond = None
     for k in KEY:
         c = df[k].eqNullSafe(F.col(f"_dup_{k}"))
         cond = c if cond is None else cond & c
     joined = df.join(dups, cond, "left").drop(*[f"_dup_{k}" for k in KEY])
-    names = F.transform(row_failures(df), lambda x: x["verificacao"])
-    names = F.when(F.col("_dup"), F.concat(names, F.array(F.lit("unique")))).otherwise(names)
-    return joined.withColumn("motivos", F.array_join(F.array_sort(F.array_distinct(names)), ",")).drop("_dup")
+    names = [*_failed_check_names(df), F.when(F.col("_dup"), F.lit("unique"))]
+    return joined.withColumn("motivos", F.concat_ws(",", *names)).drop("_dup")
 
 
 def account_classification(ledger: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -165,9 +199,10 @@ def hierarchy_consistency(ledger: DataFrame) -> DataFrame:
 
     Parts belong to a function code through their own ``cod_funcao`` (a
     subfunction row) or through the residual account text ``FU<code>...``.
-    A residual row is offered under every prefix of the text after ``FU``, so
-    the match is an equi-join on the code whatever the code's length; both
-    sides are aggregated per (year, entity, stage, code) before the join.
+    A residual row is offered under its prefixes (after ``FU``) of every
+    length that a function code has (usually just 2), so the match is an
+    equi-join on the code; both sides are aggregated per (year, entity,
+    stage, code) before the join.
     """
     keys = ["ano_exercicio", "cod_ibge", "etapa_despesa"]
     functions = (
@@ -175,9 +210,11 @@ def hierarchy_consistency(ledger: DataFrame) -> DataFrame:
         .groupBy(*keys, "cod_funcao")
         .agg(F.sum("valor").alias("valor_funcao"))
     )
+    # Distinct code lengths: a handful of small integers.
+    lengths = sorted(r[0] for r in functions.select(F.length("cod_funcao")).distinct().collect())
     conta = F.col("conta")
     rest = F.substring(conta, 3, 1 << 20)
-    prefixes = F.transform(F.sequence(F.lit(0), F.length(rest)), lambda n: F.substring(rest, 1, n))
+    prefixes = F.array(*[F.substring(rest, 1, n) for n in lengths]) if lengths else F.array().cast("array<string>")
     residual_codes = F.when(conta.startswith("FU"), prefixes).otherwise(F.array().cast("array<string>"))
     sub_code = F.when(F.col("cod_subfuncao").isNotNull() & F.col("cod_funcao").isNotNull(), F.array(F.col("cod_funcao")))
     codes = F.array_distinct(F.concat(F.coalesce(sub_code, F.array().cast("array<string>")), residual_codes))

@@ -19,6 +19,7 @@ from erario.functions.accounts import classify
 from erario.operators.quality import FAILURE_SCHEMA, failing_checks, validation_report
 from erario.operators.refilings import latest_per_key, refiling_changes as _refiling_changes
 from erario.schema import LEDGER_COLUMNS, LEDGER_SCHEMA
+from erario.session import drop_staged, stage
 from erario.sources import archives as landing
 from erario.sources import reports
 
@@ -93,12 +94,15 @@ def ingest_lines(lines: DataFrame, catalog: DataFrame, silver_path: str, raise_o
 
     Returns the failure table (empty when silver was written).
     """
-    rows = silver_rows(lines, catalog).checkpoint()
-    failures = contract_failures(rows, lines).checkpoint()
-    if failures.isEmpty():
-        write_partitioned(rows, silver_path)
-    elif raise_on_failure:
-        _raise_failures(failures)
+    rows, rows_path = stage(silver_rows(lines, catalog), "silver-rows")
+    failures, _ = stage(contract_failures(rows, lines), "failures")
+    try:
+        if failures.isEmpty():
+            write_partitioned(rows, silver_path)
+        elif raise_on_failure:
+            _raise_failures(failures)
+    finally:
+        drop_staged(lines.sparkSession, rows_path)
     return failures
 
 
@@ -113,15 +117,20 @@ def ingest_archives(files: DataFrame, catalog: DataFrame, silver_path: str) -> I
     n_archives = zips.count()
     if n_archives == 0:
         return IngestResult(None, 0, 0, 0)
-    lines = landing.archive_expand(zips).checkpoint()
-    n_reports = lines.where(F.col("member").endswith(".csv")).select("archive", "member").distinct().count()
-    rows = silver_rows(lines, catalog).checkpoint()
-    n_rows = rows.count()
-    if n_rows == 0:
-        raise ContractError("the archives hold no report rows", total=0)
-    failures = contract_failures(rows, lines)
-    _raise_failures(failures)
-    write_partitioned(rows, silver_path)
+    spark = files.sparkSession
+    lines, lines_path = stage(landing.archive_expand(zips), "lines")
+    rows_path = None
+    try:
+        n_reports = lines.where(F.col("member").endswith(".csv")).select("archive", "member").distinct().count()
+        rows, rows_path = stage(silver_rows(lines, catalog), "silver-rows")
+        n_rows = rows.count()
+        if n_rows == 0:
+            raise ContractError("the archives hold no report rows", total=0)
+        failures = contract_failures(rows, lines)
+        _raise_failures(failures)
+        write_partitioned(rows, silver_path)
+    finally:
+        drop_staged(spark, *[p for p in (lines_path, rows_path) if p])
     return IngestResult(silver_path, n_archives, n_reports, n_rows)
 
 
@@ -135,12 +144,16 @@ def quarantine_split(ledger: DataFrame, silver_path: str, quarantine_path: str)
     A row whose key is repeated fails with every copy. Returns
     ``(passed, quarantined)``; together they equal the input rows.
     """
-    checked = failing_checks(ledger).checkpoint()
+    checked, checked_path = stage(failing_checks(ledger), "checked")
     passed = checked.where(F.col("motivos") == "").select(*LEDGER_COLUMNS)
     failed = checked.where(F.col("motivos") != "").select(*LEDGER_COLUMNS, "motivos")
     write_partitioned(passed, silver_path)
     write_partitioned(failed, quarantine_path)
-    return passed.count(), failed.count()
+    counts = checked.agg(
+        F.sum((F.col("motivos") == "").cast("long")), F.sum((F.col("motivos") != "").cast("long"))
+    ).first()
+    drop_staged(ledger.sparkSession, checked_path)
+    return int(counts[0] or 0), int(counts[1] or 0)
 
 
 def versioned_rows(lines: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -162,8 +175,9 @@ def merge_refilings(spark: SparkSession, rows: DataFrame, silver_path: str) -> D
     if _exists(spark, silver_path):
         current = spark.read.parquet(silver_path).select(*columns)
         incoming = current.unionByName(incoming)
-    merged = latest_per_key(incoming, columns).checkpoint()
+    merged, merged_path = stage(latest_per_key(incoming, columns), "merged")
     write_partitioned(merged, silver_path)
+    drop_staged(spark, merged_path)
     return spark.read.parquet(silver_path).select(*columns)
 
 

@@ -53,11 +53,42 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Staging folders made by this process; only these may be removed again.
+_STAGED: set[str] = set()
+
+
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stage(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Write ``df`` to a new Parquet table in the shared checkpoint folder and read it back.
+
+    Cuts the lineage (a lost executor re-reads the table instead of
+    recomputing, say, an archive expansion) and is columnar and compressed,
+    unlike a row-serialised RDD checkpoint. Returns the table and its path;
+    remove it with ``drop_staged`` once nothing reads it.
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, f"stage-{name}")
+    df.write.mode("errorifexists").parquet(path)
+    _STAGED.add(path)
+    return spark.read.parquet(path), path
+
+
+def drop_staged(spark: SparkSession, *paths: str) -> None:
+    """Remove staging tables that this process wrote with ``stage``."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for path in paths:
+        if path not in _STAGED:
+            raise ValueError(f"not a staging table of this run: {path}")
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(conf).delete(p, True)
+        _STAGED.discard(path)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
 
@@ -68,3 +99,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame, keys, min_partitions: int | None = None) -> DataFrame:
+    """Hash-distribute ``df`` on ``keys`` when its source has fewer splits than cores.
+
+    For CPU-heavy per-row work (parsing text) on an input read as very few
+    splits; ``keys`` should be (nearly) unique per row so no partition is hot.
+    A large input already has many splits and is returned unchanged.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target, *keys) if df.rdd.getNumPartitions() < target else df

@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 
 from erario.functions.numbers import locale_decimal, locale_long
 from erario.schema import REPORT_HEADERS
-from erario.session import bounded_broadcast
+from erario.session import bounded_broadcast, spread
 
 FILE_KEY = ["archive", "member"]
 HEADER_LINE = 4
-# ';' outside double quotes: an even number of quotes follows it.
-FIELD_SPLIT = ';(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field after the start of the line or a ';': a double-quoted field
+# (doubled quotes inside) that ends at the next ';' or the line end, or else
+# any text up to the next ';'.
+FIELD_PATTERN = r'(?:^|;)("(?:[^"]|"")*"(?=;|$)|[^;]*)'
 # Largest number of files whose metadata is broadcast to the line scan.
 MAX_BROADCAST_FILES = 100_000
 
@@ -33,24 +35,25 @@ MAX_BROADCAST_FILES = 100_000
 def strip_cr(c) -> Column:
     """Remove one trailing carriage return."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(c, "\r$", "")
+    return F.when(c.endswith("\r"), F.substring(c, F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
 def split_fields(line) -> Column:
     """Split a report line at ``;`` outside quotes and unquote each field.
 
     A field wrapped in double quotes loses them and its doubled quotes
-    become single; other fields are kept as they are (no trimming).
+    become single; other fields are kept as they are (no trimming). Lines
+    without any quote take a plain split.
     """
     line = F.col(line) if isinstance(line, str) else line
-    parts = F.split(line, FIELD_SPLIT, -1)
-    return F.transform(
-        parts,
+    quoted = F.transform(
+        F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1),
         lambda f: F.when(
-            f.rlike('(?s)^".*"$') & (F.length(f) >= 2),
+            f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
             F.regexp_replace(F.substring(f, 2, F.length(f) - 2), '""', '"'),
         ).otherwise(f),
     )
+    return F.when(F.instr(line, '"') > 0, quoted).otherwise(F.split(line, ";", -1))
 
 
 def report_members(lines: DataFrame) -> DataFrame:
@@ -103,7 +106,7 @@ def data_lines(lines: DataFrame, extra=()) -> DataFrame:
 
 def _with_metadata(lines: DataFrame, extra=()) -> DataFrame:
     meta = bounded_broadcast(file_metadata(lines), MAX_BROADCAST_FILES)
-    body = data_lines(lines, extra).withColumn("fields", split_fields("line"))
+    body = spread(data_lines(lines, extra), keys=[*FILE_KEY, "line_no"]).withColumn("fields", split_fields("line"))
     return body.join(meta, FILE_KEY, "inner")
 
 
