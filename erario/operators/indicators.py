@@ -203,6 +203,31 @@ def focus_vs_peers(per_capita: DataFrame, focus: Column | str, by_function: bool
     )
 
 
+def focus_vs_peers_stacked(per_capita: DataFrame, focus: Column | str) -> DataFrame:
+    """The focus comparison built as two series stacked with a union.
+
+    Equal to ``focus_vs_peers``; kept for readers who think of the report as
+    "the city's series plus the peers' mean series".
+    """
+    focus_col = F.lit(focus) if isinstance(focus, str) else focus
+    rows = per_capita.where(F.col("municipio").isNotNull())
+    own = rows.where(F.col("municipio") == focus_col).select(
+        "ano_exercicio", focus_col.alias("grupo"), "valor_per_capita"
+    )
+    others = (
+        rows.where(~F.col("municipio").eqNullSafe(focus_col))
+        .groupBy("ano_exercicio")
+        .agg(F.avg("valor_per_capita").alias("valor_per_capita"))
+        .select("ano_exercicio", F.lit(PEERS_LABEL).alias("grupo"), "valor_per_capita")
+    )
+    return own.unionByName(others)
+
+
+def recode_labels(df: DataFrame, mapping: dict, column: str = "grupo") -> DataFrame:
+    """Replace whole label values (e.g. a spelling without accents) for display."""
+    return df.replace(mapping, subset=[column])
+
+
 def carryover_by_year(gold: DataFrame) -> DataFrame:
     """Carried-over over committed real spending per year and function (function level)."""
     rows = gold.where(is_function_row())

@@ -20,12 +20,33 @@ class LedgerInputs:
     the latest fiscal year).
     """
 
-    def __init__(self, spark: SparkSession, root: str, expected: int = EXPECTED_STATES, base_year: int | None = None):
+    def __init__(self, spark: SparkSession, root: str | None, expected: int = EXPECTED_STATES, base_year: int | None = None):
         self.spark = spark
         self.root = root
         self.expected = expected
         self.base_year = base_year
 
+    @classmethod
+    def from_frames(
+        cls,
+        ledger: DataFrame,
+        price_index: DataFrame,
+        catalog: DataFrame | None = None,
+        expected: int = EXPECTED_STATES,
+        base_year: int | None = None,
+    ) -> "LedgerInputs":
+        """Inputs from DataFrames already at hand (e.g. a freshly written silver ledger)."""
+        inputs = cls(ledger.sparkSession, None, expected, base_year)
+        inputs.__dict__.update(ledger=ledger, price_index=price_index)
+        if catalog is not None:
+            inputs.__dict__["catalog"] = catalog
+        return inputs
+
+    @classmethod
+    def of(cls, spark: SparkSession, source) -> "LedgerInputs":
+        """``source`` as inputs: a table folder, or inputs already built."""
+        return source if isinstance(source, LedgerInputs) else cls(spark, source)
+
     @cached_property
     def ledger(self) -> DataFrame:
         return tables.ledger_entries(self.spark, self.root)

@@ -1,7 +1,9 @@
 """Named reports over the spending ledger.
 
 Each function takes ``(spark, root)``, reads the tables of ``root`` and
-returns a lazy DataFrame with the report's columns. Reports in constant money
+returns a lazy DataFrame with the report's columns. ``root`` may also be a
+``LedgerInputs``, so a job can run many reports over one ledger while its
+deflator and complete years are computed once. Reports in constant money
 use the December price index with the latest fiscal year as base; reports
 over "complete years" keep the years in which all states filed.
 """
@@ -16,8 +18,8 @@ from erario.plans.inputs import LedgerInputs
 from erario.schema import FOCUS_ENTITY, FOCUS_FUNCTIONS, HEALTH
 
 
-def _inputs(spark: SparkSession, root: str) -> LedgerInputs:
-    return LedgerInputs(spark, root)
+def _inputs(spark: SparkSession, root) -> LedgerInputs:
+    return LedgerInputs.of(spark, root)
 
 
 # --- coverage -------------------------------------------------------------
@@ -139,12 +141,12 @@ def nominal_vs_real_functions(spark: SparkSession, root: str) -> DataFrame:
 
 def real_totals_billions(spark: SparkSession, root: str) -> DataFrame:
     """Yearly paid totals (all levels, as published) in billions."""
-    return totals.in_billions(nominal_vs_real(spark, root))
+    return totals.in_billions(nominal_vs_real(spark, _inputs(spark, root)))
 
 
 def real_paid_change(spark: SparkSession, root: str) -> DataFrame:
     """Year-over-year change of real paid function-level spending."""
-    t = nominal_vs_real_functions(spark, root).select("ano_exercicio", "total_real")
+    t = nominal_vs_real_functions(spark, _inputs(spark, root)).select("ano_exercicio", "total_real")
     return totals.year_over_year(t, "total_real")
 
 
@@ -155,7 +157,7 @@ def function_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def function_real_change(spark: SparkSession, root: str) -> DataFrame:
     """Year-over-year change of real paid spending per function."""
-    t = function_trend(spark, root).select("ano_exercicio", "cod_funcao", "total_real")
+    t = function_trend(spark, _inputs(spark, root)).select("ano_exercicio", "cod_funcao", "total_real")
     return totals.year_over_year(t, "total_real", by=("cod_funcao",))
 
 
@@ -171,7 +173,7 @@ def function_per_capita(spark: SparkSession, root: str) -> DataFrame:
 
 def top_functions(spark: SparkSession, root: str) -> DataFrame:
     """The three functions with the highest mean per-capita paid spending."""
-    return totals.top_functions(function_per_capita(spark, root), 3)
+    return totals.top_functions(function_per_capita(spark, _inputs(spark, root)), 3)
 
 
 def per_capita_by_function_year(spark: SparkSession, root: str) -> DataFrame:
@@ -233,29 +235,33 @@ def stage_pivot(spark: SparkSession, root: str) -> DataFrame:
     return indicators.stage_pivot(_inputs(spark, root).complete_gold(), FOCUS_FUNCTIONS)
 
 
+def _pivot(spark: SparkSession, root) -> DataFrame:
+    return stage_pivot(spark, _inputs(spark, root))
+
+
 def execution_rate(spark: SparkSession, root: str) -> DataFrame:
     """Share of committed spending paid, per year and function (the flagship report)."""
-    return indicators.execution_rate(stage_pivot(spark, root))
+    return indicators.execution_rate(_pivot(spark, root))
 
 
 def payment_vs_carryover(spark: SparkSession, root: str) -> DataFrame:
     """Paid and carried-over amounts as fractions of committed, per city and function."""
-    return indicators.payment_vs_carryover(stage_pivot(spark, root))
+    return indicators.payment_vs_carryover(_pivot(spark, root))
 
 
 def payment_ranking(spark: SparkSession, root: str, function: str = HEALTH) -> DataFrame:
     """Cities ranked by health payment index, with labels for display."""
-    return indicators.payment_ranking(payment_vs_carryover(spark, root), function)
+    return indicators.payment_ranking(payment_vs_carryover(spark, _inputs(spark, root)), function)
 
 
 def payment_ranking_by_function(spark: SparkSession, root: str) -> DataFrame:
     """Payment-index ranks of cities for health, education and culture."""
-    return indicators.payment_ranking_by_function(payment_vs_carryover(spark, root), FOCUS_FUNCTIONS)
+    return indicators.payment_ranking_by_function(payment_vs_carryover(spark, _inputs(spark, root)), FOCUS_FUNCTIONS)
 
 
 def entity_per_capita(spark: SparkSession, root: str, function: str = HEALTH) -> DataFrame:
     """Real health spending paid per inhabitant, by city and year."""
-    return indicators.entity_per_capita(stage_pivot(spark, root), (function,))
+    return indicators.entity_per_capita(_pivot(spark, root), (function,))
 
 
 def focus_vs_peers(spark: SparkSession, root: str, focus_entity: int = FOCUS_ENTITY, function: str = HEALTH) -> DataFrame:
@@ -277,12 +283,12 @@ def focus_vs_peers_by_function(spark: SparkSession, root: str, focus_entity: int
 
 def subfunction_share(spark: SparkSession, root: str, function: str = HEALTH) -> DataFrame:
     """Share of each health subfunction in the year's paid real health spending."""
-    return shares.subfunction_share(stage_pivot(spark, root), (function,))
+    return shares.subfunction_share(_pivot(spark, root), (function,))
 
 
 def subfunction_share_by_function(spark: SparkSession, root: str) -> DataFrame:
     """Subfunction shares for health, education and culture at once."""
-    return shares.subfunction_share(stage_pivot(spark, root), FOCUS_FUNCTIONS, by_function=True)
+    return shares.subfunction_share(_pivot(spark, root), FOCUS_FUNCTIONS, by_function=True)
 
 
 

@@ -143,3 +143,23 @@ def test_sample_archives_ingest(spark, sf0001, scratch):
     assert result.rows == ingest.read_silver(spark, silver).count() > 0
     lines = archives.archive_expand(tables.filing_archives(spark, sf0001).where(F.col("path").endswith(".zip")))
     assert result.reports == lines.where(F.col("member").endswith(".csv")).select("archive", "member").distinct().count()
+
+
+def test_refresh_rebuilds_layers_and_reports(spark, sf0001, scratch):
+    from erario.plans import ledger_reports
+    from erario.plans.refresh import refresh_reports
+
+    files = pd.read_parquet(os.path.join(sf0001, "filing_archives.parquet"))
+    folder = _landing(os.path.join(scratch, "landing"), {p: bytes(c) for p, c in zip(files.path, files.content)})
+    out = os.path.join(scratch, "out")
+    written = refresh_reports(
+        spark,
+        folder,
+        tables.price_index_months(spark, sf0001),
+        tables.function_catalog(spark, sf0001),
+        out,
+        reports={"execution_rate": ledger_reports.execution_rate, "completeness": ledger_reports.completeness},
+    )
+    assert set(written) == {"execution_rate", "completeness"}
+    assert spark.read.parquet(written["completeness"]).count() > 0
+    assert spark.table("gold_ledger").count() == ingest.read_silver(spark, os.path.join(out, "silver")).count()

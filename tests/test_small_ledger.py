@@ -146,3 +146,12 @@ def test_subfunction_share(pivot):
 def test_base_year_rows_keep_their_amount(gold):
     base = gold.where(F.col("ano_exercicio") == 2021).select("valor", "valor_real").collect()
     assert all(r.valor == r.valor_real for r in base)
+
+
+def test_stacked_series_equal_the_one_pass_form(pivot):
+    per_capita = indicators.entity_per_capita(pivot)
+    one_pass = rows(indicators.focus_vs_peers(per_capita, "Maceió"), "ano_exercicio", "grupo", "valor_per_capita")
+    stacked = rows(indicators.focus_vs_peers_stacked(per_capita, "Maceió"), "ano_exercicio", "grupo", "valor_per_capita")
+    assert approx(one_pass) == approx(stacked)
+    relabelled = indicators.recode_labels(indicators.focus_vs_peers(per_capita, "Maceió"), {"Maceió": "Maceio"})
+    assert "Maceio" in {r.grupo for r in relabelled.collect()}
