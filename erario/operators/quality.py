@@ -112,6 +112,34 @@ def column_failures(df: DataFrame, expected_columns) -> list[tuple]:
     return out
 
 
+def type_failures(df: DataFrame, schema=None) -> DataFrame:
+    """``coluna, verificacao='dtype', valor_falho, n`` for values that do not fit the declared type.
+
+    A column already of its declared type passes without reading data; any
+    other column is checked value by value with ``try_cast`` (NULLs skip the
+    check), so a text column of amounts reports each value that is not a
+    number. Columns the contract does not declare are left to ``column_failures``.
+    """
+    from erario.schema import LEDGER_SCHEMA
+
+    declared = {f.name: f.dataType for f in (schema or LEDGER_SCHEMA).fields}
+    checks = [
+        _failure(F.col(c).isNotNull() & F.col(c).try_cast(t).isNull(), c, "dtype", F.col(c))
+        for c, t in declared.items()
+        if c in df.columns and df.schema[c].dataType != t
+    ]
+    spark = df.sparkSession
+    if not checks:
+        return spark.createDataFrame([], FAILURE_SCHEMA)
+    return (
+        df.select(F.explode(F.array(*checks)).alias("f"))
+        .where(F.col("f").isNotNull())
+        .select("f.*")
+        .groupBy("coluna", "verificacao", "valor_falho")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
 def _failed_check_names(df: DataFrame) -> list[Column]:
     """One ``when(failed, name)`` per check, in alphabetical order of the names."""
     cols = set(df.columns)

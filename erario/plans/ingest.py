@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from erario.errors import ContractError
 from erario.functions.accounts import classify
-from erario.operators.quality import FAILURE_SCHEMA, failing_checks, validation_report
+from erario.operators.quality import FAILURE_SCHEMA, column_failures, failing_checks, type_failures, validation_report
 from erario.operators.refilings import latest_per_key, refiling_changes as _refiling_changes
 from erario.schema import LEDGER_COLUMNS, LEDGER_SCHEMA
 from erario.session import drop_staged, stage
@@ -70,14 +70,25 @@ def _raise_failures(failures: DataFrame) -> None:
 
 
 def check_contract(rows: DataFrame) -> DataFrame:
-    """Return ``rows`` when they pass the contract; otherwise raise one ``ContractError``."""
-    _raise_failures(validation_report(rows))
+    """Return ``rows`` when they pass the contract; otherwise raise one ``ContractError``.
+
+    Gathers column, type and value failures and repeated keys, and raises once.
+    """
+    _raise_failures(contract_failures(rows))
     return rows
 
 
 def contract_failures(rows: DataFrame, lines: DataFrame | None = None) -> DataFrame:
-    """Validation failures of ``rows`` plus one row per extra report header."""
-    failures = validation_report(rows)
+    """Every contract failure of ``rows``: columns, types, values and repeated keys.
+
+    With ``lines`` (the report lines ``rows`` came from), each header name
+    outside the known ones adds a ``column_in_schema`` failure.
+    """
+    spark = rows.sparkSession
+    failures = validation_report(rows).unionByName(type_failures(rows))
+    columns = column_failures(rows, LEDGER_COLUMNS)
+    if columns:
+        failures = failures.unionByName(spark.createDataFrame(columns, FAILURE_SCHEMA))
     if lines is not None:
         extra = reports.extra_headers(lines).select(
             "coluna",

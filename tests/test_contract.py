@@ -124,3 +124,11 @@ def test_deflator_refuses_a_missing_base_or_a_repeated_year(spark):
     twice = [*INDEX, ("dezembro 2020", "101.00")]
     with pytest.raises(IngestError, match="two"):
         load_deflator(spark.createDataFrame(twice, "D2N string, V string"), _ledger(spark, [2020, 2021]))
+
+
+def test_text_amounts_fail_the_type_check(spark):
+    from erario.operators.quality import type_failures
+
+    df = frame(spark, BASE).withColumn("valor", F.when(F.col("conta").startswith("01 "), F.lit("abc")).otherwise(F.col("valor").cast("string")))
+    assert {tuple(r) for r in type_failures(df).collect()} == {("valor", "dtype", "abc", 1)}
+    assert type_failures(frame(spark, BASE)).count() == 0

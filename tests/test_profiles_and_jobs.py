@@ -109,3 +109,15 @@ def test_ingest_metrics_counts(spark, sf0001):
     files = tables.filing_archives(spark, sf0001)
     assert row.arquivos_compactados == files.where(F.col("path").endswith(".zip")).count()
     assert row.linhas_validadas == file_reports.ingest_archives(spark, sf0001).count()
+
+
+def test_exact_quantiles_with_ties_and_nulls(spark):
+    from erario.operators.profile import exact_quantiles
+
+    # Made-up values: heavy ties, a NULL, a single-value group and a two-value group.
+    rows = [("a", float(v)) for v in [5, 1, 1, 1, 2, 9, 9, 3, 1, 7]] + [("a", None), ("b", 4.0), ("c", 1.0), ("c", 2.0)]
+    values = spark.createDataFrame(rows, "column string, x double")
+    got = exact_quantiles(values, [0.25, 0.5, 0.75, 0.9], accuracy=100)
+    for c in ("a", "b", "c"):
+        s = pd.Series([v for k, v in rows if k == c and v is not None])
+        assert got[c] == pytest.approx([s.quantile(q) for q in (0.25, 0.5, 0.75, 0.9)])
