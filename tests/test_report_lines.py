@@ -176,3 +176,19 @@ def test_loose_report_files_parse_like_bronze_lines(spark, scratch):
     row = reports.report_rows(lines.withColumn("received_at", F.current_timestamp())).first()
     assert (row.instituicao, row.populacao, float(row.valor), row.ano_exercicio) == (
         "Prefeitura Municipal de São João - PE", 1000, 1000.5, 2021)
+
+
+def test_equal_fingerprints_are_confirmed_line_by_line(spark):
+    # Made-up files: b repeats a exactly; c has the same lines as a in another order.
+    body = ["Exercício: 2020", "x", "y", "Instituição;Valor", "p;1", "q;2"]
+    lines = _lines_df(
+        spark,
+        {
+            ("a.zip", "r.csv"): body,
+            ("b (1).zip", "r.csv"): body,
+            ("c.zip", "r.csv"): body[:4] + body[5:3:-1],
+            ("d.zip", "r.txt"): body,
+        },
+    )
+    got = sorted(tuple(r) for r in duplicate_report_files(lines).collect())
+    assert got == [("a.zip", "r.csv", 2, "a.zip"), ("b (1).zip", "r.csv", 2, "a.zip")]
