@@ -176,18 +176,30 @@ def versioned_rows(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 def merge_refilings(spark: SparkSession, rows: DataFrame, silver_path: str) -> DataFrame:
     """Upsert versioned rows into the silver table at ``silver_path``, latest version per key.
 
-    The existing table (if any) and the new rows are merged by key, keeping
-    the version received last (then greatest archive, then line); the merged
-    state is checkpointed and replaces the table, so a rerun changes nothing.
-    Returns the merged table as read back.
+    Only the fiscal years present in ``rows`` are touched: their current
+    partitions are read (partition pruning), merged with the new rows by key
+    keeping the version received last (then greatest archive, then line),
+    staged, and written back with dynamic partition overwrite, so other
+    years are left as they are. Rows with a NULL key part are left out. A
+    rerun with the same rows changes nothing. Returns the whole table as
+    read back.
     """
     columns = [*LEDGER_COLUMNS, "received_at", "archive", "line_no"]
     incoming = rows.select(*columns)
+    # One entry per fiscal year: a short list.
+    years = [r[0] for r in incoming.select("ano_exercicio").distinct().collect() if r[0] is not None]
+    if not years:
+        return spark.read.parquet(silver_path).select(*columns) if _exists(spark, silver_path) else incoming.limit(0)
     if _exists(spark, silver_path):
-        current = spark.read.parquet(silver_path).select(*columns)
+        current = spark.read.parquet(silver_path).where(F.col("ano_exercicio").isin(years)).select(*columns)
         incoming = current.unionByName(incoming)
     merged, merged_path = stage(latest_per_key(incoming, columns), "merged")
-    write_partitioned(merged, silver_path)
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("ano_exercicio")
+        .parquet(silver_path)
+    )
     drop_staged(spark, merged_path)
     return spark.read.parquet(silver_path).select(*columns)
 

@@ -192,3 +192,16 @@ def test_equal_fingerprints_are_confirmed_line_by_line(spark):
     )
     got = sorted(tuple(r) for r in duplicate_report_files(lines).collect())
     assert got == [("a.zip", "r.csv", 2, "a.zip"), ("b (1).zip", "r.csv", 2, "a.zip")]
+
+
+def test_merge_touches_only_the_years_it_receives(spark, lines, odd, scratch):
+    catalog = tables.function_catalog(spark, odd)
+    rows = ingest.versioned_rows(lines, catalog)
+    path = os.path.join(scratch, "silver")
+    ingest.merge_refilings(spark, rows.where(F.col("ano_exercicio") <= 2020), path)
+    before = {r.ano_exercicio: r.n for r in spark.read.parquet(path).groupBy("ano_exercicio").agg(F.count("*").alias("n")).collect()}
+    merged = ingest.merge_refilings(spark, rows.where(F.col("ano_exercicio") >= 2020), path)
+    after = {r.ano_exercicio: r.n for r in merged.groupBy("ano_exercicio").agg(F.count("*").alias("n")).collect()}
+    assert {y: n for y, n in after.items() if y < 2020} == {y: n for y, n in before.items() if y < 2020}
+    whole = ingest.merge_refilings(spark, rows, os.path.join(scratch, "whole"))
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, whole.collect()))
