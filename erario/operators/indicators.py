@@ -23,6 +23,7 @@ from erario.schema import (
     PAID,
     PEERS_LABEL,
     STAGES,
+    VERIFIED,
 )
 
 PIVOT_KEYS = (
@@ -246,6 +247,32 @@ def carryover_by_year(gold: DataFrame) -> DataFrame:
     )
 
 
+def stage_funnel(gold: DataFrame) -> DataFrame:
+    """Committed, verified and paid real spending per year and function, with stage conversion rates.
+
+    Function-level rows only, so each amount counts once. ``taxa_liquidacao``
+    = 100 x verified / committed and ``taxa_pagamento`` = 100 x paid /
+    verified, each NULL unless its denominator is positive: the funnel shows
+    whether money stalls before verification or before payment.
+    """
+    stage = F.col("etapa_despesa")
+    grouped = (
+        gold.where(is_function_row() & stage.isin(COMMITTED, VERIFIED, PAID))
+        .groupBy("ano_exercicio", "cod_funcao")
+        .agg(
+            F.sum(F.when(stage == COMMITTED, F.col("valor_real"))).alias("empenhado"),
+            F.sum(F.when(stage == VERIFIED, F.col("valor_real"))).alias("liquidado"),
+            F.sum(F.when(stage == PAID, F.col("valor_real"))).alias("pago"),
+        )
+    )
+    return grouped.withColumns(
+        {
+            "taxa_liquidacao": positive_ratio("liquidado", "empenhado", 100.0),
+            "taxa_pagamento": positive_ratio("pago", "liquidado", 100.0),
+        }
+    )
+
+
 def execution_rate_by_entity(ledger: DataFrame) -> DataFrame:
     """Nominal paid over committed per entity, year and function (percent)."""
     stage = F.col("etapa_despesa")

@@ -37,6 +37,11 @@ def preamble_years(spark: SparkSession, root: str) -> DataFrame:
     return reports.preamble_years(tables.filing_lines(spark, root))
 
 
+def filing_delays(spark: SparkSession, root: str) -> DataFrame:
+    """Days between the end of each report's fiscal year and its arrival."""
+    return reports.filing_delays(tables.filing_lines(spark, root))
+
+
 def report_rows(spark: SparkSession, root: str) -> DataFrame:
     """Typed rows of every report data line, bound by header name."""
     return reports.report_rows(tables.filing_lines(spark, root))

@@ -197,6 +197,11 @@ def carryover_by_year(spark: SparkSession, root: str) -> DataFrame:
     return indicators.carryover_by_year(_inputs(spark, root).complete_gold())
 
 
+def stage_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Committed, verified and paid real spending per complete year and function, with conversion rates."""
+    return indicators.stage_funnel(_inputs(spark, root).complete_gold())
+
+
 def state_totals(spark: SparkSession, root: str) -> DataFrame:
     """Committed and paid real function-level spending per state and year."""
     return indicators.state_totals(_inputs(spark, root).gold())

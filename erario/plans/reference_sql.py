@@ -620,6 +620,43 @@ SELECT archive, member,
 FROM filing_lines WHERE suffix(member, '.csv') AND line_no = 1
 """
 
+STAGE_FUNNEL_SQL = (
+    "WITH"
+    + GOLD_CTE
+    + ","
+    + COMPLETE_YEARS_CTE
+    + """,
+g AS (
+  SELECT ano_exercicio, cod_funcao,
+    sum(CASE WHEN etapa_despesa = 'Despesas Empenhadas' THEN valor_real END) AS empenhado,
+    sum(CASE WHEN etapa_despesa = 'Despesas Liquidadas' THEN valor_real END) AS liquidado,
+    sum(CASE WHEN etapa_despesa = 'Despesas Pagas' THEN valor_real END) AS pago
+  FROM gold
+  WHERE cod_funcao IS NOT NULL AND cod_subfuncao IS NULL
+    AND ano_exercicio IN (SELECT ano_exercicio FROM complete_years)
+    AND etapa_despesa IN ('Despesas Empenhadas', 'Despesas Liquidadas', 'Despesas Pagas')
+  GROUP BY ALL
+)
+SELECT ano_exercicio, cod_funcao, CAST(empenhado AS DECIMAL(28,2)) AS empenhado,
+       CAST(liquidado AS DECIMAL(28,2)) AS liquidado, CAST(pago AS DECIMAL(28,2)) AS pago,
+       CASE WHEN empenhado > 0 THEN 100.0 * CAST(liquidado AS DOUBLE) / CAST(empenhado AS DOUBLE) END AS taxa_liquidacao,
+       CASE WHEN liquidado > 0 THEN 100.0 * CAST(pago AS DOUBLE) / CAST(liquidado AS DOUBLE) END AS taxa_pagamento
+FROM g"""
+)
+
+FILING_DELAYS_SQL = """
+WITH f AS (
+  SELECT archive, member, min(received_at) AS recebido,
+         CAST(trim(substr(max(CASE WHEN line_no = 1 THEN line END),
+                          strpos(max(CASE WHEN line_no = 1 THEN line END), ':') + 1), E' \t\n\r\f\x0B') AS INTEGER)
+           AS ano_exercicio
+  FROM filing_lines WHERE suffix(member, '.csv') GROUP BY archive, member
+)
+SELECT archive, member, ano_exercicio, recebido,
+       CAST(date_diff('day', make_date(ano_exercicio + 1, 1, 1), CAST(recebido AS DATE)) AS INTEGER) AS dias_apos_exercicio
+FROM f
+"""
+
 ENTITY_AND_REPORT_SQL = {
     "account_classification": ACCOUNT_CLASSIFICATION_SQL,
     "always_reporting": ALWAYS_REPORTING_SQL,
@@ -658,6 +695,8 @@ ENTITY_AND_REPORT_SQL = {
     "quarantine_split": QUARANTINE_SPLIT_SQL,
     "real_paid_change": REAL_PAID_CHANGE_SQL,
     "real_totals_billions": REAL_TOTALS_BILLIONS_SQL,
+    "stage_funnel": STAGE_FUNNEL_SQL,
+    "filing_delays": FILING_DELAYS_SQL,
     "stage_order_check": STAGE_ORDER_CHECK_SQL,
     "stage_pivot": STAGE_PIVOT_SQL,
     "stage_totals": STAGE_TOTALS_SQL,

@@ -189,3 +189,19 @@ def report_file_lines(files: DataFrame) -> DataFrame:
     return exploded.where(~last_empty & (F.col("_n") > 0)).select(
         "archive", "member", (F.col("pos") + 1).cast("long").alias("line_no"), "line"
     )
+
+
+def filing_delays(lines: DataFrame) -> DataFrame:
+    """``archive, member, ano_exercicio, recebido, dias_apos_exercicio`` per report file.
+
+    ``recebido`` is the file's arrival time and ``dias_apos_exercicio`` the
+    whole days between the end of its fiscal year (1 January of the next
+    year, UTC) and that arrival, so late filers stand out.
+    """
+    arrived = report_members(lines).groupBy(*FILE_KEY).agg(F.min("received_at").alias("recebido"))
+    years = preamble_years(lines)
+    joined = arrived.join(years, FILE_KEY, "inner")
+    year_end = F.make_date(F.col("ano_exercicio") + 1, F.lit(1), F.lit(1))
+    return joined.select(
+        *FILE_KEY, "ano_exercicio", "recebido", F.datediff(F.to_date("recebido"), year_end).alias("dias_apos_exercicio")
+    )
