@@ -109,12 +109,6 @@ def load_deflator(price_index: DataFrame, ledger: DataFrame, base_year: int | No
     return Deflator(base, first, last, out)
 
 
-def deflator_table(price_index: DataFrame, ledger: DataFrame, base_year: int | None = None) -> DataFrame:
-    """``ano, numero_indice, deflacao`` per year, validated (see ``load_deflator``)."""
-    d = load_deflator(price_index, ledger, base_year)
-    return d.frame(ledger.sparkSession)
-
-
 def with_real_values(ledger: DataFrame, deflator: Deflator) -> DataFrame:
     """Add ``valor_nominal`` (a copy of ``valor``) and ``valor_real``."""
     return ledger.withColumns(

@@ -145,10 +145,6 @@ def ingest_archives(files: DataFrame, catalog: DataFrame, silver_path: str) -> I
     return IngestResult(silver_path, n_archives, n_reports, n_rows)
 
 
-def empty_failures(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], FAILURE_SCHEMA)
-
-
 def quarantine_split(ledger: DataFrame, silver_path: str, quarantine_path: str) -> tuple[int, int]:
     """Write rows passing every check to silver and failing rows, with reasons, to quarantine.
 

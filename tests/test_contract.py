@@ -132,3 +132,20 @@ def test_text_amounts_fail_the_type_check(spark):
     df = frame(spark, BASE).withColumn("valor", F.when(F.col("conta").startswith("01 "), F.lit("abc")).otherwise(F.col("valor").cast("string")))
     assert {tuple(r) for r in type_failures(df).collect()} == {("valor", "dtype", "abc", 1)}
     assert type_failures(frame(spark, BASE)).count() == 0
+
+
+def test_price_index_json_export_feeds_the_deflator(spark, scratch):
+    import json
+
+    from erario.sources.price_index import read_price_index_json
+
+    # A made-up export in the API's shape: a heading record, then months.
+    records = [{"NC": "Nível", "V": "Valor", "D2C": "Mês (Código)", "D2N": "Mês"}]
+    records += [{"NC": "1", "V": v, "D2C": c, "D2N": n} for c, n, v in [
+        ("202011", "novembro 2020", "99.00"), ("202012", "dezembro 2020", "100.00"), ("202112", "dezembro 2021", "110.00")]]
+    path = os.path.join(scratch, "ipca.json")
+    with open(path, "w", encoding="utf-8") as fh:
+        json.dump(records, fh, ensure_ascii=False)
+    index = read_price_index_json(spark, path)
+    d = load_deflator(index, _ledger(spark, [2020, 2021]))
+    assert [(a, round(f, 12)) for a, _, f in d.rows] == [(2020, 1.1), (2021, 1.0)]
