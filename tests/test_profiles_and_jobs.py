@@ -121,3 +121,15 @@ def test_exact_quantiles_with_ties_and_nulls(spark):
     for c in ("a", "b", "c"):
         s = pd.Series([v for k, v in rows if k == c and v is not None])
         assert got[c] == pytest.approx([s.quantile(q) for q in (0.25, 0.5, 0.75, 0.9)])
+
+
+def test_wide_brackets_are_narrowed(spark, monkeypatch):
+    from erario.operators import profile as prof
+
+    # Made-up values: a coarse sketch leaves wide brackets that must be refined.
+    monkeypatch.setattr(prof, "MAX_BRACKET_ROWS", 50)
+    rows = [("a", float((i * 7919) % 1000)) for i in range(3000)]
+    values = spark.createDataFrame(rows, "column string, x double")
+    got = prof.exact_quantiles(values, [0.25, 0.5, 0.75], accuracy=10)
+    s = pd.Series([v for _, v in rows])
+    assert got["a"] == pytest.approx([s.quantile(q) for q in (0.25, 0.5, 0.75)])
