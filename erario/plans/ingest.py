@@ -9,6 +9,7 @@ fiscal year) only when no check fails. A failing table raises one
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,8 @@ from erario.sources import reports
 # Failure rows shown in the message of a ContractError.
 SAMPLE_FAILURES = 20
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class IngestResult:
@@ -127,6 +130,7 @@ def ingest_archives(files: DataFrame, catalog: DataFrame, silver_path: str) -> I
     zips = files.where(F.col("path").endswith(".zip"))
     n_archives = zips.count()
     if n_archives == 0:
+        log.warning("no .zip archives found; nothing written to %s", silver_path)
         return IngestResult(None, 0, 0, 0)
     spark = files.sparkSession
     lines, lines_path = stage(landing.archive_expand(zips), "lines")
