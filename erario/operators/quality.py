@@ -42,6 +42,30 @@ def _failure(cond: Column, column: str, check: str, value: Column | None) -> Col
     )
 
 
+def any_failure(df: DataFrame) -> Column:
+    """True for a row failing at least one value check (the same checks as ``row_failures``)."""
+    conds = [F.coalesce(c, F.lit(False)) for c in _failure_conditions(df)]
+    out = F.lit(False)
+    for c in conds:
+        out = out | c
+    return out
+
+
+def _failure_conditions(df: DataFrame) -> list[Column]:
+    cols = set(df.columns)
+    conds = [F.col(c).isNull() for c in MANDATORY if c in cols]
+    if "ano_exercicio" in cols:
+        conds.append(~F.col("ano_exercicio").between(*YEAR_RANGE))
+    if "uf" in cols:
+        conds.append(F.length("uf") != 2)
+    if "populacao" in cols:
+        conds.append(F.col("populacao") <= 0)
+    if "etapa_despesa" in cols:
+        conds.append(~F.col("etapa_despesa").isin(list(STAGE_NAMES)))
+    conds += [~F.col(c).rlike(p) for c, p in CODE_PATTERNS.items() if c in cols]
+    return conds
+
+
 def row_failures(df: DataFrame) -> Column:
     """Array of ``(coluna, verificacao, valor_falho)`` or NULL, one slot per value check.
 
@@ -82,10 +106,13 @@ def key_counts(df: DataFrame) -> DataFrame:
 def validation_report(df: DataFrame) -> DataFrame:
     """``coluna, verificacao, valor_falho, n``: every contract failure, counted.
 
-    Empty when the ledger passes.
+    Rows passing every value check are dropped by one boolean filter first,
+    so only failing rows are exploded into their failures. Empty when the
+    ledger passes.
     """
     value_failures = (
-        df.select(F.explode(row_failures(df)).alias("f"))
+        df.where(any_failure(df))
+        .select(F.explode(row_failures(df)).alias("f"))
         .where(F.col("f").isNotNull())
         .select("f.*")
         .groupBy("coluna", "verificacao", "valor_falho")
