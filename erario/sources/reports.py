@@ -201,7 +201,9 @@ def filing_delays(lines: DataFrame) -> DataFrame:
     arrived = report_members(lines).groupBy(*FILE_KEY).agg(F.min("received_at").alias("recebido"))
     years = preamble_years(lines)
     joined = arrived.join(years, FILE_KEY, "inner")
-    year_end = F.make_date(F.col("ano_exercicio") + 1, F.lit(1), F.lit(1))
-    return joined.select(
-        *FILE_KEY, "ano_exercicio", "recebido", F.datediff(F.to_date("recebido"), year_end).alias("dias_apos_exercicio")
+    # Epoch seconds, so the count does not depend on the session time zone.
+    year_end = F.unix_seconds(
+        F.make_timestamp(F.col("ano_exercicio") + 1, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
     )
+    days = F.floor((F.unix_seconds("recebido") - year_end) / F.lit(86400)).cast("int")
+    return joined.select(*FILE_KEY, "ano_exercicio", "recebido", days.alias("dias_apos_exercicio"))
