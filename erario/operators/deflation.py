@@ -79,15 +79,21 @@ class Deflator:
         return round_half_away(a.cast(T.DoubleType()) * self.factor(year)).cast(MONEY)
 
 
-def load_deflator(price_index: DataFrame, ledger: DataFrame, base_year: int | None = None) -> Deflator:
+def load_deflator(
+    price_index: DataFrame, ledger: DataFrame, base_year: int | None = None, bounds: tuple | None = None
+) -> Deflator:
     """Build and validate the deflator for ``ledger``.
 
-    The base year defaults to the latest fiscal year of the ledger. Raises
-    ``IngestError`` when the base year has no usable index or a year appears
-    twice, as restating with such an index would be wrong or duplicate rows.
+    The base year defaults to the latest fiscal year of the ledger; pass
+    ``bounds`` (first, last year) when they are already known to skip a scan.
+    Raises ``IngestError`` when the base year has no usable index or a year
+    appears twice, as restating with such an index would be wrong or
+    duplicate rows.
     """
-    bounds = year_bounds(ledger).first()
-    first, last = bounds["ano_inicio"], bounds["ano_fim"]
+    if bounds is None:
+        row = year_bounds(ledger).first()
+        bounds = (row["ano_inicio"], row["ano_fim"])
+    first, last = bounds
     if first is None:
         return Deflator(base_year or 0, 0, 0, ())
     base = last if base_year is None else base_year

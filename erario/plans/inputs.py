@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from erario.operators.coverage import complete_year_list, in_complete_years
+from erario.operators.coverage import MAX_LITERAL_YEARS, complete_year_list, completeness, in_complete_years
 from erario.operators.deflation import Deflator, load_deflator, with_real_values
 from erario.schema import EXPECTED_STATES
 from erario.sources import tables
@@ -59,13 +59,27 @@ class LedgerInputs:
     def catalog(self) -> DataFrame:
         return tables.function_catalog(self.spark, self.root)
 
+    @cached_property
+    def year_counts(self) -> dict | None:
+        """Fiscal year -> distinct filing states, from one small aggregation (None if too many years)."""
+        rows = completeness(self.ledger).limit(MAX_LITERAL_YEARS + 1).collect()
+        if len(rows) > MAX_LITERAL_YEARS:
+            return None
+        return {r["ano_exercicio"]: r["qtd_capitais"] for r in rows}
+
     @cached_property
     def deflator(self) -> Deflator:
-        return load_deflator(self.price_index, self.ledger, self.base_year)
+        counts = self.year_counts
+        years = [y for y in (counts or {}) if y is not None]
+        bounds = (min(years), max(years)) if counts is not None and years else None
+        return load_deflator(self.price_index, self.ledger, self.base_year, bounds)
 
     @cached_property
     def complete_years(self) -> list[int] | None:
-        return complete_year_list(self.ledger, self.expected)
+        counts = self.year_counts
+        if counts is None:
+            return complete_year_list(self.ledger, self.expected)
+        return sorted(y for y, n in counts.items() if y is not None and n == self.expected)
 
     def gold(self) -> DataFrame:
         """Every ledger row with ``valor_nominal`` and ``valor_real``."""
