@@ -265,8 +265,10 @@ def hierarchy_consistency(ledger: DataFrame) -> DataFrame:
         .groupBy(*keys, "cod_funcao")
         .agg(F.sum("valor").alias("valor_funcao"))
     )
-    # Distinct code lengths: a handful of small integers.
-    lengths = sorted(r[0] for r in functions.select(F.length("cod_funcao")).distinct().collect())
+    # Distinct code lengths (a handful of small integers), from a two-column scan.
+    lengths = sorted(
+        r[0] for r in ledger.where(is_function_row()).select(F.length("cod_funcao")).distinct().collect()
+    )
     conta = F.col("conta")
     rest = F.substring(conta, 3, 1 << 20)
     prefixes = F.array(*[F.substring(rest, 1, n) for n in lengths]) if lengths else F.array().cast("array<string>")
