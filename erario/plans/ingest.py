@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.errors import ContractError
+from erario.errors import ContractError, IngestError
 from erario.functions.accounts import classify
 from erario.operators.quality import FAILURE_SCHEMA, column_failures, failing_checks, type_failures, validation_report
 from erario.operators.refilings import latest_per_key, refiling_changes as _refiling_changes
@@ -30,6 +30,23 @@ SAMPLE_FAILURES = 20
 log = logging.getLogger(__name__)
 
 
+# Messages raised inside tasks for unreadable inputs (see sources.archives and sources.reports).
+INPUT_FAILURES = ("cannot open archive", "cannot read member", "report file has no fiscal year")
+
+
+def _stage_input(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """``stage`` that turns a task failure on an unreadable input into an ``IngestError``."""
+    try:
+        return stage(df, name)
+    except Exception as exc:
+        text = str(exc)
+        for marker in INPUT_FAILURES:
+            if marker in text:
+                start = text.rindex(marker)
+                raise IngestError(text[start:].splitlines()[0]) from exc
+        raise
+
+
 @dataclass
 class IngestResult:
     """Outcome of an ingest run: where silver went and what was counted."""
@@ -108,7 +125,7 @@ def ingest_lines(lines: DataFrame, catalog: DataFrame, silver_path: str, raise_o
 
     Returns the failure table (empty when silver was written).
     """
-    rows, rows_path = stage(silver_rows(lines, catalog), "silver-rows")
+    rows, rows_path = _stage_input(silver_rows(lines, catalog), "silver-rows")
     failures, _ = stage(contract_failures(rows, lines), "failures")
     try:
         if failures.isEmpty():
@@ -133,11 +150,11 @@ def ingest_archives(files: DataFrame, catalog: DataFrame, silver_path: str) -> I
         log.warning("no .zip archives found; nothing written to %s", silver_path)
         return IngestResult(None, 0, 0, 0)
     spark = files.sparkSession
-    lines, lines_path = stage(landing.archive_expand(zips), "lines")
+    lines, lines_path = _stage_input(landing.archive_expand(zips), "lines")
     rows_path = None
     try:
         n_reports = lines.where(F.col("member").endswith(".csv")).select("archive", "member").distinct().count()
-        rows, rows_path = stage(silver_rows(lines, catalog), "silver-rows")
+        rows, rows_path = _stage_input(silver_rows(lines, catalog), "silver-rows")
         n_rows = rows.count()
         if n_rows == 0:
             raise ContractError("the archives hold no report rows", total=0)

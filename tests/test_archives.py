@@ -163,3 +163,21 @@ def test_refresh_rebuilds_layers_and_reports(spark, sf0001, scratch):
     assert set(written) == {"execution_rate", "completeness"}
     assert spark.read.parquet(written["completeness"]).count() > 0
     assert spark.table("gold_ledger").count() == ingest.read_silver(spark, os.path.join(out, "silver")).count()
+
+
+@pytest.mark.parametrize(
+    "files, message",
+    [
+        ({"in/broken.zip": b"not a zip"}, "broken.zip"),
+        ({"in/a.zip": zip_bytes({"r.csv": b"sem ano\nx\ny\n" + HEADER.encode("latin-1") + b"\n"
+                                          + ROW.format(uf="AL", conta="10 - Sa\u00fade").encode("latin-1") + b"\n"})}, "r.csv"),
+    ],
+)
+def test_unreadable_inputs_raise_ingest_errors(spark, scratch, files, message):
+    from erario.errors import IngestError
+
+    # Made-up broken inputs: a text file named .zip and a report without a year line.
+    silver = os.path.join(scratch, "silver")
+    with pytest.raises(IngestError, match=message):
+        ingest.ingest_archives(listing(spark, files), _catalog(spark), silver)
+    assert not os.path.exists(silver)
