@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from erario.operators import profile
 from erario.plans import file_reports, ledger_reports
 from erario.plans.inputs import LedgerInputs
-from erario.plans import ingest
 from erario.sources import tables
 
 NUMERIC = ("cod_ibge", "populacao", "valor", "ano_exercicio")
@@ -93,17 +92,6 @@ def test_ingest_report_lines_reports_extra_columns_and_repeats(spark, odd):
     assert ("ano_exercicio,cod_ibge,conta,etapa_despesa", "unique") in failures
 
 
-def test_ingest_lines_writes_silver_when_clean(spark, odd, scratch):
-    lines = tables.filing_lines(spark, odd)
-    clean = lines.where(F.col("archive").contains("2019/despesas"))
-    silver = os.path.join(scratch, "silver")
-    failures = ingest.ingest_lines(clean, tables.function_catalog(spark, odd), silver, raise_on_failure=False)
-    if failures.isEmpty():
-        assert ingest.read_silver(spark, silver).count() > 0
-    else:
-        assert not os.path.exists(silver)
-
-
 def test_ingest_metrics_counts(spark, sf0001):
     row = file_reports.ingest_metrics(spark, sf0001).first()
     files = tables.filing_archives(spark, sf0001)

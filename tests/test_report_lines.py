@@ -205,3 +205,38 @@ def test_merge_touches_only_the_years_it_receives(spark, lines, odd, scratch):
     assert {y: n for y, n in after.items() if y < 2020} == {y: n for y, n in before.items() if y < 2020}
     whole = ingest.merge_refilings(spark, rows, os.path.join(scratch, "whole"))
     assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_clean_lines_are_written_to_silver(spark, scratch):
+    # Made-up report with two valid rows and one made-up catalog entry.
+    header = "Instituição;Cod.IBGE;UF;População;Coluna;Conta;Identificador da Conta;Valor"
+    lines = _lines_df(
+        spark,
+        {
+            ("r/2021.zip", "despesas.csv"): PREAMBLE + [header,
+                "Prefeitura Municipal de A - AL;1;AL;10;Despesas Pagas;10 - Saúde;id;1,00",
+                "Prefeitura Municipal de A - AL;1;AL;10;Despesas Pagas;10.301 - Atenção Básica;id;2,00"],
+        },
+    )
+    catalog = spark.createDataFrame([("10", "Saúde")], "cod_funcao string, nome_funcao string")
+    silver = os.path.join(scratch, "silver")
+    failures = ingest.ingest_lines(lines, catalog, silver)
+    assert failures.count() == 0
+    rows = sorted((r.conta, r.cod_funcao, r.nome_funcao, r.cod_subfuncao, r.ano_exercicio) for r in ingest.read_silver(spark, silver).collect())
+    assert rows == [("10 - Saúde", "10", "Saúde", None, 2020), ("10.301 - Atenção Básica", "10", "Saúde", "10.301", 2020)]
+
+
+def test_failing_lines_raise_one_error_and_write_nothing(spark, scratch):
+    from erario.errors import ContractError
+
+    # Made-up report whose two rows repeat one key and carry a bad state code.
+    header = "Instituição;Cod.IBGE;UF;População;Coluna;Conta;Identificador da Conta;Valor;Observação"
+    row = "P;1;ALX;10;Despesas Pagas;10 - Saúde;id;1,00;x"
+    lines = _lines_df(spark, {("r/2021.zip", "despesas.csv"): PREAMBLE + [header, row, row]})
+    catalog = spark.createDataFrame([("10", "Saúde")], "cod_funcao string, nome_funcao string")
+    silver = os.path.join(scratch, "silver")
+    with pytest.raises(ContractError) as err:
+        ingest.ingest_lines(lines, catalog, silver)
+    checks = {(r.coluna, r.verificacao) for r in err.value.failures.collect()}
+    assert {("uf", "str_length"), ("Observação", "column_in_schema"), ("ano_exercicio,cod_ibge,conta,etapa_despesa", "unique")} <= checks
+    assert not os.path.exists(silver)
