@@ -1,10 +1,12 @@
 """Ingest jobs: landing archives or report lines -> validated silver ledger.
 
-A job parses and classifies every report, checkpoints the result in the
-shared checkpoint folder (so archives are expanded once), checks the whole
-table against the contract, and writes the silver Parquet (partitioned by
-fiscal year) only when no check fails. A failing table raises one
-``ContractError`` carrying every failure, and nothing is written.
+A job parses and classifies every report, stages the result as a Parquet
+table in the shared checkpoint folder (so archives are expanded once and a
+lost executor re-reads it), checks the whole table against the contract,
+and writes the silver Parquet (partitioned by fiscal year) only when no
+check fails. A failing table raises one ``ContractError`` carrying every
+failure, and nothing is written. An archive that cannot be opened, or a
+report without a fiscal year, raises ``IngestError`` naming it.
 """
 
 from __future__ import annotations
@@ -26,10 +28,6 @@ from erario.sources import reports
 
 # Failure rows shown in the message of a ContractError.
 SAMPLE_FAILURES = 20
-
-log = logging.getLogger(__name__)
-
-
 # Messages raised inside tasks for unreadable inputs (see sources.archives and sources.reports).
 INPUT_FAILURES = ("cannot open archive", "cannot read member", "report file has no fiscal year")
 
@@ -47,6 +45,9 @@ def _stage_input(df: DataFrame, name: str) -> tuple[DataFrame, str]:
         raise
 
 
+log = logging.getLogger(__name__)
+
+
 @dataclass
 class IngestResult:
     """Outcome of an ingest run: where silver went and what was counted."""
@@ -123,7 +124,9 @@ def contract_failures(rows: DataFrame, lines: DataFrame | None = None) -> DataFr
 def ingest_lines(lines: DataFrame, catalog: DataFrame, silver_path: str, raise_on_failure: bool = True) -> DataFrame:
     """Parse, classify and validate bronze lines; write silver when nothing fails.
 
-    Returns the failure table (empty when silver was written).
+    Returns the failure table (empty when silver was written), itself a
+    staged table in the shared checkpoint folder so it can be read after
+    the job.
     """
     rows, rows_path = _stage_input(silver_rows(lines, catalog), "silver-rows")
     failures, _ = stage(contract_failures(rows, lines), "failures")
