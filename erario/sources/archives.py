@@ -13,6 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erario.errors import IngestError
 from erario.schema import FILING_ARCHIVES_SCHEMA
 
 # Ship the expansion function by value, so executors need not install the package.
@@ -27,12 +28,20 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Read a landing folder recursively as a binary file listing.
 
     Returns ``path, modificationTime, length, content``. A missing folder
-    gives an empty listing, like a folder without archives.
+    gives an empty listing, like a folder without archives. The binary file
+    source skips empty files silently, so the folder's listing (file
+    metadata only) is checked first and an empty ``.zip`` fails like any
+    other archive that cannot be opened.
     """
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):
         return spark.createDataFrame([], FILING_ARCHIVES_SCHEMA)
+    files = fs.listFiles(jvm_path, True)
+    while files.hasNext():
+        status = files.next()
+        if status.getLen() == 0 and status.getPath().getName().endswith(".zip"):
+            raise IngestError(f"cannot open archive {status.getPath().toString()}: empty file")
     return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
 
 

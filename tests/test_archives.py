@@ -181,3 +181,11 @@ def test_unreadable_inputs_raise_ingest_errors(spark, scratch, files, message):
     with pytest.raises(IngestError, match=message):
         ingest.ingest_archives(listing(spark, files), _catalog(spark), silver)
     assert not os.path.exists(silver)
+
+
+def test_empty_zip_in_landing_fails(spark, scratch):
+    from erario.errors import IngestError
+
+    folder = _landing(os.path.join(scratch, "landing"), {"2026/vazio.zip": b"", "2026/a.zip": zip_bytes({"r.csv": report(2026, [])})})
+    with pytest.raises(IngestError, match="vazio.zip"):
+        archives.read_landing(spark, folder)
