@@ -7,6 +7,7 @@ never sits whole in Python memory. Only this step runs Python on executors.
 
 from __future__ import annotations
 
+import logging
 import sys
 
 from pyspark import cloudpickle
@@ -19,6 +20,8 @@ from erario.schema import FILING_ARCHIVES_SCHEMA
 # Ship the expansion function by value, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+log = logging.getLogger(__name__)
+
 EXPANDED_SCHEMA = "archive string, member string, line_no bigint, line string"
 # Lines per Arrow batch emitted by the expansion.
 LINES_PER_BATCH = 8192
@@ -40,8 +43,13 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     files = fs.listFiles(jvm_path, True)
     while files.hasNext():
         status = files.next()
-        if status.getLen() == 0 and status.getPath().getName().endswith(".zip"):
+        name = status.getPath().getName()
+        if not name.endswith(".zip"):
+            continue
+        if status.getLen() == 0:
             raise IngestError(f"cannot open archive {status.getPath().toString()}: empty file")
+        if name.startswith(("_", ".")):
+            log.warning("archive %s is skipped: file sources ignore names starting with '_' or '.'", status.getPath())
     return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
 
 
