@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from erario.functions.numbers import locale_decimal, locale_long
 from erario.schema import REPORT_HEADERS
-from erario.session import bounded_broadcast, spread
+from erario.session import spread
 
 FILE_KEY = ["archive", "member"]
 HEADER_LINE = 4
@@ -105,7 +105,11 @@ def data_lines(lines: DataFrame, extra=()) -> DataFrame:
 
 
 def _with_metadata(lines: DataFrame, extra=()) -> DataFrame:
-    meta = bounded_broadcast(file_metadata(lines), MAX_BROADCAST_FILES)
+    # Each file has exactly one line 1, so counting those rows (two narrow
+    # columns) sizes the metadata without computing it twice.
+    n_files = report_members(lines).where(F.col("line_no") == 1).limit(MAX_BROADCAST_FILES + 1).count()
+    meta = file_metadata(lines)
+    meta = F.broadcast(meta) if n_files <= MAX_BROADCAST_FILES else meta
     body = spread(data_lines(lines, extra), keys=[*FILE_KEY, "line_no"]).withColumn("fields", split_fields("line"))
     return body.join(meta, FILE_KEY, "inner")
 
