@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Settings the jobs are written for: UTC timestamps, adaptive execution with
-# skew-join splitting and partition coalescing, and dynamic partition
-# overwrite so that a job replaces only the fiscal years it rewrites.
+# skew-join splitting and partition coalescing, dynamic partition overwrite
+# so that a job replaces only the fiscal years it rewrites, and no web UI
+# (batch jobs; enable it explicitly when wanted).
 RECOMMENDED_CONF = {
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
