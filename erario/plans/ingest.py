@@ -166,6 +166,7 @@ def ingest_archives(files: DataFrame, catalog: DataFrame, silver_path: str) -> I
         write_partitioned(rows, silver_path)
     finally:
         drop_staged(spark, *[p for p in (lines_path, rows_path) if p])
+    log.info("ingested %d archives, %d report files, %d rows into %s", n_archives, n_reports, n_rows, silver_path)
     return IngestResult(silver_path, n_archives, n_reports, n_rows)
 
 
@@ -184,7 +185,9 @@ def quarantine_split(ledger: DataFrame, silver_path: str, quarantine_path: str)
         F.sum((F.col("motivos") == "").cast("long")), F.sum((F.col("motivos") != "").cast("long"))
     ).first()
     drop_staged(ledger.sparkSession, checked_path)
-    return int(counts[0] or 0), int(counts[1] or 0)
+    passed_n, failed_n = int(counts[0] or 0), int(counts[1] or 0)
+    log.info("quarantine split: %d rows passed, %d quarantined", passed_n, failed_n)
+    return passed_n, failed_n
 
 
 def versioned_rows(lines: DataFrame, catalog: DataFrame) -> DataFrame:
