@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from erario.errors import ContractError, IngestError
 from erario.functions.accounts import classify
@@ -209,12 +210,16 @@ def merge_refilings(spark: SparkSession, rows: DataFrame, silver_path: str) -> D
     """
     columns = [*LEDGER_COLUMNS, "received_at", "archive", "line_no"]
     incoming = rows.select(*columns)
+    schema = StructType(
+        [*LEDGER_SCHEMA.fields, StructField("received_at", TimestampType()),
+         StructField("archive", StringType()), StructField("line_no", LongType())]
+    )
     # One entry per fiscal year: a short list.
     years = [r[0] for r in incoming.select("ano_exercicio").distinct().collect() if r[0] is not None]
     if not years:
-        return spark.read.parquet(silver_path).select(*columns) if _exists(spark, silver_path) else incoming.limit(0)
+        return spark.read.schema(schema).parquet(silver_path).select(*columns) if _exists(spark, silver_path) else incoming.limit(0)
     if _exists(spark, silver_path):
-        current = spark.read.parquet(silver_path).where(F.col("ano_exercicio").isin(years)).select(*columns)
+        current = spark.read.schema(schema).parquet(silver_path).where(F.col("ano_exercicio").isin(years)).select(*columns)
         incoming = current.unionByName(incoming)
     merged, merged_path = stage(latest_per_key(incoming, columns), "merged")
     (
@@ -224,7 +229,7 @@ def merge_refilings(spark: SparkSession, rows: DataFrame, silver_path: str) -> D
         .parquet(silver_path)
     )
     drop_staged(spark, merged_path)
-    return spark.read.parquet(silver_path).select(*columns)
+    return spark.read.schema(schema).parquet(silver_path).select(*columns)
 
 
 def refiling_changes(lines: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
