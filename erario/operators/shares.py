@@ -37,11 +37,15 @@ def subfunction_share(pivot: DataFrame, functions=(HEALTH,), by_function: bool =
     )
 
 
-def subfunction_share_all(gold: DataFrame) -> DataFrame:
-    """Share of each subfunction in its function's paid real subfunction spending."""
+def subfunction_share_all(gold: DataFrame, by: str = "nome_subfuncao") -> DataFrame:
+    """Share of each subfunction in its function's paid real subfunction spending.
+
+    Subfunctions are told apart by ``by``: their name (default) or their
+    code (``cod_subfuncao``), which keeps apart subfunctions that share a name.
+    """
     grouped = (
         gold.where((F.col("etapa_despesa") == PAID) & F.col("cod_subfuncao").isNotNull())
-        .groupBy("ano_exercicio", "cod_funcao", "nome_subfuncao")
+        .groupBy("ano_exercicio", "cod_funcao", by)
         .agg(F.sum("valor_real").alias("valor"))
         .where(F.col("valor") > 0)
     )

@@ -227,6 +227,11 @@ def subfunction_share_all(spark: SparkSession, root: str) -> DataFrame:
     return shares.subfunction_share_all(_inputs(spark, root).complete_gold())
 
 
+def subfunction_share_by_code(spark: SparkSession, root: str) -> DataFrame:
+    """Each subfunction's share, by code, of its function's paid real spending."""
+    return shares.subfunction_share_all(_inputs(spark, root).complete_gold(), by="cod_subfuncao")
+
+
 def wide_ledger(spark: SparkSession, root: str) -> DataFrame:
     """The whole gold ledger with one real amount column per stage."""
     return indicators.wide_ledger(_inputs(spark, root).gold())

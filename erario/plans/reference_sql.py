@@ -455,6 +455,24 @@ SELECT ano_exercicio, cod_funcao, nome_subfuncao, CAST(valor AS DECIMAL(28,2)) A
 FROM g"""
 )
 
+SUBFUNCTION_SHARE_BY_CODE_SQL = (
+    "WITH"
+    + GOLD_CTE
+    + ","
+    + COMPLETE_YEARS_CTE
+    + """,
+g AS (
+  SELECT ano_exercicio, cod_funcao, cod_subfuncao, sum(valor_real) AS valor FROM gold
+  WHERE cod_subfuncao IS NOT NULL AND etapa_despesa = 'Despesas Pagas'
+    AND ano_exercicio IN (SELECT ano_exercicio FROM complete_years)
+  GROUP BY ALL HAVING sum(valor_real) > 0
+)
+SELECT ano_exercicio, cod_funcao, cod_subfuncao, CAST(valor AS DECIMAL(28,2)) AS valor,
+       100.0 * CAST(valor AS DOUBLE) / CAST(sum(valor) OVER (PARTITION BY ano_exercicio, cod_funcao) AS DOUBLE)
+         AS participacao_percentual
+FROM g"""
+)
+
 WIDE_LEDGER_SQL = (
     "WITH"
     + GOLD_CTE
@@ -704,6 +722,7 @@ ENTITY_AND_REPORT_SQL = {
     "subfunction_share": SUBFUNCTION_SHARE_SQL,
     "subfunction_share_all": SUBFUNCTION_SHARE_ALL_SQL,
     "subfunction_share_by_function": SUBFUNCTION_SHARE_BY_FUNCTION_SQL,
+    "subfunction_share_by_code": SUBFUNCTION_SHARE_BY_CODE_SQL,
     "top_categories": TOP_CATEGORIES_SQL,
     "top_entities_per_function": TOP_ENTITIES_PER_FUNCTION_SQL,
     "top_functions": TOP_FUNCTIONS_SQL,

@@ -48,6 +48,7 @@ def test_shares_add_up_to_100(spark, odd):
         (shares.subfunction_share(pivot), ["ano_exercicio"], "participacao_percentual"),
         (shares.subfunction_share(pivot, ("Saúde", "Educação", "Cultura"), by_function=True), ["nome_funcao", "ano_exercicio"], "participacao_percentual"),
         (shares.subfunction_share_all(inputs.complete_gold()), ["ano_exercicio", "cod_funcao"], "participacao_percentual"),
+        (shares.subfunction_share_all(inputs.complete_gold(), by="cod_subfuncao"), ["ano_exercicio", "cod_funcao"], "participacao_percentual"),
     ]:
         totals = df.groupBy(*keys).agg(F.sum(col).alias("t")).collect()
         assert totals and all(abs(r.t - 100.0) < 1e-9 for r in totals)
