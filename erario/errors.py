@@ -12,7 +12,8 @@ class ContractError(ValueError):
 
     ``failures`` is the failure table (``coluna, verificacao, valor_falho, n``)
     as a DataFrame, ``sample`` a bounded list of its first rows and ``total``
-    the number of failing (column, check, value) groups.
+    the number of failing (column, check, value) groups. ``result`` holds
+    what an ingest job had counted before its check failed, when it has.
     """
 
     def __init__(self, message: str, failures=None, sample=None, total: int = 0):
@@ -20,3 +21,4 @@ class ContractError(ValueError):
         self.failures = failures
         self.sample = sample or []
         self.total = total
+        self.result = None

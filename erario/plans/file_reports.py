@@ -78,10 +78,14 @@ def ingest_metrics(spark: SparkSession, root: str) -> DataFrame:
     try:
         result = ingest.ingest_archives(files, tables.function_catalog(spark, root), silver)
         counts = (result.archives, result.reports, result.rows)
-    except ContractError:
-        zips = files.where(F.col("path").endswith(".zip"))
-        members = landing.archive_expand(zips).where(F.col("member").endswith(".csv"))
-        counts = (zips.count(), members.select("archive", "member").distinct().count(), 0)
+    except ContractError as err:
+        result = err.result
+        if result is None:  # no report rows at all: count the archives and members directly
+            zips = files.where(F.col("path").endswith(".zip"))
+            members = landing.archive_expand(zips).where(F.col("member").endswith(".csv"))
+            counts = (zips.count(), members.select("archive", "member").distinct().count(), 0)
+        else:
+            counts = (result.archives, result.reports, 0)
     schema = "arquivos_compactados bigint, arquivos_csv bigint, linhas_validadas bigint"
     return spark.createDataFrame([counts], schema)
 

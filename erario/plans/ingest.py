@@ -163,7 +163,12 @@ def ingest_archives(files: DataFrame, catalog: DataFrame, silver_path: str) -> I
         if n_rows == 0:
             raise ContractError("the archives hold no report rows", total=0)
         failures = contract_failures(rows, lines)
-        _raise_failures(failures)
+        try:
+            _raise_failures(failures)
+        except ContractError as err:
+            # What was found before the check failed, for run metrics.
+            err.result = IngestResult(None, n_archives, n_reports, 0)
+            raise
         write_partitioned(rows, silver_path)
     finally:
         drop_staged(spark, *[p for p in (lines_path, rows_path) if p])

@@ -189,3 +189,11 @@ def test_empty_zip_in_landing_fails(spark, scratch):
     folder = _landing(os.path.join(scratch, "landing"), {"2026/vazio.zip": b"", "2026/a.zip": zip_bytes({"r.csv": report(2026, [])})})
     with pytest.raises(IngestError, match="vazio.zip"):
         archives.read_landing(spark, folder)
+
+
+def test_metrics_survive_a_contract_failure(spark, scratch):
+    # Made-up archive whose single row has a three-letter state code.
+    files = listing(spark, {"a.zip": zip_bytes({"r.csv": report(2026, [ROW.format(uf="ALX", conta="10 - Saúde")])})})
+    with pytest.raises(ContractError) as err:
+        ingest.ingest_archives(files, _catalog(spark), os.path.join(scratch, "silver"))
+    assert (err.value.result.archives, err.value.result.reports, err.value.result.rows) == (1, 1, 0)
