@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.llm import decontaminate, exact_dedup, mixing, secrets, token_files, warc
+from erario.llm import decontaminate, exact_dedup, language_id, mixing, ngram_join, quality, secrets, token_files, warc
 from erario.llm.shared import running_start
 from erario.session import fresh_folder, stage
 
@@ -16,6 +16,11 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
+def fold(parts: int) -> Column:
+    """Which of ``parts`` groups a document belongs to, from its id alone."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a mix takes whose sources weigh 5, 2, 1 in turn, by name.
 
@@ -80,3 +85,30 @@ def page_archives(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         warc.record_number(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         warc.record_number(F.col("refers_to")).alias("refers_to"))
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, from models that learn from two thirds of them.
+
+    A text with letters always gets the closest language; ``rejected`` tells
+    whether even that one explains it badly.
+    """
+    docs = documents(spark, root).select("doc_id", "text", "lang")
+    model = language_id.train_models(language_id.language_samples(docs.where(fold(3) != 1)))
+    found = language_id.identify(docs.select("doc_id", "text"), model)
+    return found.select("row.doc_id", "lang_pred", "score", "rejected").select(
+        "doc_id", (fold(3) == 1).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, from a network that learns from three quarters of the labels."""
+    docs = documents(spark, root).select("doc_id", "text")
+    labels = spark.read.parquet(f"{root}/labels.parquet").where(fold(4) != 2)
+    net = quality.train_network(*quality.labelled_texts(docs, labels, "quality"), passes=10)
+    found = quality.score_quality(docs, net).select("row.doc_id", "score")
+    return found.select("doc_id", (fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents connected by links of at least 90% common three-word shingles."""
+    return ngram_join.similar_texts(documents(spark, root))

@@ -13,6 +13,7 @@ from erario.session import stage
 
 # Bytes of text that a task turns into numpy arrays at once; one longer text forms its own block.
 BLOCK_BYTES = 2_000_000
+BLOCK_ROWS = 50_000
 
 
 def running_start(df: DataFrame, order: list[Column], value: str, out: str) -> DataFrame:
@@ -53,7 +54,7 @@ def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     first = 0
     while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1)
+        last = min(max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1), first + BLOCK_ROWS)
         yield first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last
 

@@ -6,6 +6,7 @@ import json
 import re
 import zlib
 from collections.abc import Iterator
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ FILE_OPTIONS = {
     "parquet.block.size": str(64 << 20), "parquet.page.size": str(256 << 10), "parquet.page.row.count.limit": "1000",
 }
 # Distinct pieces of text whose ids a worker remembers; later ones are encoded each time.
-CACHED_PIECES = 600_000
+CACHED_PIECES = 500_000
 _BREAK = re.compile(r"(?<=\S)(?= )")
 _SPACES = re.compile(r"\s ")
 
@@ -47,7 +48,7 @@ class PieceEncoder:
 
     def _ids(self, pieces: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch(pieces, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        return [pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in found)]
 
     def _split(self, text: str) -> list[str]:
         if not self.splits:
@@ -60,7 +61,8 @@ class PieceEncoder:
         """Ids of new pieces. A mark that ends a word is a token of its own, so only new words are encoded."""
         stems = {p: p.rstrip(".,") for p in pieces} if self.splits else {}
         stems = {p: s for p, s in stems.items() if s != p and s[-1:].isalpha()}
-        words = list({stems.get(p, p) for p in pieces}.union(p[len(s) :] for p, s in stems.items()) - self.known.keys())
+        words = {stems.get(p, p) for p in pieces}.union(p[len(s) :] for p, s in stems.items())
+        words = [w for w in words if w not in self.known]
         new = dict(zip(words, self._ids(words), strict=True))
         get = lambda p: new.get(p) or self.known.get(p, b"")
         new |= {p: get(s) + get(p[len(s) :]) for p, s in stems.items()}
