@@ -63,3 +63,32 @@ def mix_sources(
     middle = F.col("_start") - F.col("_base") + F.col("size") / 2
     more = ((F.col("size") > 0) & (middle < extra)).cast("long")
     return placed.join(bounded_broadcast(plan), "_key").withColumn("copies", whole + more).drop("_key", "_start", "_base")
+
+
+def repeat_documents(
+    docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", source_col: str = "source",
+    smoothing: float = 0.9, max_epochs: float = 3.0, seed: int = 1,
+) -> DataFrame:
+    """Return the mix itself: each document as many times as it is taken, with its columns as they were.
+
+    A source weighs its size to the power ``smoothing``, so small sources gain
+    a little. The mix is as long as it must be for every document to stay: the
+    source that gains least is taken once.
+    """
+    slim = docs.select(id_col, source_col, word_count(F.col(text_col)).alias("size"))
+    slim, _ = stage(slim, "sizes")
+    sources = slim.groupBy(source_col).agg(F.sum("size").alias("source_size"))
+    weighed, _ = stage(sources.withColumn("weight", F.pow(F.greatest("source_size", F.lit(1)), F.lit(smoothing))), "sources")
+    total = weighed.agg(F.max(F.col("source_size") / F.col("weight")) * F.sum("weight")).first()[0] or 0
+    # Rounding must not take a source below the one time it is due.
+    plan = source_targets(weighed, total, max_epochs).withColumn("target", F.greatest("target", "source_size"))
+    mix = mix_sources(slim, plan.select(source_col, "source_size", "target"), id_col, source_col, seed)
+    draw = F.xxhash64(F.lit(seed), F.col(id_col))
+    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(1)
+    # Documents are taken once more in the order of their draw, so one number a source tells which.
+    cuts = mix.withColumn("_whole", whole).groupBy(F.col(source_col).alias("_source")).agg(
+        F.first("_whole").alias("_whole"), F.max(F.when(F.col("copies") > F.col("_whole"), draw)).alias("_cut"))
+    cuts, _ = stage(cuts, "cuts")
+    more = F.coalesce((draw <= F.col("_cut")) & (word_count(F.col(text_col)) > 0), F.lit(False)).cast("long")
+    taken = docs.join(bounded_broadcast(cuts), F.col(source_col).eqNullSafe(F.col("_source")))
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_whole") + more))).select(*docs.columns)

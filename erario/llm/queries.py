@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.llm import decontaminate, exact_dedup, language_id, mixing, ngram_join, quality, secrets, token_files, warc
+from erario.llm import decontaminate, exact_dedup, language_id, mixing, ngram_join, quality, repeated_passages, secrets, token_files, warc
 from erario.llm.shared import running_start
 from erario.session import fresh_folder, stage
 
@@ -112,3 +112,8 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents connected by links of at least 90% common three-word shingles."""
     return ngram_join.similar_texts(documents(spark, root))
+
+
+def repeated_text(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of every document without the 50-byte strings that an earlier one holds."""
+    return repeated_passages.remove_repeats(documents(spark, root)).drop("kept")
