@@ -79,7 +79,8 @@ def first_owners(data: np.ndarray, sizes: np.ndarray, owners: np.ndarray) -> np.
     Every shard of snippets is sorted and transformed on its own. The
     transforms are then merged without comparing strings again: an interleave
     says from which shard each rotation in the common order comes, and each of
-    50 rounds refines it by one more byte, which the transforms supply. The
+    25 rounds refines it by two more bytes, which the transforms supply (they
+    hold the two bytes before each rotation, not one). The
     rounds also mark where the common prefix ends, so that in the end each
     interval between marks holds the equal strings. Places without 50 bytes
     left in their snippet get no owner (the largest integer).
@@ -89,11 +90,12 @@ def first_owners(data: np.ndarray, sizes: np.ndarray, owners: np.ndarray) -> np.
     shard = starts // max(SHARD_BYTES, -(-len(data) // 250))
     bounds = np.append(starts[np.flatnonzero(np.diff(shard, prepend=-1))], len(data))
     order = np.concatenate([a + shard_order(data[a:b], start[a:b] - a, size[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)])
-    before = data[np.where(order > start[order], order - 1, start[order] + size[order] - 1)]
+    inside, pairs = order - start[order], data.astype(np.uint16)
+    before = pairs[start[order] + (inside - 2) % size[order]] << 8 | pairs[start[order] + (inside - 1) % size[order]]
     interleave = np.repeat(np.arange(len(bounds) - 1, dtype=np.uint8), np.diff(bounds))
     interval = np.zeros(len(data), np.int32)
     symbols = np.empty_like(before)
-    for _ in range(LENGTH):
+    for _ in range(LENGTH // 2):
         symbols[np.argsort(interleave, kind="stable")] = before
         refined = np.argsort(symbols, kind="stable")
         interleave, found, last = interleave[refined], symbols[refined], interval[refined]
