@@ -21,9 +21,6 @@ from erario.errors import IngestError
 from erario.functions.numbers import round_half_away, to_double
 from erario.schema import MONEY
 
-# A deflator over more rows than this cannot be one row per fiscal year.
-MAX_DEFLATOR_ROWS = 5_000
-
 
 def year_bounds(ledger: DataFrame) -> DataFrame:
     """One row: ``ano_inicio, ano_fim`` = first and last fiscal year."""
@@ -84,7 +81,8 @@ def load_deflator(
 ) -> Deflator:
     """Build and validate the deflator for ``ledger``.
 
-    The base year defaults to the latest fiscal year of the ledger; pass
+    The base year defaults to the latest fiscal year of the ledger and may be
+    any year of the index, also one after the ledger's last. Pass
     ``bounds`` (first, last year) when they are already known to skip a scan.
     Raises ``IngestError`` when the base year has no usable index or a year
     appears twice, as restating with such an index would be wrong or
@@ -97,20 +95,18 @@ def load_deflator(
     if first is None:
         return Deflator(base_year or 0, 0, 0, ())
     base = last if base_year is None else base_year
-    idx = year_end_index(price_index).where(F.col("ano").between(first, last))
-    rows = idx.limit(MAX_DEFLATOR_ROWS + 1).collect()
-    if len(rows) > MAX_DEFLATOR_ROWS:
-        raise IngestError(f"price index has more than {MAX_DEFLATOR_ROWS} December rows between {first} and {last}")
-    years: dict[int, float | None] = {}
-    for r in rows:
-        if r["ano"] in years:
-            raise IngestError(f"price index has two December rows for {r['ano']}")
-        years[r["ano"]] = r["numero_indice"]
+    idx = year_end_index(price_index).where(F.col("ano").between(first, last) | (F.col("ano") == base))
+    # One row a year, however many the index holds.
+    found = idx.groupBy("ano").agg(F.max("numero_indice").alias("numero_indice"), F.count(F.lit(1)).alias("n")).collect()
+    for r in found:
+        if r["n"] > 1:
+            raise IngestError(f"price index has two or more December rows for {r['ano']}")
+    years = {r["ano"]: r["numero_indice"] for r in found}
     base_index = years.get(base)
-    if base_index is None:
+    if base_index is None or base_index <= 0:
         raise IngestError(f"price index has no usable December value for the base year {base}")
     out = tuple(
-        (ano, v, (base_index / v) if v not in (None, 0.0) else None) for ano, v in sorted(years.items())
+        (ano, v, (base_index / v) if v not in (None, 0.0) else None) for ano, v in sorted(years.items()) if first <= ano <= last
     )
     return Deflator(base, first, last, out)
 

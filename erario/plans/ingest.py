@@ -22,7 +22,7 @@ from erario.errors import ContractError, IngestError
 from erario.functions.accounts import classify
 from erario.operators.quality import FAILURE_SCHEMA, column_failures, failing_checks, type_failures, validation_report
 from erario.operators.refilings import latest_per_key, refiling_changes as _refiling_changes
-from erario.schema import LEDGER_COLUMNS, LEDGER_SCHEMA
+from erario.schema import LEDGER_COLUMNS, LEDGER_SCHEMA, MONEY
 from erario.session import drop_staged, stage
 from erario.sources import archives as landing
 from erario.sources import reports
@@ -41,8 +41,9 @@ def _stage_input(df: DataFrame, name: str) -> tuple[DataFrame, str]:
         text = str(exc)
         for marker in INPUT_FAILURES:
             if marker in text:
-                start = text.rindex(marker)
-                raise IngestError(text[start:].splitlines()[0]) from exc
+                # A traceback also quotes the line of code that raised the message, with its placeholders.
+                found = [line[line.index(marker) :] for line in text.splitlines() if marker in line and "{" not in line]
+                raise IngestError(found[-1] if found else marker) from exc
         raise
 
 
@@ -66,8 +67,9 @@ def silver_rows(lines: DataFrame, catalog: DataFrame, extra=()) -> DataFrame:
 
 
 def read_silver(spark: SparkSession, path: str, extra=()) -> DataFrame:
-    """Read a silver (or gold) table back in contract column order."""
-    df = spark.read.parquet(path)
+    """Read a silver (or gold) table back in contract column order; ``extra`` are amounts that gold adds."""
+    fields = [*LEDGER_SCHEMA.fields, *(StructField(name, MONEY) for name in extra)]
+    df = spark.read.schema(StructType(fields)).parquet(path)
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in LEDGER_SCHEMA.fields]
     return df.select(*cols, *extra)
 
@@ -162,13 +164,15 @@ def ingest_archives(files: DataFrame, catalog: DataFrame, silver_path: str) -> I
         n_rows = rows.count()
         if n_rows == 0:
             raise ContractError("the archives hold no report rows", total=0)
-        failures = contract_failures(rows, lines)
+        # Staged, so that the caller can read every failure after the job's own tables are gone.
+        failures, failures_path = stage(contract_failures(rows, lines), "failures")
         try:
             _raise_failures(failures)
         except ContractError as err:
             # What was found before the check failed, for run metrics.
             err.result = IngestResult(None, n_archives, n_reports, 0)
             raise
+        drop_staged(spark, failures_path)
         write_partitioned(rows, silver_path)
     finally:
         drop_staged(spark, *[p for p in (lines_path, rows_path) if p])

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,16 +39,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs keep their intermediate tables and streaming checkpoints there, so
-    that every executor reads the same storage. A cluster session must set
-    it; a local session without one gets a fresh local folder.
+    that every executor reads the same storage. A session without the
+    setting fails here, before any work is done.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
-        # A single-machine session has no shared storage to name: use a new local folder.
-        root = tempfile.mkdtemp(prefix="erario-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at storage shared by the cluster")
+        raise RuntimeError("spark.checkpoint.dir is not set; start the session with a folder there that all executors share")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

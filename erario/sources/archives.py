@@ -7,7 +7,6 @@ never sits whole in Python memory. Only this step runs Python on executors.
 
 from __future__ import annotations
 
-import logging
 import sys
 
 from pyspark import cloudpickle
@@ -16,12 +15,11 @@ from pyspark.sql import functions as F
 
 from erario.errors import IngestError
 from erario.schema import FILING_ARCHIVES_SCHEMA
+from erario.session import spread
 
 # Ship the expansion function by value, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-log = logging.getLogger(__name__)
-
 EXPANDED_SCHEMA = "archive string, member string, line_no bigint, line string"
 # Lines per Arrow batch emitted by the expansion.
 LINES_PER_BATCH = 8192
@@ -32,14 +30,16 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns ``path, modificationTime, length, content``. A missing folder
     gives an empty listing, like a folder without archives. The binary file
-    source skips empty files silently, so the folder's listing (file
-    metadata only) is checked first and an empty ``.zip`` fails like any
-    other archive that cannot be opened.
+    source silently skips empty files and every name that starts with ``_``
+    or ``.``. The folder's listing (file metadata only) is therefore checked
+    first: such a ``.zip``, or one in such a folder, fails naming it, so that
+    no archive is left out unnoticed.
     """
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):
         return spark.createDataFrame([], FILING_ARCHIVES_SCHEMA)
+    root = fs.makeQualified(jvm_path).toString()
     files = fs.listFiles(jvm_path, True)
     while files.hasNext():
         status = files.next()
@@ -48,8 +48,9 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
             continue
         if status.getLen() == 0:
             raise IngestError(f"cannot open archive {status.getPath().toString()}: empty file")
-        if name.startswith(("_", ".")):
-            log.warning("archive %s is skipped: file sources ignore names starting with '_' or '.'", status.getPath())
+        inside = status.getPath().toString().removeprefix(root)
+        if any(part.startswith(("_", ".")) for part in inside.split("/")):
+            raise IngestError(f"cannot read archive {status.getPath().toString()}: rename it, names must not start with '_' or '.'")
     return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
 
 
@@ -66,6 +67,7 @@ def _expand_arrow(batches):
     """mapInArrow body: one input row per archive, output rows per member line."""
     import io
     import zipfile
+    import zlib
 
     import pyarrow as pa
 
@@ -88,7 +90,7 @@ def _expand_arrow(batches):
             try:
                 zf = zipfile.ZipFile(io.BytesIO(data or b""))
                 infos = zf.infolist()
-            except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, ValueError) as exc:
+            except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, ValueError, NotImplementedError) as exc:
                 raise RuntimeError(f"cannot open archive {path}: {exc}") from exc
             buf = ([], [], [], [])
             for info in infos:
@@ -111,7 +113,8 @@ def _expand_arrow(batches):
                         if len(buf[0]) >= LINES_PER_BATCH:
                             yield emit(buf)
                             buf = ([], [], [], [])
-                except (zipfile.BadZipFile, OSError, ValueError, EOFError) as exc:
+                # zlib.error: damaged data; RuntimeError: a password; NotImplementedError: an unknown compression.
+                except (zipfile.BadZipFile, zlib.error, OSError, ValueError, EOFError, RuntimeError) as exc:
                     raise RuntimeError(f"cannot read member {info.filename} of archive {path}: {exc}") from exc
             if buf[0]:
                 yield emit(buf)
@@ -127,4 +130,5 @@ def archive_expand(archives: DataFrame) -> DataFrame:
     archives stay apart. An archive that cannot be opened fails the job,
     naming it.
     """
-    return archives.select("path", "content").mapInArrow(_expand_arrow, EXPANDED_SCHEMA)
+    # A listing is often a single split; without this one task would expand every archive.
+    return spread(archives.select("path", "content"), ["path"]).mapInArrow(_expand_arrow, EXPANDED_SCHEMA)

@@ -24,10 +24,10 @@ from erario.session import spread
 
 FILE_KEY = ["archive", "member"]
 HEADER_LINE = 4
-# One field after the start of the line or a ';': a double-quoted field
-# (doubled quotes inside) that ends at the next ';' or the line end, or else
-# any text up to the next ';'.
-FIELD_PATTERN = r'(?:^|;)("(?:[^"]|"")*"(?=;|$)|[^;]*)'
+# A ';' and the field after it: text without ';', in which a quoted part may
+# hold any. A quote that is never closed runs to the end of the line. The
+# possessive repetitions never step back, so a field may be of any length.
+FIELD_PATTERN = r';((?:[^;"]++|"[^"]*+(?:"|\z))*+)'
 # Largest number of files whose metadata is broadcast to the line scan.
 MAX_BROADCAST_FILES = 100_000
 
@@ -47,7 +47,7 @@ def split_fields(line) -> Column:
     """
     line = F.col(line) if isinstance(line, str) else line
     quoted = F.transform(
-        F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1),
+        F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(FIELD_PATTERN), 1),
         lambda f: F.when(
             f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
             F.regexp_replace(F.substring(f, 2, F.length(f) - 2), '""', '"'),

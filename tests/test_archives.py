@@ -14,7 +14,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from erario.errors import ContractError
+from erario.errors import ContractError, IngestError
 from erario.plans import ingest
 from erario.sources import archives, tables
 
@@ -89,15 +89,15 @@ def _landing(folder: str, files: dict[str, bytes]) -> str:
     return folder
 
 
-ROW = "Prefeitura Municipal de Maceió - AL;2704302;{uf};1.018.948;Despesas Pagas;{conta};id;2.469,50"
+ROW = "Prefeitura Municipal de Vila Serena - QX;90417733;{uf};48.211;Despesas Pagas;{conta};id;7.310,25"
 
 
 def test_ingest_two_archives_writes_partitioned_silver(spark, scratch):
     folder = _landing(
         os.path.join(scratch, "landing"),
         {
-            "2025/a.zip": zip_bytes({"despesas.csv": report(2025, [ROW.format(uf="AL", conta="10 - Saúde"), ROW.format(uf="AL", conta="10.301 - Atenção Básica")])}),
-            "2026/b b.zip": zip_bytes({"dados/despesas.csv": report(2026, [ROW.format(uf="AL", conta="10 - Saúde"), ROW.format(uf="AL", conta="Despesas Exceto Intraorçamentárias")], eol="\r\n")}),
+            "2025/a.zip": zip_bytes({"despesas.csv": report(2025, [ROW.format(uf="QX", conta="10 - Saúde"), ROW.format(uf="QX", conta="10.301 - Atenção Básica")])}),
+            "2026/b b.zip": zip_bytes({"dados/despesas.csv": report(2026, [ROW.format(uf="QX", conta="10 - Saúde"), ROW.format(uf="QX", conta="Despesas Exceto Intraorçamentárias")], eol="\r\n")}),
         },
     )
     silver = os.path.join(scratch, "silver")
@@ -106,10 +106,10 @@ def test_ingest_two_archives_writes_partitioned_silver(spark, scratch):
     assert sorted(d for d in os.listdir(silver) if d.startswith("ano_")) == ["ano_exercicio=2025", "ano_exercicio=2026"]
     rows = ingest.read_silver(spark, silver).orderBy("ano_exercicio", "conta").collect()
     assert [(r.ano_exercicio, r.conta, r.cod_funcao, r.nome_funcao, r.cod_subfuncao, float(r.valor)) for r in rows] == [
-        (2025, "10 - Saúde", "10", "Saúde", None, 2469.5),
-        (2025, "10.301 - Atenção Básica", "10", "Saúde", "10.301", 2469.5),
-        (2026, "10 - Saúde", "10", "Saúde", None, 2469.5),
-        (2026, "Despesas Exceto Intraorçamentárias", None, None, None, 2469.5),
+        (2025, "10 - Saúde", "10", "Saúde", None, 7310.25),
+        (2025, "10.301 - Atenção Básica", "10", "Saúde", "10.301", 7310.25),
+        (2026, "10 - Saúde", "10", "Saúde", None, 7310.25),
+        (2026, "Despesas Exceto Intraorçamentárias", None, None, None, 7310.25),
     ]
 
 
@@ -124,7 +124,7 @@ def test_no_archives_writes_nothing(spark, scratch):
     "files, column",
     [
         ({"a.zip": zip_bytes({"leia.txt": b"nota\n"})}, None),
-        ({"a.zip": zip_bytes({"r.csv": report(2026, [ROW.format(uf="ALX", conta="10 - Saúde")])})}, "uf"),
+        ({"a.zip": zip_bytes({"r.csv": report(2026, [ROW.format(uf="QXX", conta="10 - Saúde")])})}, "uf"),
     ],
 )
 def test_contract_failure_writes_nothing(spark, scratch, files, column):
@@ -170,12 +170,10 @@ def test_refresh_rebuilds_layers_and_reports(spark, sf0001, scratch):
     [
         ({"in/broken.zip": b"not a zip"}, "broken.zip"),
         ({"in/a.zip": zip_bytes({"r.csv": b"sem ano\nx\ny\n" + HEADER.encode("latin-1") + b"\n"
-                                          + ROW.format(uf="AL", conta="10 - Sa\u00fade").encode("latin-1") + b"\n"})}, "r.csv"),
+                                          + ROW.format(uf="QX", conta="10 - Sa\u00fade").encode("latin-1") + b"\n"})}, "r.csv"),
     ],
 )
 def test_unreadable_inputs_raise_ingest_errors(spark, scratch, files, message):
-    from erario.errors import IngestError
-
     # Made-up broken inputs: a text file named .zip and a report without a year line.
     silver = os.path.join(scratch, "silver")
     with pytest.raises(IngestError, match=message):
@@ -184,8 +182,6 @@ def test_unreadable_inputs_raise_ingest_errors(spark, scratch, files, message):
 
 
 def test_empty_zip_in_landing_fails(spark, scratch):
-    from erario.errors import IngestError
-
     folder = _landing(os.path.join(scratch, "landing"), {"2026/vazio.zip": b"", "2026/a.zip": zip_bytes({"r.csv": report(2026, [])})})
     with pytest.raises(IngestError, match="vazio.zip"):
         archives.read_landing(spark, folder)
@@ -193,7 +189,42 @@ def test_empty_zip_in_landing_fails(spark, scratch):
 
 def test_metrics_survive_a_contract_failure(spark, scratch):
     # Made-up archive whose single row has a three-letter state code.
-    files = listing(spark, {"a.zip": zip_bytes({"r.csv": report(2026, [ROW.format(uf="ALX", conta="10 - Saúde")])})})
+    files = listing(spark, {"a.zip": zip_bytes({"r.csv": report(2026, [ROW.format(uf="QXX", conta="10 - Saúde")])})})
     with pytest.raises(ContractError) as err:
         ingest.ingest_archives(files, _catalog(spark), os.path.join(scratch, "silver"))
     assert (err.value.result.archives, err.value.result.reports, err.value.result.rows) == (1, 1, 0)
+
+
+def test_damaged_data_names_the_archive(spark, scratch):
+    # A made-up archive whose compressed data are overwritten in the middle.
+    data = bytearray(zip_deflated("r.csv", report(2026, [ROW.format(uf="QX", conta=f"10 - {i}") for i in range(500)])))
+    data[200:260] = b"\xff" * 60
+    with pytest.raises(IngestError, match="cannot read member r.csv of archive in/damaged.zip"):
+        ingest.ingest_archives(listing(spark, {"in/damaged.zip": bytes(data)}), _catalog(spark), os.path.join(scratch, "silver"))
+
+
+def zip_deflated(name: str, content: bytes) -> bytes:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        zf.writestr(name, content)
+    return buf.getvalue()
+
+
+@pytest.mark.parametrize("name", ["_a.zip", ".a.zip", "_lote/a.zip"])
+def test_archives_that_sources_skip_are_refused(spark, scratch, name):
+    folder = _landing(os.path.join(scratch, "landing"), {name: zip_bytes({"r.csv": report(2026, [])}), "b.zip": zip_bytes({})})
+    with pytest.raises(IngestError, match=name):
+        archives.read_landing(spark, folder)
+
+
+def test_all_failures_stay_readable(spark, scratch):
+    rows = [ROW.format(uf=f"Q{i}Z", conta=f"10 - Conta {i}") for i in range(30)]
+    with pytest.raises(ContractError) as err:
+        ingest.ingest_archives(listing(spark, {"a.zip": zip_bytes({"r.csv": report(2026, rows)})}), _catalog(spark), os.path.join(scratch, "silver"))
+    assert err.value.failures.where("coluna = 'uf'").count() == 30
+
+
+def test_archives_are_expanded_by_several_tasks(spark):
+    files = listing(spark, {f"{i}.zip": zip_bytes({"r.csv": b"x\n"}) for i in range(40)}).coalesce(1)
+    tasks = archives.archive_expand(files).select(F.spark_partition_id()).distinct().count()
+    assert tasks > 1

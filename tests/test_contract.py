@@ -16,14 +16,12 @@ from erario.operators.quality import column_failures, failing_checks, validation
 from erario.plans import ingest
 from erario.schema import LEDGER_SCHEMA
 
+# An invented city: one function, one of its subfunctions, and a residual account.
+CITY = ("Prefeitura Municipal de Vila Serena - QX", 90417733, "QX", 48211)
 BASE = [
-    ("Prefeitura Municipal de Maceió - AL", 2704302, "AL", 1018948, "Despesas Empenhadas",
-     "Despesas Exceto Intraorçamentárias", "siconfi-cor_TotalDespesas", 2469568678.67, 2020, None, None, None, None),
-    ("Prefeitura Municipal de Maceió - AL", 2704302, "AL", 1018948, "Despesas Empenhadas",
-     "01 - Legislativa", "siconfi-cor_TotalDespesas", 63453817.04, 2020, "01", "Legislativa", None, None),
-    ("Prefeitura Municipal de Maceió - AL", 2704302, "AL", 1018948, "Despesas Empenhadas",
-     "01.031 - Ação Legislativa", "siconfi-cor_TotalDespesas", 12345678.90, 2020, "01", "Legislativa", "01.031",
-     "Ação Legislativa"),
+    (*CITY, "Despesas Pagas", "12 - Educação", "conta-12", 81500.25, 2023, "12", "Educação", None, None),
+    (*CITY, "Despesas Liquidadas", "12.365 - Educação Infantil", "conta-365", 30210.5, 2023, "12", "Educação", "12.365", "Educação Infantil"),
+    (*CITY, "Despesas Pagas", "FU12 - Demais Subfunções", "conta-fu12", 77.0, 2022, None, None, None, None),
 ]
 COLS = [f.name for f in LEDGER_SCHEMA.fields]
 
@@ -52,17 +50,17 @@ def test_valid_table_passes(spark):
 @pytest.mark.parametrize(
     "field, value, expected",
     [
-        ("ano_exercicio", 1899, ("ano_exercicio", "in_range", "1899", 1)),
-        ("uf", "ALA", ("uf", "str_length", "ALA", 1)),
-        ("populacao", 0, ("populacao", "greater_than", "0", 1)),
-        ("etapa_despesa", "Despesas pagas", ("etapa_despesa", "isin", "Despesas pagas", 1)),
-        ("cod_funcao", "1", ("cod_funcao", "str_matches", "1", 1)),
-        ("cod_subfuncao", "01031", ("cod_subfuncao", "str_matches", "01031", 1)),
-        ("instituicao", None, ("instituicao", "not_null", None, 1)),
+        ("cod_subfuncao", "12.3", ("cod_subfuncao", "str_matches", "12.3", 1)),
+        ("conta", None, ("conta", "not_null", None, 1)),
+        ("populacao", -70, ("populacao", "greater_than", "-70", 1)),
+        ("cod_funcao", "XII", ("cod_funcao", "str_matches", "XII", 1)),
+        ("ano_exercicio", 20230, ("ano_exercicio", "in_range", "20230", 1)),
+        ("etapa_despesa", "Despesas Futuras", ("etapa_despesa", "isin", "Despesas Futuras", 1)),
+        ("uf", "Q", ("uf", "str_length", "Q", 1)),
     ],
 )
 def test_single_fault_is_reported(spark, field, value, expected):
-    rows = [change(BASE[2], **{field: value}), *BASE[:2]]
+    rows = [BASE[0], change(BASE[1], **{field: value}), BASE[2]]
     assert expected in failures(spark, rows)
     with pytest.raises(ContractError):
         ingest.check_contract(frame(spark, rows))
@@ -72,14 +70,14 @@ def test_repeated_key_fails_every_copy(spark):
     got = failures(spark, [*BASE, BASE[0]])
     assert got == {(
         "ano_exercicio,cod_ibge,conta,etapa_despesa", "unique",
-        "2020|2704302|Despesas Exceto Intraorçamentárias|Despesas Empenhadas", 2,
+        "2023|90417733|12 - Educação|Despesas Pagas", 2,
     )}
 
 
 def test_two_faults_reported_together(spark):
-    rows = [change(BASE[0], uf="ALA", populacao=-5), *BASE[1:]]
+    rows = [change(BASE[0], etapa_despesa="Gasto", cod_funcao="9"), *BASE[1:]]
     got = failures(spark, rows)
-    assert {("uf", "str_length", "ALA", 1), ("populacao", "greater_than", "-5", 1)} <= got
+    assert {("etapa_despesa", "isin", "Gasto", 1), ("cod_funcao", "str_matches", "9", 1)} <= got
     with pytest.raises(ContractError) as err:
         ingest.check_contract(frame(spark, rows))
     assert err.value.total == 2
@@ -92,11 +90,11 @@ def test_column_faults_are_reported(spark):
 
 
 def test_quarantine_reasons_and_counts(spark, scratch):
-    rows = [*BASE, BASE[0], change(BASE[1], conta="02 - Judiciária", uf="ALA", populacao=0)]
+    rows = [*BASE, BASE[0], change(BASE[1], conta="13 - Cultura", uf="QXX", populacao=0)]
     checked = {r.conta: r.motivos for r in failing_checks(frame(spark, rows)).collect()}
-    assert checked["02 - Judiciária"] == "greater_than,str_length"
-    assert checked["Despesas Exceto Intraorçamentárias"] == "unique"
-    assert checked["01 - Legislativa"] == ""
+    assert checked["13 - Cultura"] == "greater_than,str_length"
+    assert checked["12 - Educação"] == "unique"
+    assert checked["FU12 - Demais Subfunções"] == ""
     passed, quarantined = ingest.quarantine_split(
         frame(spark, rows), os.path.join(scratch, "silver"), os.path.join(scratch, "quarantine")
     )
@@ -118,6 +116,18 @@ def test_deflator_factors(spark):
     assert [(a, round(f, 12)) for a, _, f in d.rows] == [(2020, 1.1), (2021, 1.0)]
 
 
+def test_deflator_takes_a_base_year_after_the_ledger(spark):
+    d = load_deflator(spark.createDataFrame(INDEX, "D2N string, V string"), _ledger(spark, [2020]), base_year=2021)
+    assert d.base_year == 2021 and [(a, round(f, 12)) for a, _, f in d.rows] == [(2020, 1.1)]
+
+
+def test_quarantine_without_passing_rows(spark, scratch):
+    rows = [change(r, uf="QXX") for r in BASE]
+    silver = os.path.join(scratch, "silver")
+    assert ingest.quarantine_split(frame(spark, rows), silver, os.path.join(scratch, "quarantine")) == (0, 3)
+    assert ingest.read_silver(spark, silver).count() == 0
+
+
 def test_deflator_refuses_a_missing_base_or_a_repeated_year(spark):
     with pytest.raises(IngestError, match="2022"):
         load_deflator(spark.createDataFrame(INDEX, "D2N string, V string"), _ledger(spark, [2020, 2022]))
@@ -129,7 +139,7 @@ def test_deflator_refuses_a_missing_base_or_a_repeated_year(spark):
 def test_text_amounts_fail_the_type_check(spark):
     from erario.operators.quality import type_failures
 
-    df = frame(spark, BASE).withColumn("valor", F.when(F.col("conta").startswith("01 "), F.lit("abc")).otherwise(F.col("valor").cast("string")))
+    df = frame(spark, BASE).withColumn("valor", F.when(F.col("conta").startswith("12 "), F.lit("abc")).otherwise(F.col("valor").cast("string")))
     assert {tuple(r) for r in type_failures(df).collect()} == {("valor", "dtype", "abc", 1)}
     assert type_failures(frame(spark, BASE)).count() == 0
 

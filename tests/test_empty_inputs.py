@@ -7,13 +7,15 @@ import os
 
 import pytest
 
-from erario.plans import file_reports, ledger_reports
+from erario.plans import file_reports, ledger_reports, stream_reports
 from erario.schema import TABLE_SCHEMAS
 
 LEDGER = [n for n, f in inspect.getmembers(ledger_reports, inspect.isfunction)
           if f.__module__ == ledger_reports.__name__ and not n.startswith("_")]
 FILES = ["archive_scan", "archive_expand", "preamble_years", "report_rows", "malformed_report_lines",
-         "refiling_changes", "duplicate_report_files", "filing_delays", "ingest_archives"]
+         "refiling_changes", "duplicate_report_files", "filing_delays", "ingest_archives", "build_gold",
+         "quarantine_split", "merge_refilings", "ingest_report_lines"]
+STREAMS = ["arrivals_by_week", "completeness_stream", "filing_stream_ingest"]
 
 
 @pytest.fixture(scope="module")
@@ -38,3 +40,12 @@ def test_ledger_reports_on_empty_tables(spark, empty_root, name):
 @pytest.mark.parametrize("name", FILES)
 def test_file_reports_on_empty_tables(spark, empty_root, name):
     assert getattr(file_reports, name)(spark, empty_root).collect() == []
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_streams_on_empty_tables(spark, empty_root, name):
+    assert getattr(stream_reports, name)(spark, empty_root).collect() == []
+
+
+def test_metrics_on_empty_tables(spark, empty_root):
+    assert [tuple(r) for r in file_reports.ingest_metrics(spark, empty_root).collect()] == [(0, 0, 0)]

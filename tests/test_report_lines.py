@@ -240,3 +240,16 @@ def test_failing_lines_raise_one_error_and_write_nothing(spark, scratch):
     checks = {(r.coluna, r.verificacao) for r in err.value.failures.collect()}
     assert {("uf", "str_length"), ("Observação", "column_in_schema"), ("ano_exercicio,cod_ibge,conta,etapa_despesa", "unique")} <= checks
     assert not os.path.exists(silver)
+
+
+def test_fields_split_outside_quotes_only(spark):
+    from erario.sources.reports import split_fields
+
+    long = "x;" * 25_000
+    # Made-up lines: an empty first field, a quoted part in mid-field, a quote that is never closed, a long field.
+    cases = {
+        ';"a";b': ["", "a", "b"], 'x "p;q" y;z': ['x "p;q" y', "z"], 'a;"b;c': ["a", '"b;c'], '"a""b";': ['a"b', ""],
+        f'"{long}";1': [long, "1"], ";;": ["", "", ""], '""': [""], 'a;"";b': ["a", "", "b"],
+    }
+    rows = spark.createDataFrame([(line,) for line in cases], "line string").select("line", split_fields("line").alias("f")).collect()
+    assert {r.line: r.f for r in rows} == cases
