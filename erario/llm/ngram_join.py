@@ -15,10 +15,12 @@ from erario.llm.shingles import shingle_sets
 from erario.session import bounded_broadcast, stage
 
 # Shingles of the texts that one signature tree holds; a larger family of texts gets several trees.
-TREE_SHINGLES = 2_000_000
+TREE_SHINGLES = 4_000_000
 # 64-bit words of a node's bitmap, and texts in a leaf.
 BITMAP, LEAF = 64, 8
-SEEDS = 6
+SEEDS = 8
+# Common shingles that every task knows, at most.
+COMMON = 100_000
 
 
 def size_classes(percent: int) -> list[tuple[int, int, int, int]]:
@@ -38,13 +40,35 @@ def size_classes(percent: int) -> list[tuple[int, int, int, int]]:
     return classes
 
 
-def group_signatures(tokens: np.ndarray, begins: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def common_shingles(docs: DataFrame, words: int, sample: int = 4000, least: int = 3) -> np.ndarray:
+    """Shingles that many texts hold, judged by ``sample`` texts: at least ``least`` of them.
+
+    They only steer which texts are compared, never what counts as similar.
+    """
+    rows = docs.where("text is not null").orderBy(F.xxhash64("doc_id"), F.xxhash64("text")).limit(sample)
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in text_blocks(batch.column(0)):
+                yield pa.RecordBatch.from_arrays([pa.array(shingle_sets(data, offsets, words)[0].view(np.int64))], ["shingle"])
+
+    found = rows.select("text").mapInArrow(shingles, "shingle long").groupBy("shingle").count().where(F.col("count") >= least)
+    return np.sort(np.array([r.shingle for r in found.orderBy(F.desc("count"), "shingle").limit(COMMON).collect()], np.uint64))
+
+
+def group_signatures(tokens: np.ndarray, begins: np.ndarray, percent: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Text numbers and hashes of groups of shingles; linked texts that differ share at least one.
 
     A group that is empty in both texts proves nothing. A text with more
     empty groups than its class allows for is therefore dealt again with
     another seed, and in the end gets a signature that all such texts share.
+    The first seeds leave out ``common`` shingles, which makes no two sets
+    differ in more places, so that a shared line alone brings no texts
+    together; texts with little else are then dealt with all their shingles.
     """
+    own_tokens = np.ones(len(tokens), bool)
+    if len(common):
+        own_tokens = common[np.minimum(np.searchsorted(common, tokens), len(common) - 1)] != tokens
     table = np.array(size_classes(percent))
     size = np.diff(begins)
     text = np.flatnonzero(size)
@@ -59,11 +83,12 @@ def group_signatures(tokens: np.ndarray, begins: np.ndarray, percent: int) -> tu
             break
         count, n = table[group, 2], size[text]
         base = np.concatenate([[0], np.cumsum(count)])
-        token = tokens[np.arange(n.sum()) + np.repeat(begins[text] - (np.cumsum(n) - n), n)]
+        at = np.arange(n.sum()) + np.repeat(begins[text] - (np.cumsum(n) - n), n)
+        token, counts = tokens[at], own_tokens[at] | (seed >= SEEDS // 2)
         place = mix64(token + np.uint64(seed + 1)) >> np.uint64(32)
         place = (place * np.repeat(count, n).astype(np.uint64)) >> np.uint64(32)
         sums = np.zeros(base[-1], np.uint64)
-        np.add.at(sums, np.repeat(base[:-1], n) + place.astype(np.int64), mix64(token ^ np.uint64(0xABCDEF)))
+        np.add.at(sums, np.repeat(base[:-1], n) + place.astype(np.int64), np.where(counts, mix64(token ^ np.uint64(0xABCDEF)), np.uint64(0)))
         unit = np.repeat(np.arange(len(text)), count)
         name = (group[unit] * SEEDS + seed).astype(np.uint64) << np.uint64(40) | (np.arange(base[-1]) - base[unit]).astype(np.uint64)
         full = sums != 0
@@ -76,12 +101,12 @@ def group_signatures(tokens: np.ndarray, begins: np.ndarray, percent: int) -> tu
     return np.concatenate(texts), np.concatenate(found)
 
 
-def _describe(words: int, percent: int) -> Callable:
+def _describe(words: int, percent: int, common: np.ndarray) -> Callable:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in text_blocks(batch.column(1), 1_000_000):
                 tokens, begins = shingle_sets(data, offsets, words)
-                text, found = group_signatures(tokens, begins, percent)
+                text, found = group_signatures(tokens, begins, percent, common)
                 order = np.argsort(text, kind="stable")
                 ends = np.searchsorted(text[order], np.arange(len(begins))).astype(np.int32)
                 content = np.concatenate([np.zeros((1, 2), np.uint64), np.cumsum(
@@ -211,7 +236,7 @@ def similar_texts(docs: DataFrame, words: int = 3, percent: int = 90, id_col: st
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     described, _ = stage(rows.mapInArrow(
-        _describe(words, percent), "doc_id long, n_shingles long, set_a long, set_b long, signatures array<long>"), "shingles")
+        _describe(words, percent, common_shingles(rows, words)), "doc_id long, n_shingles long, set_a long, set_b long, signatures array<long>"), "shingles")
     known = described.where("n_shingles > 0 and doc_id is not null")
     firsts, _ = stage(known.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("first")), "sets")
     distinct = known.join(firsts.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
