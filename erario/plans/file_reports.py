@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from erario.errors import ContractError
 from erario.operators import refilings
+from erario.operators.deflation import year_end_index
 from erario.plans import gold as gold_job
 from erario.plans import ingest
 from erario.schema import LEDGER_COLUMNS, LEDGER_SCHEMA
@@ -105,6 +106,15 @@ def build_gold(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def gold_in_newest_money(spark: SparkSession, root: str) -> DataFrame:
+    """Gold ledger in money of the newest year of the price index, even if the ledger ends earlier."""
+    index = tables.price_index_months(spark, root)
+    newest = year_end_index(index).where("numero_indice > 0").agg(F.max("ano")).first()[0]
+    return gold_job.build_gold(
+        tables.ledger_entries(spark, root), index, fresh_folder(spark, "gold"), newest, view_name="gold_newest_money"
+    )
+
+
 def quarantine_split(spark: SparkSession, root: str) -> DataFrame:
     """Ledger rows passing every check, written to silver (failing rows go to quarantine)."""
     silver, quarantine = fresh_folder(spark, "silver"), fresh_folder(spark, "quarantine")

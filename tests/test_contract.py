@@ -159,3 +159,12 @@ def test_price_index_json_export_feeds_the_deflator(spark, scratch):
     index = read_price_index_json(spark, path)
     d = load_deflator(index, _ledger(spark, [2020, 2021]))
     assert [(a, round(f, 12)) for a, _, f in d.rows] == [(2020, 1.1), (2021, 1.0)]
+
+
+def test_gold_in_money_of_a_year_after_the_ledger(spark, scratch):
+    from erario.plans import file_reports
+
+    _ledger(spark, [2020]).write.parquet(os.path.join(scratch, "ledger_entries.parquet"))
+    spark.createDataFrame(INDEX, "D2N string, V string").write.parquet(os.path.join(scratch, "price_index_months.parquet"))
+    [row] = file_reports.gold_in_newest_money(spark, scratch).collect()
+    assert (float(row.valor_nominal), float(row.valor_real)) == (81500.25, 89650.28)
