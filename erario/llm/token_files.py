@@ -44,12 +44,24 @@ class PieceEncoder:
         before = conf["pre_tokenizer"] or {}
         self.splits = (before.get("type") == "ByteLevel" and before.get("use_regex", True)
                        and not before.get("add_prefix_space") and not conf["normalizer"])
+        vocabulary = self.tokenizer.get_vocab()
+        self.begins_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.begins_word[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True  # stands for a space
         self.known: dict[str, bytes] = {}
 
     def _ids(self, pieces: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(pieces, add_special_tokens=False)
+        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
         return [pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in found)]
 
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of words that begin with their only space, encoded as one text: a token that begins with a space begins a word."""
+        if not words:
+            return []
+        ids = np.array(self.tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        ends = [*(4 * np.flatnonzero(self.begins_word[ids])).tolist(), 4 * len(ids)]
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip(ends, ends[1:], strict=False)]
+
     def _split(self, text: str) -> list[str]:
         if not self.splits:
             return [text]
@@ -63,7 +75,10 @@ class PieceEncoder:
         stems = {p: s for p, s in stems.items() if s != p and s[-1:].isalpha()}
         words = {stems.get(p, p) for p in pieces}.union(p[len(s) :] for p, s in stems.items())
         words = [w for w in words if w not in self.known]
-        new = dict(zip(words, self._ids(words), strict=True))
+        plain = [w for w in words if self.splits and w[:1] == " " and w[1:].isalpha()]
+        new = dict(zip(plain, self._word_ids(plain), strict=True))
+        words = [w for w in words if w not in new]
+        new |= zip(words, self._ids(words), strict=True)
         get = lambda p: new.get(p) or self.known.get(p, b"")
         new |= {p: get(s) + get(p[len(s) :]) for p, s in stems.items()}
         if len(self.known) < CACHED_PIECES:
