@@ -45,7 +45,10 @@ def common_shingles(docs: DataFrame, words: int, sample: int = 4000, least: int
 
     They only steer which texts are compared, never what counts as similar.
     """
-    rows = docs.where("text is not null").orderBy(F.xxhash64("doc_id"), F.xxhash64("text")).limit(sample)
+    rows = docs.where("text is not null").select("text", F.struct(F.xxhash64("doc_id"), F.xxhash64("text")).alias("_place"))
+    # Only hashes are sorted; the texts up to the last place are then read where they lie.
+    last = rows.select("_place").distinct().orderBy("_place").limit(sample).agg(F.max("_place").alias("_last"))
+    rows = rows.join(F.broadcast(last), F.col("_place") <= F.col("_last")).dropDuplicates(["_place"])
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -239,7 +242,9 @@ def similar_texts(docs: DataFrame, words: int = 3, percent: int = 90, id_col: st
         _describe(words, percent, common_shingles(rows, words)), "doc_id long, n_shingles long, set_a long, set_b long, signatures array<long>"), "shingles")
     known = described.where("n_shingles > 0 and doc_id is not null")
     firsts, _ = stage(known.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("first")), "sets")
-    distinct = known.join(firsts.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    # The copies are left out, not the firsts picked, as few or no copies spare the signatures a shuffle.
+    copies, _ = stage(known.select("doc_id").distinct().join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_anti"), "copies")
+    distinct = known.join(bounded_broadcast(copies, 500_000), "doc_id", "left_anti")
     shared = distinct.select("doc_id", F.explode("signatures").alias("signature")).repartition("signature")
     hubs = shared.groupBy("signature").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("_last")).where("hub < _last").drop("_last")
     near = shared.join(hubs, "signature").where("doc_id <> hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
