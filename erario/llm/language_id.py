@@ -110,7 +110,7 @@ def train_models(samples: dict[str, list[str]]) -> LanguageModels:
 
     Nine tenths of each sample give the counts; the rest show how a model
     judges texts of its own language and of others. A text is to be rejected
-    if its best model explains it no better than a foreign text. A sample of one text serves for both.
+    if its best model explains it like a foreign text. A sample of one text serves for both.
     """
     names = sorted(samples)
     fit = {name: [t for i, t in enumerate(samples[name]) if i % 10] or samples[name] for name in names}
@@ -136,7 +136,7 @@ def train_models(samples: dict[str, list[str]]) -> LanguageModels:
             model.weights[n][:, k] = np.log(weight)
             direct = np.maximum(gram_count - DISCOUNT, 0) / np.maximum(total[context], 1)
             model.logs[n][:, k] = np.log(direct + weight[context] * np.exp(shorter[:, k]))
-    _calibrate(model, {name: samples[name][::10] for name in names})
+    _calibrate(model, {name: samples[name][::10] for name in names}, {name for name in names if len(samples[name]) == 1})
     return model
 
 
@@ -171,18 +171,32 @@ def _lower(model: LanguageModels, seen: dict, names: list[str], n: int) -> tuple
     return shorter, context
 
 
-def _calibrate(model: LanguageModels, held: dict[str, list[str]]) -> None:
-    """Set each language's usual cross-entropy and the limit above which a text is rejected."""
-    own, other = [], []
+def _calibrate(model: LanguageModels, held: dict[str, list[str]], learned: set[str]) -> None:
+    """Set each language's usual cross-entropy and the limit above which a text is rejected.
+
+    A text judged without the model of its own language is foreign. The limit
+    lies halfway between nearly all own texts and nearly all foreign ones.
+    Where only one language is known, foreign texts count as half as far away
+    as its own read backwards. Texts of ``learned`` languages were fitted, so
+    they don't show how new ones fare.
+    """
+    for k, name in enumerate(model.names):
+        found, letters = model.entropies(held[name])
+        if name not in learned and letters.any():
+            model.usual[k] = np.median(found[letters > 0, k])
+    high, foreign = model.usual.copy(), []
     for k, name in enumerate(model.names):
         found, letters = model.entropies(held[name])
-        found = found[letters > 0]
-        own.append(found[:, k] if len(found) else np.array([2.5]))
-        other.append(np.delete(found, k, axis=1).min(1, initial=np.inf) if len(found) else np.array([np.inf]))
-    for k, mine in enumerate(own):
-        usual, high = np.median(mine), np.quantile(mine, 0.99)
-        foreign = np.quantile(other[k], 0.5) if np.isfinite(other[k]).all() else 2 * high
-        model.usual[k], model.limit[k] = usual, max(high * 1.1, foreign)
+        mine = found[(letters > 0) & (found.argmin(1) == k)]  # others probably carry a wrong label
+        if name not in learned and len(mine):
+            high[k] = np.quantile(mine[:, k], 0.99)
+        if len(model.names) == 1:
+            backwards, letters = model.entropies([text[::-1] for text in held[name]])
+            foreign.append((high[k] + backwards[letters > 0, 0]) / 2)
+        else:
+            foreign.append(np.delete(mine, k, axis=1).min(1))
+    if sum(map(len, foreign)):
+        model.limit[:] = np.maximum(high * 1.1, (high + np.quantile(np.concatenate(foreign), 0.01)) / 2)
 
 
 def language_samples(docs: DataFrame, max_docs: int = 300) -> dict[str, list[str]]:

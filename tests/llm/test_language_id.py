@@ -16,6 +16,20 @@ def test_held_out_accuracy(spark):
     assert np.mean([r.rejected for r in found]) < 0.01
 
 
+def test_a_language_left_out_of_training_is_rejected(spark):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")
+    texts = {}
+    for lang, text in spark.read.parquet(path).where("length(text) >= 200").orderBy("doc_id").select("lang", "text").collect():
+        texts.setdefault(lang, []).append(text)
+    known = [[name for name in texts if name != left_out] for left_out in texts] + [["en"]]
+    for names in known:
+        model = language_id.train_models({name: texts[name][::2] for name in names})
+        for own in (True, False):
+            found, _ = model.entropies([text for name in texts if (name in names) == own for text in texts[name][1::2]])
+            accepted = np.mean(found.min(1) <= model.limit[found.argmin(1)])
+            assert accepted > 0.98 if own else accepted < 0.05, (names, own, accepted)
+
+
 def test_probabilities_add_up_to_one():
     model = language_id.train_models({"a": ["abab aabb ba"] * 3, "b": ["bcbc ccb"] * 3})
     for before in ("ab", "b", "cb", "zz"):
