@@ -14,7 +14,8 @@ PATTERNS = (
     ("hex", r"[0-9a-f]{32,}", 0, 32),
 )
 # Unbroken runs that are long enough to be judged by their characters alone.
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+SHORTEST = 20
+CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}"
 IDENTIFIER = r"[A-Za-z][A-Za-z0-9_-]{5,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 SPAN = "array<struct<start:int,kind:int,end:int,value:string>>"
@@ -87,15 +88,31 @@ def train_markov(samples: DataFrame) -> list[float]:
 
 
 def markov_score(token: Column, table: list[float]) -> Column:
-    """Mean log-likelihood ratio of a token's adjacent characters; above 0 it looks random."""
+    """Mean log-likelihood ratio of adjacent characters; above 0 a token looks random.
+
+    It is the highest of the mean over the whole token and those over any
+    ``SHORTEST`` characters in a row, so words joined to a secret don't hide it.
+    In the latter, separators never speak for a secret, as they also join ordinary words.
+    """
     codes = F.transform(F.split(token, ""), lambda c: F.call_function("position", c, F.lit(ALPHABET)) - 1)
-    ratios = F.lit(table)
-    total = F.aggregate(
-        codes, F.struct(F.lit(-1).alias("last"), F.lit(0.0).alias("sum")),
-        lambda acc, c: F.struct(c.alias("last"), F.when(
-            (acc["last"] >= 0) & (c >= 0), acc["sum"] + F.get(ratios, acc["last"] * len(ALPHABET) + c)).otherwise(acc["sum"]).alias("sum")),
-        lambda acc: acc["sum"])
-    return total / F.greatest(F.char_length(token) - 1, F.lit(1))
+    size, pairs, letters = len(ALPHABET), SHORTEST - 1, ALPHABET.index("+")
+    whole = F.lit(table)
+    part = F.lit([min(r, 0.0) if max(i // size, i % size) >= letters else r for i, r in enumerate(table)])
+
+    def ratio(ratios: Column, codes: Column, at: Column) -> Column:
+        first, second = F.get(codes, at - 1), F.get(codes, at)
+        return F.when((first >= 0) & (second >= 0), F.get(ratios, first * size + second)).otherwise(0.0)
+
+    def score(codes: Column) -> Column:
+        def step(acc: Column, _: Column) -> Column:
+            near = acc["near"] + ratio(part, codes, acc["at"]) - ratio(part, codes, acc["at"] - pairs)
+            return F.struct((acc["at"] + 1).alias("at"), (acc["sum"] + ratio(whole, codes, acc["at"])).alias("sum"), near.alias("near"),
+                            F.when(acc["at"] >= pairs, F.greatest(acc["best"], near / pairs)).otherwise(acc["best"]).alias("best"))
+
+        start = F.struct(F.lit(0).alias("at"), F.lit(0.0).alias("sum"), F.lit(0.0).alias("near"), F.lit(float("-inf")).alias("best"))
+        return F.aggregate(codes, start, step, lambda acc: F.greatest(acc["best"], acc["sum"] / F.greatest(acc["at"] - 1, F.lit(1))))
+
+    return F.get(F.transform(F.array(codes), score), 0)  # as a lambda's argument the codes are computed once
 
 
 def find_secrets(docs: DataFrame, table: list[float], text_col: str = "text", threshold: float = 0.5) -> DataFrame:

@@ -1,10 +1,13 @@
 """Spans against Python's regular expressions, and the Markov models on strings they have not seen."""
 
 import hashlib
+import os
 import random
 import re
 import string
 
+from pyspark.sql import functions as F
+
 from erario.llm import queries, secrets
 from tests.llm.corpora import SCHEMA, odd_documents
 
@@ -48,6 +51,23 @@ def test_markov_models_tell_random_strings_from_identifiers(spark):
     assert wrong.count() == 0
 
 
+def test_words_joined_to_a_secret_do_not_hide_it(spark):
+    rng = random.Random(4)
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    table = secrets.train_markov(secrets.label_samples(queries.documents(spark, root)))
+    words = ["services", "hooks", "incoming", "account", "project", "release", "message", "channel"]
+    rows = []
+    for n in (0, 2, 4, 6, 12):
+        for _ in range(100):
+            path = "".join(rng.choice(words) + rng.choice("/-_=") for _ in range(n))
+            # A random string made up for the test stands for a secret.
+            secret = "".join(rng.choice(string.ascii_letters + string.digits) for _ in range(32))
+            rows += [(n, True, path + secret), (n, False, path + "overview")]
+    found = secrets.find_secrets(spark.createDataFrame(rows, "n int, secret boolean, text string"), table)
+    share = {(r.n, r.secret): r.share for r in found.groupBy("n", "secret").agg(F.avg((F.size("secret_spans") > 0).cast("int")).alias("share")).collect()}
+    assert all(share[n, True] >= 0.9 and share[n, False] <= 0.02 for n in (0, 2, 4, 6, 12)), share
+
+
 def test_no_documents(spark, scratch):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{scratch}/documents.parquet")
     assert queries.credential_spans(spark, scratch).count() == 0
