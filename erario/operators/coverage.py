@@ -6,7 +6,7 @@ complete years: those in which every state filed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erario.functions.accounts import municipality
@@ -123,3 +123,48 @@ def namesake_entities(ledger: DataFrame) -> DataFrame:
         F.countDistinct("cod_ibge").alias("entidades"), F.countDistinct("uf").alias("ufs")
     )
     return per_name.where(F.col("entidades") > 1)
+
+
+def steady_filers(ledger: DataFrame) -> DataFrame:
+    """``cod_ibge, ano_exercicio, populacao`` of the entities that filed in every year of the ledger.
+
+    One row per entity and year, with the largest population it reported.
+    Incomplete years count too, so every year describes the same entities.
+    """
+    entity_years = ledger.groupBy("cod_ibge", "ano_exercicio").agg(F.max("populacao").alias("populacao"))
+    total_years = ledger.select(F.countDistinct("ano_exercicio")).scalar()
+    steady = entity_years.groupBy("cod_ibge").agg(F.count("ano_exercicio").alias("_anos")).where(F.col("_anos") == total_years)
+    return entity_years.where("ano_exercicio IS NOT NULL").join(steady.select("cod_ibge"), "cod_ibge", "left_semi")
+
+
+def utc_month(instant) -> Column:
+    """First day of the calendar month (UTC) of a timestamp, whatever the session's time zone."""
+    days = F.floor(F.unix_seconds(instant) / F.lit(86400)).cast("int")
+    return F.trunc(F.date_add(F.lit("1970-01-01").cast("date"), days), "month")
+
+
+def filing_progress(rows: DataFrame, expected: int = EXPECTED_STATES) -> DataFrame:
+    """``ano_exercicio, mes, novas, acumuladas, estados, completo`` for each month with new filers.
+
+    ``rows`` are report rows with ``received_at``. Only the first arrival of
+    an entity, and of a state, counts for a fiscal year: both are found by
+    one aggregation each, so the running sums see one row per month.
+    """
+
+    def first_months(column: str, counted: str, other: str) -> DataFrame:
+        firsts = rows.where(F.col(column).isNotNull()).groupBy("ano_exercicio", column).agg(F.min("received_at").alias("_em"))
+        monthly = firsts.groupBy("ano_exercicio", utc_month("_em").alias("mes")).agg(F.count(F.lit(1)).alias(counted))
+        return monthly.withColumn(other, F.lit(0).cast("long"))
+
+    months = (
+        first_months("cod_ibge", "novas", "_estados")
+        .unionByName(first_months("uf", "_estados", "novas"))
+        .groupBy("ano_exercicio", "mes")
+        .agg(F.sum("novas").alias("novas"), F.sum("_estados").alias("_estados"))
+    )
+    so_far = Window.partitionBy("ano_exercicio").orderBy("mes")
+    return (
+        months.withColumns({"acumuladas": F.sum("novas").over(so_far), "estados": F.sum("_estados").over(so_far)})
+        .where("novas > 0")
+        .select("ano_exercicio", "mes", "novas", "acumuladas", "estados", (F.col("estados") == expected).alias("completo"))
+    )

@@ -86,7 +86,8 @@ def load_deflator(
     ``bounds`` (first, last year) when they are already known to skip a scan.
     Raises ``IngestError`` when the base year has no usable index or a year
     appears twice, as restating with such an index would be wrong or
-    duplicate rows.
+    duplicate rows. Any other year whose index is missing or not positive has
+    no factor.
     """
     if bounds is None:
         row = year_bounds(ledger).first()
@@ -106,7 +107,7 @@ def load_deflator(
     if base_index is None or base_index <= 0:
         raise IngestError(f"price index has no usable December value for the base year {base}")
     out = tuple(
-        (ano, v, (base_index / v) if v not in (None, 0.0) else None) for ano, v in sorted(years.items()) if first <= ano <= last
+        (ano, v, (base_index / v) if v and v > 0 else None) for ano, v in sorted(years.items()) if first <= ano <= last
     )
     return Deflator(base, first, last, out)
 

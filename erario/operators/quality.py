@@ -29,7 +29,7 @@ MANDATORY = (
     "valor",
     "ano_exercicio",
 )
-CODE_PATTERNS = {"cod_funcao": r"^[0-9]{2}$", "cod_subfuncao": r"^[0-9]{2}[.][0-9]{3}$"}
+CODE_PATTERNS = {"cod_funcao": r"^[0-9]{2}\z", "cod_subfuncao": r"^[0-9]{2}[.][0-9]{3}\z"}
 KEY_LABEL = ",".join(KEY)
 FAILURE_SCHEMA = "coluna string, verificacao string, valor_falho string, n bigint"
 

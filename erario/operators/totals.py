@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from erario.functions.accounts import is_function_row
 from erario.functions.numbers import positive_ratio, ratio, round_half_away
-from erario.schema import PAID
+from erario.schema import CARRY_UNVERIFIED, CARRY_VERIFIED, COMMITTED, PAID, VERIFIED
 
 # Relative rank error of the approximate percentiles (1 / accuracy).
 PERCENTILE_ACCURACY = 10_000
@@ -77,39 +77,56 @@ def function_trend(gold: DataFrame) -> DataFrame:
     )
 
 
-def stage_totals(gold: DataFrame) -> DataFrame:
+def _entity_years(rows: DataFrame, all_rows: DataFrame, *by: str) -> DataFrame:
+    """``rows`` summed per ``by`` columns, entity and year (``_s``), with the entity's population (``_p``).
+
+    The population is the largest in all rows of the entity and year.
+    """
+    spent = rows.groupBy(*by, "cod_ibge", "ano_exercicio").agg(F.sum("valor_real").alias("_s"))
+    people = all_rows.groupBy("cod_ibge", "ano_exercicio").agg(F.max("populacao").alias("_p"))
+    return spent.join(people, ["cod_ibge", "ano_exercicio"], "left")
+
+
+def stage_totals(gold: DataFrame, level: str = "all", population: str = "rows") -> DataFrame:
     """Real spending per stage text, in money, millions and per inhabitant.
 
-    As published: every account level is added and population is summed over
-    rows, so an entity counts once per row (a row without a real value still
-    adds its population).
+    As published (the defaults): every account level is added and population
+    is summed over rows, so an entity counts once per row (a row without a
+    real value still adds its population). ``level="function"`` counts money
+    once, and ``population="entity_year"`` counts each entity once a year,
+    with its largest population of that year in ``gold``.
     """
-    grouped = gold.groupBy("etapa_despesa").agg(
-        F.sum("valor_real").alias("_s"), F.sum("populacao").alias("_p")
-    )
+    rows = gold.where(is_function_row()) if level == "function" else gold
+    per_row = rows.select("etapa_despesa", F.col("valor_real").alias("_s"), F.col("populacao").alias("_p"))
+    counted = _entity_years(rows, gold, "etapa_despesa") if population == "entity_year" else per_row
+    grouped = counted.groupBy("etapa_despesa").agg(F.sum("_s").alias("_s"), F.sum("_p").alias("_p"))
     s = F.col("_s").cast("double")
+    divides = F.col("_p") > 0 if population == "entity_year" else F.col("_p") != 0
     return grouped.select(
         "etapa_despesa",
         round_half_away(s).alias("total_valor_real"),
         round_half_away(s / F.lit(1e6)).alias("total_valor_milhoes"),
-        round_half_away(F.when(F.col("_p") != 0, s / F.col("_p").cast("double"))).alias("despesa_per_capita"),
+        round_half_away(F.when(divides, s / F.col("_p").cast("double"))).alias("despesa_per_capita"),
     )
 
 
-def function_per_capita(gold: DataFrame) -> DataFrame:
-    """Paid real spending per inhabitant by function: pooled ratio and mean of row ratios.
+def function_per_capita(gold: DataFrame, level: str = "all", population: str = "rows") -> DataFrame:
+    """Paid real spending per inhabitant by function: pooled ratio and mean of ratios.
 
-    As published: function and subfunction rows are taken together and
-    population is summed over rows. Column names keep the published spelling.
+    As published (the defaults): function and subfunction rows are taken
+    together, population is summed over rows and the mean is that of the
+    rows. ``level="function"`` counts money once; ``population="entity_year"``
+    counts each entity once a year, in the mean too. Column names keep the
+    published spelling.
     """
-    rows = gold.where((F.col("etapa_despesa") == PAID) & F.col("cod_funcao").isNotNull())
-    row_ratio = F.when(F.col("populacao") != 0, F.col("valor_real").cast("double") / F.col("populacao").cast("double"))
-    grouped = rows.groupBy("cod_funcao", "nome_funcao").agg(
-        F.sum("valor_real").alias("_s"), F.sum("populacao").alias("_p"), F.avg(row_ratio).alias("_m")
-    )
+    functions = ["cod_funcao", "nome_funcao"]
+    rows = paid_rows(gold, function_level=level == "function").where("cod_funcao IS NOT NULL")
+    per_row = rows.select(*functions, F.col("valor_real").alias("_s"), F.col("populacao").alias("_p"))
+    counted = _entity_years(rows, gold, *functions) if population == "entity_year" else per_row
+    own_ratio = F.when(F.col("_p") != 0, F.col("_s").cast("double") / F.col("_p").cast("double"))
+    grouped = counted.groupBy(*functions).agg(F.sum("_s").alias("_s"), F.sum("_p").alias("_p"), F.avg(own_ratio).alias("_m"))
     return grouped.select(
-        "cod_funcao",
-        "nome_funcao",
+        *functions,
         round_half_away(ratio("_s", "_p")).alias("total_valor_per_capta"),
         round_half_away("_m").alias("media_valor_per_capta"),
     )
@@ -186,3 +203,52 @@ def top_entities_per_function(gold: DataFrame, n: int = 5) -> DataFrame:
     return ranked.where(F.col("posicao") <= n).select(
         "ano_exercicio", "cod_funcao", F.col("posicao").cast("int").alias("posicao"), "cod_ibge", "per_capita"
     )
+
+
+def steady_filers_trend(gold: DataFrame, panel: DataFrame) -> DataFrame:
+    """Committed and paid real spending per year and function of a fixed panel of entities.
+
+    ``panel`` has one row per entity and year with its population (see
+    ``coverage.steady_filers``). ``pago_per_capita`` divides by the whole
+    panel's population of the year, also for functions that only some
+    entities have, so the figures of all functions can be added.
+    """
+    stage = F.col("etapa_despesa")
+    spent = (
+        gold.where(is_function_row())
+        .groupBy("cod_ibge", "ano_exercicio", "cod_funcao")
+        .agg(
+            F.sum(F.when(stage == COMMITTED, F.col("valor_real"))).alias("_e"),
+            F.sum(F.when(stage == PAID, F.col("valor_real"))).alias("_p"),
+        )
+        .join(panel.select("cod_ibge").distinct(), "cod_ibge", "left_semi")
+        .groupBy("ano_exercicio", "cod_funcao")
+        .agg(F.sum("_e").cast("decimal(28,2)").alias("empenhado"), F.sum("_p").cast("decimal(28,2)").alias("pago"))
+    )
+    people = panel.groupBy("ano_exercicio").agg(F.sum("populacao").alias("_pop"))
+    return spent.join(people, "ano_exercicio").select(
+        "ano_exercicio", "cod_funcao", "empenhado", "pago",
+        positive_ratio("pago", "empenhado", 100.0).alias("taxa_execucao"),
+        positive_ratio("pago", "_pop").alias("pago_per_capita"),
+    )
+
+
+def unaccounted_commitments(ledger: DataFrame) -> DataFrame:
+    """Money committed but neither paid nor carried over, per year, entity and function.
+
+    ``nao_liquidado`` is what was committed, not verified and not carried
+    over; ``nao_pago`` what was verified, not paid and not carried over. Both
+    are 0 in sound accounts, and negative when too much was carried over.
+    """
+    def amount(stage: str):
+        return F.coalesce(F.sum(F.when(F.col("etapa_despesa") == stage, F.col("valor"))), F.lit(0)).cast("decimal(28,2)")
+
+    sums = ledger.where(is_function_row()).groupBy("ano_exercicio", "cod_ibge", "cod_funcao").agg(
+        amount(COMMITTED).alias("empenhado"), amount(VERIFIED).alias("_l"), amount(PAID).alias("_p"),
+        amount(CARRY_UNVERIFIED).alias("_n"), amount(CARRY_VERIFIED).alias("_r"),
+    )
+    return sums.select(
+        "ano_exercicio", "cod_ibge", "cod_funcao", "empenhado",
+        (F.col("empenhado") - F.col("_l") - F.col("_n")).cast("decimal(28,2)").alias("nao_liquidado"),
+        (F.col("_l") - F.col("_p") - F.col("_r")).cast("decimal(28,2)").alias("nao_pago"),
+    )

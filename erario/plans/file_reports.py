@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.errors import ContractError
-from erario.operators import refilings
+from erario.operators import coverage, refilings
 from erario.operators.deflation import year_end_index
 from erario.plans import gold as gold_job
-from erario.plans import ingest
+from erario.plans import ingest, upkeep
 from erario.schema import LEDGER_COLUMNS, LEDGER_SCHEMA
 from erario.session import fresh_folder
 from erario.sources import archives as landing
@@ -43,6 +43,11 @@ def filing_delays(spark: SparkSession, root: str) -> DataFrame:
     return reports.filing_delays(tables.filing_lines(spark, root))
 
 
+def filing_progress(spark: SparkSession, root: str) -> DataFrame:
+    """How many entities and states had filed for each fiscal year, month by month."""
+    return coverage.filing_progress(reports.report_rows(tables.filing_lines(spark, root), extra=("received_at",)))
+
+
 def report_rows(spark: SparkSession, root: str) -> DataFrame:
     """Typed rows of every report data line, bound by header name."""
     return reports.report_rows(tables.filing_lines(spark, root))
@@ -127,3 +132,11 @@ def merge_refilings(spark: SparkSession, root: str) -> DataFrame:
     rows = ingest.versioned_rows(tables.filing_lines(spark, root), tables.function_catalog(spark, root))
     merged = ingest.merge_refilings(spark, rows, fresh_folder(spark, "silver"))
     return merged.select(*LEDGER_COLUMNS, "received_at")
+
+
+def gold_from_refilings(spark: SparkSession, root: str) -> DataFrame:
+    """Gold kept current while reports arrive month by month."""
+    return upkeep.gold_from_refilings(
+        tables.filing_lines(spark, root), tables.function_catalog(spark, root), tables.price_index_months(spark, root),
+        fresh_folder(spark, "silver"), fresh_folder(spark, "gold"),
+    )

@@ -21,9 +21,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from erario.errors import ContractError, IngestError
 from erario.functions.accounts import classify
 from erario.operators.quality import FAILURE_SCHEMA, column_failures, failing_checks, type_failures, validation_report
-from erario.operators.refilings import latest_per_key, refiling_changes as _refiling_changes
+from erario.operators.refilings import keyed_rows, merged_versions, refiling_changes as _refiling_changes
 from erario.schema import LEDGER_COLUMNS, LEDGER_SCHEMA, MONEY
-from erario.session import drop_staged, stage
+from erario.session import drop_staged, path_exists, stage
 from erario.sources import archives as landing
 from erario.sources import reports
 
@@ -206,39 +206,65 @@ def versioned_rows(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     return classify(parsed, catalog).select(*LEDGER_COLUMNS, "received_at", "archive", "line_no")
 
 
-def merge_refilings(spark: SparkSession, rows: DataFrame, silver_path: str) -> DataFrame:
-    """Upsert versioned rows into the silver table at ``silver_path``, latest version per key.
+VERSION_COLUMNS = [*LEDGER_COLUMNS, "received_at", "archive", "line_no"]
+VERSION_SCHEMA = StructType(
+    [*LEDGER_SCHEMA.fields, StructField("received_at", TimestampType()),
+     StructField("archive", StringType()), StructField("line_no", LongType())]
+)
 
-    Only the fiscal years present in ``rows`` are touched: their current
-    partitions are read (partition pruning), merged with the new rows by key
-    keeping the version received last (then greatest archive, then line),
-    staged, and written back with dynamic partition overwrite, so other
-    years are left as they are. Rows with a NULL key part are left out. A
-    rerun with the same rows changes nothing. Returns the whole table as
-    read back.
-    """
-    columns = [*LEDGER_COLUMNS, "received_at", "archive", "line_no"]
-    incoming = rows.select(*columns)
-    schema = StructType(
-        [*LEDGER_SCHEMA.fields, StructField("received_at", TimestampType()),
-         StructField("archive", StringType()), StructField("line_no", LongType())]
-    )
-    # One entry per fiscal year: a short list.
-    years = [r[0] for r in incoming.select("ano_exercicio").distinct().collect() if r[0] is not None]
-    if not years:
-        return spark.read.schema(schema).parquet(silver_path).select(*columns) if _exists(spark, silver_path) else incoming.limit(0)
-    if _exists(spark, silver_path):
-        current = spark.read.schema(schema).parquet(silver_path).where(F.col("ano_exercicio").isin(years)).select(*columns)
-        incoming = current.unionByName(incoming)
-    merged, merged_path = stage(latest_per_key(incoming, columns), "merged")
+
+def read_versions(spark: SparkSession, silver_path: str) -> DataFrame:
+    """The silver table kept by ``merge_refilings``; empty when nothing was merged yet."""
+    if not path_exists(spark, silver_path):
+        return spark.createDataFrame([], VERSION_SCHEMA)
+    return spark.read.schema(VERSION_SCHEMA).parquet(silver_path).select(*VERSION_COLUMNS)
+
+
+def replace_years(df: DataFrame, path: str) -> None:
+    """Replace only the fiscal years that ``df`` holds in the table at ``path``."""
     (
-        merged.write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("ano_exercicio")
-        .parquet(silver_path)
+        .parquet(path)
     )
-    drop_staged(spark, merged_path)
-    return spark.read.schema(schema).parquet(silver_path).select(*columns)
+
+
+def merge_years(spark: SparkSession, incoming: DataFrame, silver_path: str, years: list[int], announce=None) -> list[int]:
+    """Merge versioned rows of ``years`` into silver, latest version per key.
+
+    Reads only the partitions of ``years`` and writes only those in which a
+    newer version arrived. Returns the years that gained or changed rows;
+    ``announce`` is called with them before silver is written.
+    """
+    stored = read_versions(spark, silver_path).where(F.col("ano_exercicio").isin(years))
+    merged, path = stage(merged_versions(stored, incoming, VERSION_COLUMNS, LEDGER_COLUMNS), "merged")
+    # One row per fiscal year.
+    found = merged.where("_moved").groupBy("ano_exercicio").agg(F.max("_changed").alias("changed")).collect()
+    moved, changed = [r[0] for r in found], sorted(r[0] for r in found if r["changed"])
+    if changed and announce:
+        announce(changed)
+    if moved:
+        replace_years(merged.where(F.col("ano_exercicio").isin(moved)).select(*VERSION_COLUMNS), silver_path)
+    drop_staged(spark, path)
+    return changed
+
+
+def merge_refilings(spark: SparkSession, rows: DataFrame, silver_path: str) -> DataFrame:
+    """Upsert versioned rows into the silver table at ``silver_path``, latest version per key.
+
+    The version received last stays (then greatest archive, then line). Only
+    fiscal years that receive a newer version are written; others are left as
+    they are, so a rerun with the same rows writes nothing. Rows with a NULL
+    key part are left out. Returns the whole table as read back.
+    """
+    incoming, path = stage(keyed_rows(rows).select(*VERSION_COLUMNS), "versions")
+    # One entry per fiscal year: a short list.
+    years = [r[0] for r in incoming.select("ano_exercicio").distinct().collect()]
+    if years:
+        merge_years(spark, incoming, silver_path, years)
+    drop_staged(spark, path)
+    return read_versions(spark, silver_path)
 
 
 def refiling_changes(lines: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
@@ -246,9 +272,3 @@ def refiling_changes(lines: DataFrame, catalog: DataFrame | None = None) -> Data
     parsed = reports.report_rows(lines, extra=("received_at",))
     return _refiling_changes(parsed)
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path)
-

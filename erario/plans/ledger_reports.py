@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from erario.operators import coverage, indicators, profile, quality, shares, totals
+from erario.operators import coverage, indicators, outliers, profile, quality, shares, totals
 from erario.operators.deflation import year_bounds as _year_bounds
 from erario.plans.inputs import LedgerInputs
 from erario.schema import FOCUS_ENTITY, FOCUS_FUNCTIONS, HEALTH
@@ -166,6 +166,27 @@ def stage_totals(spark: SparkSession, root: str) -> DataFrame:
     return totals.stage_totals(_inputs(spark, root).complete_gold())
 
 
+def stage_totals_once(spark: SparkSession, root: str) -> DataFrame:
+    """Real spending per stage over complete years, money and inhabitants counted once."""
+    return totals.stage_totals(_inputs(spark, root).complete_gold(), level="function", population="entity_year")
+
+
+def steady_filers_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Real spending per year and function of the entities that filed in every year."""
+    i = _inputs(spark, root)
+    return totals.steady_filers_trend(i.gold(), coverage.steady_filers(i.ledger))
+
+
+def unaccounted_commitments(spark: SparkSession, root: str) -> DataFrame:
+    """Money committed but neither paid nor carried over to the next year."""
+    return totals.unaccounted_commitments(_inputs(spark, root).ledger)
+
+
+def spending_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Entities whose paid spending per inhabitant lies far outside that of their peers."""
+    return outliers.spending_outliers(_inputs(spark, root).ledger)
+
+
 def function_per_capita(spark: SparkSession, root: str) -> DataFrame:
     """Paid real spending per inhabitant by function (as published)."""
     return totals.function_per_capita(_inputs(spark, root).complete_gold())

@@ -675,6 +675,161 @@ SELECT archive, member, ano_exercicio, recebido,
 FROM f
 """
 
+# Typed rows of every report line (each field by the position of its name in the
+# file's own header), and the version of each key that was received last.
+VERSIONS_CTE = r"""
+heads AS (
+  SELECT archive, member,
+    CAST(trim(substr(max(line) FILTER (line_no = 1), strpos(max(line) FILTER (line_no = 1), ':') + 1), E' \t\n\r\f\x0B')
+         AS INTEGER) AS ano_exercicio,
+    string_split(rtrim(max(line) FILTER (line_no = 4), E'\r'), ';') AS header
+  FROM filing_lines WHERE suffix(member, '.csv') AND line_no IN (1, 4) GROUP BY archive, member
+),
+split AS (
+  SELECT archive, member, line_no, received_at,
+    list_transform(regexp_extract_all(';' || regexp_replace(line, E'\r$', ''), ';((?:[^;"]|"[^"]*(?:"|$))*)', 1),
+      lambda f: CASE WHEN length(f) >= 2 AND prefix(f, '"') AND suffix(f, '"')
+                     THEN replace(substr(f, 2, length(f) - 2), '""', '"') ELSE f END) AS fields
+  FROM filing_lines WHERE suffix(member, '.csv') AND line_no > 4 AND regexp_replace(line, E'\r$', '') <> ''
+),
+fields AS (
+  SELECT s.archive, s.member, s.line_no, s.received_at, h.ano_exercicio,
+    fields[list_position(header, 'Instituição')] AS instituicao,
+    TRY_CAST(replace(replace(fields[list_position(header, 'Cod.IBGE')], '.', ''), ',', '.') AS BIGINT) AS cod_ibge,
+    fields[list_position(header, 'UF')] AS uf,
+    TRY_CAST(replace(replace(fields[list_position(header, 'População')], '.', ''), ',', '.') AS BIGINT) AS populacao,
+    fields[list_position(header, 'Coluna')] AS etapa_despesa,
+    fields[list_position(header, 'Conta')] AS conta,
+    fields[list_position(header, 'Identificador da Conta')] AS identificador_conta,
+    TRY_CAST(replace(replace(fields[list_position(header, 'Valor')], '.', ''), ',', '.') AS DECIMAL(18,2)) AS valor
+  FROM split s JOIN heads h USING (archive, member)
+),
+coded AS (
+  SELECT f.*,
+    CASE WHEN regexp_matches(conta, '^[0-9]{2}([.][0-9]{3})?\s*-') THEN substr(conta, 1, 2) END AS cod_funcao,
+    CASE WHEN regexp_matches(conta, '^[0-9]{2}[.][0-9]{3}\s*-') THEN substr(conta, 1, 6) END AS cod_subfuncao,
+    CASE WHEN regexp_matches(conta, '^[0-9]{2}[.][0-9]{3}\s*-')
+         THEN regexp_extract(conta, '^[0-9]{2}[.][0-9]{3}\s*-\s*(.*)$', 1) END AS nome_subfuncao
+  FROM fields f
+),
+versions AS (
+  SELECT instituicao, cod_ibge, uf, populacao, etapa_despesa, conta, identificador_conta, valor, ano_exercicio,
+         c.cod_funcao, k.nome_funcao, cod_subfuncao, nome_subfuncao, received_at, archive, member, line_no
+  FROM coded c LEFT JOIN function_catalog k ON c.cod_funcao = k.cod_funcao
+),
+silver AS (
+  SELECT * FROM versions
+  WHERE ano_exercicio IS NOT NULL AND cod_ibge IS NOT NULL AND conta IS NOT NULL AND etapa_despesa IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY ano_exercicio, cod_ibge, conta, etapa_despesa
+                             ORDER BY received_at DESC, archive DESC, line_no DESC) = 1
+)"""
+
+GOLD_FROM_REFILINGS_SQL = (
+    "WITH"
+    + VERSIONS_CTE
+    + ","
+    + DEFLATOR_CTE.replace("ledger_entries", "silver")
+    + """
+SELECT instituicao, cod_ibge, uf, populacao, etapa_despesa, conta, identificador_conta, valor, ano_exercicio,
+       cod_funcao, nome_funcao, cod_subfuncao, nome_subfuncao, valor AS valor_nominal,
+       CAST(round(CAST(valor AS DOUBLE) * deflacao, 2) AS DECIMAL(18,2)) AS valor_real
+FROM silver LEFT JOIN deflator ON ano_exercicio = ano"""
+)
+
+FILING_PROGRESS_SQL = (
+    "WITH"
+    + VERSIONS_CTE
+    + """,
+firsts AS (
+  SELECT ano_exercicio, cod_ibge, CAST(date_trunc('month', min(received_at)) AS DATE) AS mes
+  FROM versions WHERE cod_ibge IS NOT NULL GROUP BY ALL
+),
+months AS (SELECT ano_exercicio, mes, count(*) AS novas FROM firsts GROUP BY ALL)
+SELECT *, estados = 26 AS completo FROM (SELECT ano_exercicio, mes, novas,
+  (SELECT count(*) FROM firsts f WHERE f.ano_exercicio = m.ano_exercicio AND f.mes <= m.mes) AS acumuladas,
+  (SELECT count(DISTINCT uf) FROM versions v
+   WHERE v.ano_exercicio = m.ano_exercicio AND v.received_at < m.mes + INTERVAL 1 MONTH) AS estados
+  FROM months m)"""
+)
+
+SPENDING_OUTLIERS_SQL = """
+WITH p AS (
+  SELECT cod_ibge, ano_exercicio, cod_funcao, CAST(sum(valor) AS DOUBLE) / CAST(max(populacao) AS DOUBLE) AS per_capita
+  FROM ledger_entries
+  WHERE cod_funcao IS NOT NULL AND cod_subfuncao IS NULL AND etapa_despesa = 'Despesas Pagas'
+  GROUP BY ALL HAVING sum(valor) IS NOT NULL AND max(populacao) > 0
+),
+q AS (
+  SELECT ano_exercicio, cod_funcao, quantile_cont(per_capita, 0.25) AS q25, quantile_cont(per_capita, 0.75) AS q75
+  FROM p GROUP BY ALL
+)
+SELECT cod_ibge, ano_exercicio, cod_funcao, per_capita,
+       q25 - 1.5 * (q75 - q25) AS limite_inferior, q75 + 1.5 * (q75 - q25) AS limite_superior
+FROM p JOIN q USING (ano_exercicio, cod_funcao)
+WHERE per_capita < limite_inferior OR per_capita > limite_superior
+"""
+
+STAGE_TOTALS_ONCE_SQL = (
+    "WITH"
+    + GOLD_CTE
+    + ","
+    + COMPLETE_YEARS_CTE
+    + """,
+f AS (
+  SELECT * FROM gold WHERE cod_funcao IS NOT NULL AND cod_subfuncao IS NULL
+    AND ano_exercicio IN (SELECT ano_exercicio FROM complete_years)
+),
+people AS (SELECT cod_ibge, ano_exercicio, max(populacao) AS pop FROM ledger_entries GROUP BY ALL),
+s AS (SELECT etapa_despesa, CAST(sum(valor_real) AS DOUBLE) AS s FROM f GROUP BY ALL),
+p AS (
+  SELECT etapa_despesa, CAST(sum(pop) AS DOUBLE) AS p
+  FROM (SELECT DISTINCT etapa_despesa, cod_ibge, ano_exercicio FROM f) JOIN people USING (cod_ibge, ano_exercicio)
+  GROUP BY ALL
+)
+SELECT etapa_despesa, round(s * 100) / 100 AS total_valor_real, round(s / 1e6 * 100) / 100 AS total_valor_milhoes,
+       CASE WHEN p > 0 THEN round(s / p * 100) / 100 END AS despesa_per_capita
+FROM s JOIN p USING (etapa_despesa)"""
+)
+
+STEADY_FILERS_TREND_SQL = (
+    "WITH"
+    + GOLD_CTE
+    + """,
+panel AS (
+  SELECT cod_ibge FROM ledger_entries GROUP BY cod_ibge
+  HAVING count(DISTINCT ano_exercicio) = (SELECT count(DISTINCT ano_exercicio) FROM ledger_entries)
+),
+people AS (
+  SELECT ano_exercicio, CAST(sum(pop) AS DOUBLE) AS pop
+  FROM (SELECT ano_exercicio, cod_ibge, max(populacao) AS pop FROM ledger_entries SEMI JOIN panel USING (cod_ibge) GROUP BY ALL)
+  GROUP BY ALL
+),
+t AS (
+  SELECT ano_exercicio, cod_funcao,
+    CAST(sum(CASE WHEN etapa_despesa = 'Despesas Empenhadas' THEN valor_real END) AS DECIMAL(28,2)) AS empenhado,
+    CAST(sum(CASE WHEN etapa_despesa = 'Despesas Pagas' THEN valor_real END) AS DECIMAL(28,2)) AS pago
+  FROM gold SEMI JOIN panel USING (cod_ibge)
+  WHERE cod_funcao IS NOT NULL AND cod_subfuncao IS NULL GROUP BY ALL
+)
+SELECT ano_exercicio, cod_funcao, empenhado, pago,
+       CASE WHEN empenhado > 0 THEN 100.0 * CAST(pago AS DOUBLE) / CAST(empenhado AS DOUBLE) END AS taxa_execucao,
+       CASE WHEN pop > 0 THEN CAST(pago AS DOUBLE) / pop END AS pago_per_capita
+FROM t JOIN people USING (ano_exercicio)"""
+)
+
+UNACCOUNTED_COMMITMENTS_SQL = """
+WITH s AS (
+  SELECT ano_exercicio, cod_ibge, cod_funcao,
+    coalesce(sum(valor) FILTER (etapa_despesa = 'Despesas Empenhadas'), 0) AS e,
+    coalesce(sum(valor) FILTER (etapa_despesa = 'Despesas Liquidadas'), 0) AS l,
+    coalesce(sum(valor) FILTER (etapa_despesa = 'Despesas Pagas'), 0) AS p,
+    coalesce(sum(valor) FILTER (etapa_despesa = 'Inscrição de Restos a Pagar Não Processados'), 0) AS n,
+    coalesce(sum(valor) FILTER (etapa_despesa = 'Inscrição de Restos a Pagar Processados'), 0) AS r
+  FROM ledger_entries WHERE cod_funcao IS NOT NULL AND cod_subfuncao IS NULL GROUP BY ALL
+)
+SELECT ano_exercicio, cod_ibge, cod_funcao, e AS empenhado, e - l - n AS nao_liquidado, l - p - r AS nao_pago FROM s
+"""
+
 ENTITY_AND_REPORT_SQL = {
     "account_classification": ACCOUNT_CLASSIFICATION_SQL,
     "always_reporting": ALWAYS_REPORTING_SQL,
@@ -715,6 +870,12 @@ ENTITY_AND_REPORT_SQL = {
     "real_totals_billions": REAL_TOTALS_BILLIONS_SQL,
     "stage_funnel": STAGE_FUNNEL_SQL,
     "filing_delays": FILING_DELAYS_SQL,
+    "filing_progress": FILING_PROGRESS_SQL,
+    "gold_from_refilings": GOLD_FROM_REFILINGS_SQL,
+    "spending_outliers": SPENDING_OUTLIERS_SQL,
+    "stage_totals_once": STAGE_TOTALS_ONCE_SQL,
+    "steady_filers_trend": STEADY_FILERS_TREND_SQL,
+    "unaccounted_commitments": UNACCOUNTED_COMMITMENTS_SQL,
     "stage_order_check": STAGE_ORDER_CHECK_SQL,
     "stage_pivot": STAGE_PIVOT_SQL,
     "stage_totals": STAGE_TOTALS_SQL,

@@ -62,8 +62,9 @@ REPORT_HEADERS = {
 REPORT_COLUMNS = list(REPORT_HEADERS.values())
 
 # Account patterns: a function is "NN - name", a subfunction "NN.NNN - name".
-FUNCTION_PATTERN = r"^([0-9]{2})\s*-\s*(.*)$"
-SUBFUNCTION_PATTERN = r"^([0-9]{2}[.][0-9]{3})\s*-\s*(.*)$"
+# They match the whole text, line breaks in the name included.
+FUNCTION_PATTERN = r"(?s)^([0-9]{2})\s*-\s*(.*)\z"
+SUBFUNCTION_PATTERN = r"(?s)^([0-9]{2}[.][0-9]{3})\s*-\s*(.*)\z"
 # City name inside a filer name such as "Prefeitura Municipal de Recife - PE".
 MUNICIPALITY_PATTERN = r"Prefeitura Municipal (?:de|do|da) (.*) - [A-Z]{2}"
 

@@ -59,19 +59,20 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def stage(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+def stage(df: DataFrame, name: str, partition_by=()) -> tuple[DataFrame, str]:
     """Write ``df`` to a new Parquet table in the shared checkpoint folder and read it back.
 
     Cuts the lineage (a lost executor re-reads the table instead of
     recomputing, say, an archive expansion) and is columnar and compressed,
-    unlike a row-serialised RDD checkpoint. Returns the table and its path;
+    unlike a row-serialised RDD checkpoint. ``partition_by`` columns let readers
+    of a part skip the rest. Returns the table and its path;
     remove it with ``drop_staged`` once nothing reads it.
     """
     spark = df.sparkSession
     path = fresh_folder(spark, f"stage-{name}")
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     _STAGED.add(path)
-    return spark.read.parquet(path), path
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns), path
 
 
 def drop_staged(spark: SparkSession, *paths: str) -> None:
@@ -86,6 +87,12 @@ def drop_staged(spark: SparkSession, *paths: str) -> None:
         _STAGED.discard(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever storage ``path`` names."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
 
