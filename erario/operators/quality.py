@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from erario.functions.accounts import classify, is_function_row
 from erario.session import bounded_broadcast
-from erario.schema import COMMITTED, KEY, PAID, STAGE_NAMES, YEAR_RANGE
+from erario.schema import COMMITTED, KEY, LEDGER_COLUMNS, PAID, STAGE_NAMES, YEAR_RANGE
 
 MANDATORY = (
     "instituicao",
@@ -304,3 +304,34 @@ def stage_order_check(ledger: DataFrame) -> DataFrame:
         )
     )
     return grouped.where(F.col("pago") > F.col("empenhado"))
+
+
+# Any white space, also non-breaking and other Unicode spaces and separator control characters.
+_SPACE = r"[\p{IsWhite_Space}\x1C-\x1F]"
+
+
+def _strip(text) -> Column:
+    return F.regexp_replace(text, rf"\A{_SPACE}+|{_SPACE}+\z", "")
+
+
+def repaired(df: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``df`` with the ledger faults mended that have one certain correction, and ``_repaired``.
+
+    Stages in another letter case or with outer white space get their known
+    name; accounts that start with a code get the form ``code - name``; the
+    four code and name columns are derived anew from the account. Repairing
+    the result again changes nothing.
+    """
+    stage = _strip("etapa_despesa")
+    names = F.create_map(*[F.lit(x) for name in STAGE_NAMES for x in (name.lower(), name)])
+    account = _strip("conta")
+    coded = rf"(?s)\A([0-9]{{2}}(?:[.][0-9]{{3}})?){_SPACE}*-(.*)\z"
+    form = F.when(
+        account.rlike(coded), F.concat(F.regexp_extract(account, coded, 1), F.lit(" - "), _strip(F.regexp_extract(account, coded, 2)))
+    ).otherwise(account)
+    before = F.struct(*[F.col(c) for c in LEDGER_COLUMNS])
+    mended = df.select(
+        *[c for c in LEDGER_COLUMNS if c not in ("etapa_despesa", "conta")], before.alias("_before"),
+        F.coalesce(F.try_element_at(names, F.lower(stage)), stage).alias("etapa_despesa"), form.alias("conta"),
+    )
+    return classify(mended, catalog).select(*LEDGER_COLUMNS, (~F.struct(*LEDGER_COLUMNS).eqNullSafe(F.col("_before"))).alias("_repaired"))

@@ -15,7 +15,7 @@ from erario.errors import ContractError
 from erario.operators import coverage, refilings
 from erario.operators.deflation import year_end_index
 from erario.plans import gold as gold_job
-from erario.plans import ingest, upkeep
+from erario.plans import ingest, refresh, upkeep
 from erario.schema import LEDGER_COLUMNS, LEDGER_SCHEMA
 from erario.session import fresh_folder
 from erario.sources import archives as landing
@@ -127,6 +127,13 @@ def quarantine_split(spark: SparkSession, root: str) -> DataFrame:
     return ingest.read_silver(spark, silver)
 
 
+def repair_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger rows that pass every check once certain faults are repaired (others go to quarantine)."""
+    silver, quarantine = fresh_folder(spark, "silver"), fresh_folder(spark, "quarantine")
+    ingest.repair_ledger(tables.ledger_entries(spark, root), tables.function_catalog(spark, root), silver, quarantine)
+    return ingest.read_silver(spark, silver)
+
+
 def merge_refilings(spark: SparkSession, root: str) -> DataFrame:
     """Silver after merging every report in arrival order, latest version per key."""
     rows = ingest.versioned_rows(tables.filing_lines(spark, root), tables.function_catalog(spark, root))
@@ -140,3 +147,11 @@ def gold_from_refilings(spark: SparkSession, root: str) -> DataFrame:
         tables.filing_lines(spark, root), tables.function_catalog(spark, root), tables.price_index_months(spark, root),
         fresh_folder(spark, "silver"), fresh_folder(spark, "gold"),
     )
+
+
+def refresh_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts and sums of the tables that one refresh from the state archives leaves behind."""
+    return refresh.refresh_reports(
+        spark, tables.state_archives(spark, root), tables.price_index_months(spark, root),
+        tables.function_catalog(spark, root), fresh_folder(spark, "published"),
+    )

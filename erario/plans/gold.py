@@ -12,9 +12,9 @@ GOLD_VIEW = "gold_ledger"
 
 
 def build_gold(
-    ledger: DataFrame, price_index: DataFrame, gold_path: str, base_year: int | None = None, view_name: str = GOLD_VIEW
+    ledger: DataFrame, price_index: DataFrame, gold_path: str, base_year: int | None = None, view_name: str | None = GOLD_VIEW
 ) -> DataFrame:
-    """Write the gold ledger (silver plus ``valor_nominal``, ``valor_real``) and expose it as a view.
+    """Write the gold ledger (silver plus ``valor_nominal``, ``valor_real``) and expose it as a view (unless ``view_name`` is None).
 
     The deflator is validated first (base year present, one row per year),
     so a bad index fails the job before anything is written. The ledger is
@@ -26,5 +26,6 @@ def build_gold(
     gold = with_real_values(ledger, deflator).select(*GOLD_COLUMNS)
     write_partitioned(gold, gold_path)
     out = read_silver(ledger.sparkSession, gold_path, extra=("valor_nominal", "valor_real"))
-    out.createOrReplaceTempView(view_name)
+    if view_name:
+        out.createOrReplaceTempView(view_name)
     return out

@@ -12,6 +12,7 @@ report without a fiscal year, raises ``IngestError`` naming it.
 from __future__ import annotations
 
 import logging
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +21,13 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from erario.errors import ContractError, IngestError
 from erario.functions.accounts import classify
+from erario.operators import quality
 from erario.operators.quality import FAILURE_SCHEMA, column_failures, failing_checks, type_failures, validation_report
 from erario.operators.refilings import keyed_rows, merged_versions, refiling_changes as _refiling_changes
 from erario.schema import LEDGER_COLUMNS, LEDGER_SCHEMA, MONEY
 from erario.session import drop_staged, path_exists, stage
 from erario.sources import archives as landing
-from erario.sources import reports
+from erario.sources import folders, report_folder, reports
 
 # Failure rows shown in the message of a ContractError.
 SAMPLE_FAILURES = 20
@@ -33,10 +35,11 @@ SAMPLE_FAILURES = 20
 INPUT_FAILURES = ("cannot open archive", "cannot read member", "report file has no fiscal year")
 
 
-def _stage_input(df: DataFrame, name: str) -> tuple[DataFrame, str]:
-    """``stage`` that turns a task failure on an unreadable input into an ``IngestError``."""
+@contextmanager
+def reading_inputs():
+    """Turn a task failure on an unreadable input into an ``IngestError`` that names it."""
     try:
-        return stage(df, name)
+        yield
     except Exception as exc:
         text = str(exc)
         for marker in INPUT_FAILURES:
@@ -131,7 +134,8 @@ def ingest_lines(lines: DataFrame, catalog: DataFrame, silver_path: str, raise_o
     staged table in the shared checkpoint folder so it can be read after
     the job.
     """
-    rows, rows_path = _stage_input(silver_rows(lines, catalog), "silver-rows")
+    with reading_inputs():
+        rows, rows_path = stage(silver_rows(lines, catalog), "silver-rows")
     failures, _ = stage(contract_failures(rows, lines), "failures")
     try:
         if failures.isEmpty():
@@ -151,16 +155,31 @@ def ingest_archives(files: DataFrame, catalog: DataFrame, silver_path: str) -> I
     ``.zip`` file nothing is written.
     """
     zips = files.where(F.col("path").endswith(".zip"))
+    return _ingest_expanded(zips, landing.archive_expand, catalog, silver_path)
+
+
+def ingest_folder(spark: SparkSession, folder: str, catalog: DataFrame, silver_path: str) -> IngestResult:
+    """As ``ingest_archives``, for the ``.zip`` files below a folder, however large each is.
+
+    Every member is unpacked by a task of its own, so a single archive with
+    the reports of all entities keeps the whole cluster busy.
+    """
+    return _ingest_expanded(folders.list_files(spark, folder, ".zip"), landing.expand_files, catalog, silver_path)
+
+
+def _ingest_expanded(zips: DataFrame, expand, catalog: DataFrame, silver_path: str) -> IngestResult:
     n_archives = zips.count()
     if n_archives == 0:
         log.warning("no .zip archives found; nothing written to %s", silver_path)
         return IngestResult(None, 0, 0, 0)
-    spark = files.sparkSession
-    lines, lines_path = _stage_input(landing.archive_expand(zips), "lines")
+    spark = zips.sparkSession
+    with reading_inputs():
+        lines, lines_path = stage(expand(zips), "lines")
     rows_path = None
     try:
         n_reports = lines.where(F.col("member").endswith(".csv")).select("archive", "member").distinct().count()
-        rows, rows_path = _stage_input(silver_rows(lines, catalog), "silver-rows")
+        with reading_inputs():
+            rows, rows_path = stage(silver_rows(lines, catalog), "silver-rows")
         n_rows = rows.count()
         if n_rows == 0:
             raise ContractError("the archives hold no report rows", total=0)
@@ -180,6 +199,22 @@ def ingest_archives(files: DataFrame, catalog: DataFrame, silver_path: str) -> I
     return IngestResult(silver_path, n_archives, n_reports, n_rows)
 
 
+def consolidate_folder(spark: SparkSession, folder: str, catalog: DataFrame, out: str) -> DataFrame:
+    """Loose report files below ``folder`` -> one classified table at ``out``, with the file of each row.
+
+    Nothing is validated: unreadable numbers are NULL and repeated rows stay.
+    A file without a readable fiscal year fails the job, naming it, before
+    anything is written. Returns the table as read back.
+    """
+    with reading_inputs():
+        lines, path = stage(report_folder.folder_lines(spark, folder), "lines")
+        reports.preamble_years(lines).agg(F.max("ano_exercicio")).collect()
+    rows = classify(reports.report_rows(lines), catalog).select(F.col("member").alias("arquivo"), *LEDGER_COLUMNS)
+    rows.write.mode("overwrite").parquet(out)
+    drop_staged(spark, path)
+    return spark.read.schema(rows.schema).parquet(out)
+
+
 def quarantine_split(ledger: DataFrame, silver_path: str, quarantine_path: str) -> tuple[int, int]:
     """Write rows passing every check to silver and failing rows, with reasons, to quarantine.
 
@@ -206,6 +241,41 @@ def versioned_rows(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     return classify(parsed, catalog).select(*LEDGER_COLUMNS, "received_at", "archive", "line_no")
 
 
+@dataclass
+class RepairResult:
+    """Rows of a ledger repair: all that came in are merged, quarantined or passed."""
+
+    repaired: int
+    merged: int
+    quarantined: int
+    passed: int
+
+
+def repair_ledger(ledger: DataFrame, catalog: DataFrame, silver_path: str, quarantine_path: str) -> RepairResult:
+    """Mend what has one certain correction, write what then passes, and quarantine the rest.
+
+    Rows that are equal once repaired become one (``merged`` counts those that
+    went). Rows failing a check go to quarantine with their reasons, including
+    all versions of a key that still differ. See ``quality.repaired``.
+    """
+    spark = ledger.sparkSession
+    distinct = quality.repaired(ledger, catalog).groupBy(*LEDGER_COLUMNS).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(F.col("_repaired").cast("long")).alias("_mended")
+    )
+    rows, rows_path = stage(distinct, "repaired")
+    checked, checked_path = stage(failing_checks(rows), "checked")
+    passes = F.col("motivos") == ""
+    write_partitioned(checked.where(passes).select(*LEDGER_COLUMNS), silver_path)
+    write_partitioned(checked.where(~passes).select(*LEDGER_COLUMNS, "motivos"), quarantine_path)
+    counts = checked.agg(
+        F.sum("_mended"), F.sum(F.col("_n") - 1), F.count(F.when(~passes, 1)), F.count(F.when(passes, 1))
+    ).first()
+    drop_staged(spark, rows_path, checked_path)
+    result = RepairResult(*[int(n or 0) for n in counts])
+    log.info("ledger repair: %s", result)
+    return result
+
+
 VERSION_COLUMNS = [*LEDGER_COLUMNS, "received_at", "archive", "line_no"]
 VERSION_SCHEMA = StructType(
     [*LEDGER_SCHEMA.fields, StructField("received_at", TimestampType()),

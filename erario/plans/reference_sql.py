@@ -724,6 +724,34 @@ silver AS (
                              ORDER BY received_at DESC, archive DESC, line_no DESC) = 1
 )"""
 
+REPAIR_LEDGER_SQL = (
+    r"""
+WITH stages AS (
+  SELECT unnest(['Despesas Empenhadas', 'Despesas Liquidadas', 'Despesas Pagas',
+    'Inscrição de Restos a Pagar Não Processados', 'Inscrição de Restos a Pagar Processados']) AS name
+),
+bare AS (
+  SELECT * REPLACE (regexp_replace(etapa_despesa, '^[\s\x{A0}]+|[\s\x{A0}]+$', '', 'g') AS etapa_despesa,
+                    regexp_replace(conta, '^[\s\x{A0}]+|[\s\x{A0}]+$', '', 'g') AS conta)
+  FROM ledger_entries
+),
+formed AS (
+  SELECT b.* REPLACE (coalesce(s.name, etapa_despesa) AS etapa_despesa,
+    regexp_replace(conta, '^([0-9]{2}([.][0-9]{3})?)[\s\x{A0}]*-[\s\x{A0}]*', '\1 - ') AS conta)
+  FROM bare b LEFT JOIN stages s ON lower(s.name) = lower(etapa_despesa)
+),
+mended AS (
+  SELECT DISTINCT f.* REPLACE (
+    CASE WHEN regexp_matches(conta, '^[0-9]{2}([.][0-9]{3})? - ') THEN substr(conta, 1, 2) END AS cod_funcao,
+    c.nome_funcao AS nome_funcao,
+    CASE WHEN regexp_matches(conta, '^[0-9]{2}[.][0-9]{3} - ') THEN substr(conta, 1, 6) END AS cod_subfuncao,
+    CASE WHEN regexp_matches(conta, '^[0-9]{2}[.][0-9]{3} - ') THEN substr(conta, 10) END AS nome_subfuncao)
+  FROM formed f LEFT JOIN function_catalog c
+    ON c.cod_funcao = CASE WHEN regexp_matches(conta, '^[0-9]{2}([.][0-9]{3})? - ') THEN substr(conta, 1, 2) END
+)"""
+    + QUARANTINE_SPLIT_SQL.replace("WITH dup", ", dup", 1).replace("ledger_entries", "mended")
+)
+
 GOLD_FROM_REFILINGS_SQL = (
     "WITH"
     + VERSIONS_CTE
@@ -872,6 +900,7 @@ ENTITY_AND_REPORT_SQL = {
     "filing_delays": FILING_DELAYS_SQL,
     "filing_progress": FILING_PROGRESS_SQL,
     "gold_from_refilings": GOLD_FROM_REFILINGS_SQL,
+    "repair_ledger": REPAIR_LEDGER_SQL,
     "spending_outliers": SPENDING_OUTLIERS_SQL,
     "stage_totals_once": STAGE_TOTALS_ONCE_SQL,
     "steady_filers_trend": STEADY_FILERS_TREND_SQL,

@@ -115,6 +115,7 @@ TABLE_SCHEMAS = {
     "ledger_entries": LEDGER_SCHEMA,
     "filing_lines": FILING_LINES_SCHEMA,
     "filing_archives": FILING_ARCHIVES_SCHEMA,
+    "state_archives": FILING_ARCHIVES_SCHEMA,
     "price_index_months": PRICE_INDEX_SCHEMA,
     "function_catalog": FUNCTION_CATALOG_SCHEMA,
 }

@@ -172,29 +172,6 @@ def extra_headers(lines: DataFrame) -> DataFrame:
     return meta.where(~F.col("coluna").isin(list(REPORT_HEADERS))).distinct()
 
 
-def report_file_lines(files: DataFrame) -> DataFrame:
-    """Lines of loose report files (not zipped): ``archive, member, line_no, line``.
-
-    ``files`` is a binary file listing (``path, content``), e.g. from
-    ``spark.read.format("binaryFile")``. Each file is decoded as Latin-1 with
-    built-in functions and split at ``\\n`` (a trailing ``\\r`` is kept, as in
-    the bronze lines); the empty piece after a final newline is not a line.
-    ``archive`` is the file's folder and ``member`` its name.
-    """
-    text = F.decode(F.col("content"), "ISO-8859-1")
-    exploded = files.select(
-        F.regexp_extract("path", r"^(.*)/[^/]*$", 1).alias("archive"),
-        F.regexp_extract("path", r"([^/]*)$", 1).alias("member"),
-        F.posexplode(F.split(text, "\n", -1)).alias("pos", "line"),
-        F.size(F.split(text, "\n", -1)).alias("_n"),
-        text.endswith("\n").alias("_final_newline"),
-    )
-    last_empty = F.col("_final_newline") & (F.col("pos") == F.col("_n") - 1)
-    return exploded.where(~last_empty & (F.col("_n") > 0)).select(
-        "archive", "member", (F.col("pos") + 1).cast("long").alias("line_no"), "line"
-    )
-
-
 def filing_delays(lines: DataFrame) -> DataFrame:
     """``archive, member, ano_exercicio, recebido, dias_apos_exercicio`` per report file.
 

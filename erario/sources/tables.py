@@ -41,3 +41,8 @@ def filing_lines(spark: SparkSession, root: str) -> DataFrame:
 def filing_archives(spark: SparkSession, root: str) -> DataFrame:
     """Raw landing files, shaped like a ``binaryFile`` listing."""
     return read_table(spark, root, "filing_archives")
+
+
+def state_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Raw landing files of all states, shaped like a ``binaryFile`` listing."""
+    return read_table(spark, root, "state_archives")

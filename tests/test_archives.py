@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from erario.errors import ContractError, IngestError
 from erario.plans import ingest
-from erario.sources import archives, tables
+from erario.sources import archives, folders, tables
 
 HEADER = "Instituição;Cod.IBGE;UF;População;Coluna;Conta;Identificador da Conta;Valor"
 
@@ -101,7 +101,7 @@ def test_ingest_two_archives_writes_partitioned_silver(spark, scratch):
         },
     )
     silver = os.path.join(scratch, "silver")
-    result = ingest.ingest_archives(archives.read_landing(spark, folder), _catalog(spark), silver)
+    result = ingest.ingest_folder(spark, folder, _catalog(spark), silver)
     assert (result.archives, result.reports, result.rows) == (2, 2, 4)
     assert sorted(d for d in os.listdir(silver) if d.startswith("ano_")) == ["ano_exercicio=2025", "ano_exercicio=2026"]
     rows = ingest.read_silver(spark, silver).orderBy("ano_exercicio", "conta").collect()
@@ -116,7 +116,7 @@ def test_ingest_two_archives_writes_partitioned_silver(spark, scratch):
 def test_no_archives_writes_nothing(spark, scratch):
     silver = os.path.join(scratch, "silver")
     for folder in (os.path.join(scratch, "missing"), _landing(os.path.join(scratch, "empty"), {"x.txt": b"x"})):
-        result = ingest.ingest_archives(archives.read_landing(spark, folder), _catalog(spark), silver)
+        result = ingest.ingest_folder(spark, folder, _catalog(spark), silver)
         assert result.silver_path is None and not os.path.exists(silver)
 
 
@@ -131,7 +131,7 @@ def test_contract_failure_writes_nothing(spark, scratch, files, column):
     folder = _landing(os.path.join(scratch, "landing"), files)
     silver = os.path.join(scratch, "silver")
     with pytest.raises(ContractError) as err:
-        ingest.ingest_archives(archives.read_landing(spark, folder), _catalog(spark), silver)
+        ingest.ingest_folder(spark, folder, _catalog(spark), silver)
     if column:
         assert column in str(err.value)
     assert not os.path.exists(silver)
@@ -145,26 +145,6 @@ def test_sample_archives_ingest(spark, sf0001, scratch):
     assert result.reports == lines.where(F.col("member").endswith(".csv")).select("archive", "member").distinct().count()
 
 
-def test_refresh_rebuilds_layers_and_reports(spark, sf0001, scratch):
-    from erario.plans import ledger_reports
-    from erario.plans.refresh import refresh_reports
-
-    files = pd.read_parquet(os.path.join(sf0001, "filing_archives.parquet"))
-    folder = _landing(os.path.join(scratch, "landing"), {p: bytes(c) for p, c in zip(files.path, files.content)})
-    out = os.path.join(scratch, "out")
-    written = refresh_reports(
-        spark,
-        folder,
-        tables.price_index_months(spark, sf0001),
-        tables.function_catalog(spark, sf0001),
-        out,
-        reports={"execution_rate": ledger_reports.execution_rate, "completeness": ledger_reports.completeness},
-    )
-    assert set(written) == {"execution_rate", "completeness"}
-    assert spark.read.parquet(written["completeness"]).count() > 0
-    assert spark.table("gold_ledger").count() == ingest.read_silver(spark, os.path.join(out, "silver")).count()
-
-
 @pytest.mark.parametrize(
     "files, message",
     [
@@ -184,7 +164,7 @@ def test_unreadable_inputs_raise_ingest_errors(spark, scratch, files, message):
 def test_empty_zip_in_landing_fails(spark, scratch):
     folder = _landing(os.path.join(scratch, "landing"), {"2026/vazio.zip": b"", "2026/a.zip": zip_bytes({"r.csv": report(2026, [])})})
     with pytest.raises(IngestError, match="vazio.zip"):
-        archives.read_landing(spark, folder)
+        ingest.ingest_folder(spark, folder, _catalog(spark), os.path.join(scratch, "silver"))
 
 
 def test_metrics_survive_a_contract_failure(spark, scratch):
@@ -197,24 +177,55 @@ def test_metrics_survive_a_contract_failure(spark, scratch):
 
 def test_damaged_data_names_the_archive(spark, scratch):
     # A made-up archive whose compressed data are overwritten in the middle.
-    data = bytearray(zip_deflated("r.csv", report(2026, [ROW.format(uf="QX", conta=f"10 - {i}") for i in range(500)])))
+    data = bytearray(zip_deflated({"r.csv": report(2026, [ROW.format(uf="QX", conta=f"10 - {i}") for i in range(500)])}))
     data[200:260] = b"\xff" * 60
     with pytest.raises(IngestError, match="cannot read member r.csv of archive in/damaged.zip"):
         ingest.ingest_archives(listing(spark, {"in/damaged.zip": bytes(data)}), _catalog(spark), os.path.join(scratch, "silver"))
 
 
-def zip_deflated(name: str, content: bytes) -> bytes:
+def zip_deflated(members: dict[str, bytes]) -> bytes:
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
-        zf.writestr(name, content)
+        for name, content in members.items():
+            zf.writestr(name, content)
     return buf.getvalue()
 
 
-@pytest.mark.parametrize("name", ["_a.zip", ".a.zip", "_lote/a.zip"])
-def test_archives_that_sources_skip_are_refused(spark, scratch, name):
-    folder = _landing(os.path.join(scratch, "landing"), {name: zip_bytes({"r.csv": report(2026, [])}), "b.zip": zip_bytes({})})
-    with pytest.raises(IngestError, match=name):
-        archives.read_landing(spark, folder)
+@pytest.mark.parametrize("name", ["_a.zip", ".a.zip", "_lote/a b [1].zip"])
+def test_archives_that_sources_skip_are_read(spark, scratch, name):
+    row = ROW.format(uf="QX", conta="10 - Saúde")
+    folder = _landing(os.path.join(scratch, "landing"), {name: zip_bytes({"r.csv": report(2026, [row])}), "b.zip": zip_bytes({})})
+    result = ingest.ingest_folder(spark, folder, _catalog(spark), os.path.join(scratch, "silver"))
+    assert (result.archives, result.reports, result.rows) == (2, 1, 1)
+
+
+def test_members_of_one_archive_are_unpacked_apart(spark, scratch, monkeypatch):
+    """Lines equal those of whole archives, whatever the piece size, and several tasks share the work."""
+    long = report(2025, [ROW.format(uf="QX", conta=f"10 - {i}") for i in range(900)], eol="\r\n")
+    members = {f"d{i}/r.csv": long[: len(long) - i] for i in range(12)} | {"vazio.txt": b"", "sem fim.txt": b"a\r\r\nb"}
+    folder = _landing(os.path.join(scratch, "landing"), {"a.zip": zip_deflated(members)})
+    files = folders.list_files(spark, folder, ".zip")
+    whole = archives.archive_expand(listing(spark, {files.first()["path"]: zip_deflated(members)}))
+    monkeypatch.setattr(archives, "PIECE_BYTES", 777)
+    apart = archives.expand_files(files)
+    assert sorted(apart.collect()) == sorted(whole.collect())
+    assert apart.select(F.spark_partition_id()).distinct().count() > 1
+
+
+@pytest.mark.parametrize("damage, message", [(b"\xff" * 40, "cannot read member r.csv"), (None, "checksum")])
+def test_damaged_members_are_named(spark, scratch, damage, message):
+    # Made-up damage: overwritten data, or a wrong checksum in the archive's directory.
+    data = bytearray(zip_deflated({"r.csv": report(2026, [ROW.format(uf="QX", conta=f"10 - {i}") for i in range(500)])}))
+    if damage:
+        data[200 : 200 + len(damage)] = damage
+    else:
+        entry = data.index(b"PK\x01\x02")
+        data[entry + 16] ^= 1
+    folder = _landing(os.path.join(scratch, "landing"), {"a.zip": bytes(data)})
+    silver = os.path.join(scratch, "silver")
+    with pytest.raises(IngestError, match=message):
+        ingest.ingest_folder(spark, folder, _catalog(spark), silver)
+    assert not os.path.exists(silver)
 
 
 def test_all_failures_stay_readable(spark, scratch):

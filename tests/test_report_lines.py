@@ -162,22 +162,6 @@ def test_missing_year_fails_naming_the_file(spark):
         reports.preamble_years(lines).collect()
 
 
-def test_loose_report_files_parse_like_bronze_lines(spark, scratch):
-    # A made-up Latin-1 report with CRLF line ends, written as a loose file.
-    text = "Exercício: 2021\r\nEscopo: x\r\nTabela: y\r\n" + "Instituição;Cod.IBGE;UF;População;Coluna;Conta;Identificador da Conta;Valor\r\n"
-    text += "Prefeitura Municipal de São João - PE;7;PE;1.000;Despesas Pagas;12 - Educação;id;1.000,50\r\n"
-    folder = os.path.join(scratch, "reports", "2021")
-    os.makedirs(folder)
-    with open(os.path.join(folder, "despesas.csv"), "wb") as fh:
-        fh.write(text.encode("latin-1"))
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(os.path.join(scratch, "reports"))
-    lines = reports.report_file_lines(files)
-    assert lines.count() == 5
-    row = reports.report_rows(lines.withColumn("received_at", F.current_timestamp())).first()
-    assert (row.instituicao, row.populacao, float(row.valor), row.ano_exercicio) == (
-        "Prefeitura Municipal de São João - PE", 1000, 1000.5, 2021)
-
-
 def test_equal_fingerprints_are_confirmed_line_by_line(spark):
     # Made-up files: b repeats a exactly; c has the same lines as a in another order.
     body = ["Exercício: 2020", "x", "y", "Instituição;Valor", "p;1", "q;2"]
