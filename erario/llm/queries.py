@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.llm import decontaminate, exact_dedup, language_id, mixing, ngram_join, quality, repeated_passages, secrets, token_files, warc
+from erario.llm import centroids, decontaminate, exact_dedup, filter_audit, language_id, licenses, mixing, ngram_join, quality, repeated_passages, secrets, token_files, warc
 from erario.llm.shared import running_start
 from erario.session import fresh_folder, stage
 
@@ -117,3 +117,25 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 def repeated_text(spark: SparkSession, root: str) -> DataFrame:
     """What stays of every document without the 50-byte strings that an earlier one holds."""
     return repeated_passages.remove_repeats(documents(spark, root)).drop("kept")
+
+
+def centroid_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster of every 64-dimensional embedding after three exact rounds with 16 centroids."""
+    return centroids.centroid_clusters(spark.read.parquet(f"{root}/embeddings.parquet"))
+
+
+def license_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Licenses named in every document, with the places of three fixed phrases."""
+    found = licenses.find_licenses(documents(spark, root).select("doc_id", "text"))
+    fixed = F.filter("mentions", lambda m: m["fixed"])
+    starts = F.transform(fixed, lambda m: m["first_word"])
+    return found.select(
+        "doc_id", "n_words", F.size(fixed).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), licenses.label_list(fixed).alias("base_labels"),
+        licenses.label_list(F.col("mentions")).alias("labels"), "score")
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove from each source, in all orders in which they may run."""
+    labels = spark.read.parquet(f"{root}/labels.parquet")
+    return filter_audit.filter_interactions(filter_audit.failure_counts(documents(spark, root), labels))
