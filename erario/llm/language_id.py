@@ -86,7 +86,8 @@ class LanguageModels:
             context = np.where(left > 0, before[left - 1], before[0])
             at, known = find(self.contexts[n], context)
             out[left[known]] += self.weights[n][at[known]]
-        out[left] += np.float32(-np.log(1e5))  # a letter that no language has
+        # A letter that no language has: the part that seen letters leave, over 100,000 letters.
+        out[left] += self.weights[1][:1].sum(0) - np.float32(np.log(1e5))
         return out
 
     def entropies(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -31,14 +31,16 @@ def test_a_language_left_out_of_training_is_rejected(spark):
 
 
 def test_probabilities_add_up_to_one():
+    """Over the letters that some language has and all others, of which there are 100,000 in all."""
     model = language_id.train_models({"a": ["abab aabb ba"] * 3, "b": ["bcbc ccb"] * 3})
     for before in ("ab", "b", "cb", "zz"):
-        text = [before + c for c in "abc "]
-        chars, starts = language_id.normalised([t if t[-1] != " " else before + " x" for t in text])
+        text = [before + c for c in "abcq"] + [before + " x"]
+        chars, starts = language_id.normalised(text)
         ends = starts[1:] - 1
-        ends[3] -= 1
-        total = np.exp(model.log_likelihood(chars, starts)[ends]).sum(0)
-        assert np.all(total > 0.8) and np.all(total < 1.001), (before, total)  # the rest is for letters never seen
+        ends[4] -= 1
+        found = np.exp(model.log_likelihood(chars, starts)[ends].astype(np.float64))
+        total = found.sum(0) + (1e5 - 5) * found[3]
+        assert np.allclose(total, 1, atol=1e-3), (before, total)
 
 
 def test_foreign_and_empty_texts(spark):
@@ -60,3 +62,38 @@ def test_odd_rows_and_nothing_to_learn(spark, scratch):
     assert [r.lang_pred for r in queries.languages(spark, f"{scratch}/b").collect()] == ["und"]
     spark.createDataFrame([], SCHEMA).write.parquet(f"{scratch}/c/documents.parquet")
     assert queries.languages(spark, f"{scratch}/c").count() == 0
+
+
+def plain_model(texts, order):
+    """Interpolated Kneser-Ney from nested counts: a function (context, letter) -> probability."""
+    discount, lines = language_id.DISCOUNT, [" " + " ".join("".join(c if c.isalpha() else " " for c in t.lower()).split()) for t in texts]
+    padded = [" " * order + line for line in lines]
+    windows = lambda n: [(line[i - n + 1 : i + 1], line[i - n]) for line in padded for i in range(order, len(line))]
+    counts = {}
+    for n in range(1, order + 1):
+        seen = [g for g, _ in windows(n)] if n == order else [g for g, _ in set(windows(n))]
+        for gram in seen:
+            into = counts.setdefault(gram[:-1], {})
+            into[gram[-1]] = into.get(gram[-1], 0) + 1
+
+    def probability(context, letter):
+        shorter = probability(context[1:], letter) if context else 1e-5
+        found = counts.get(context)
+        if not found:
+            return shorter
+        total = sum(found.values())
+        return max(found.get(letter, 0) - discount, 0) / total + discount * len(found) / total * shorter
+    return probability
+
+
+def test_model_matches_plain_kneser_ney():
+    samples = {"a": ["abba cab, ab!", "bad cab", "aba"], "b": ["dede bed", "ebb deed abed"]}
+    model = language_id.train_models(samples)
+    probability = [plain_model([t for i, t in enumerate(samples[k]) if i % 10], language_id.ORDER) for k in "ab"]
+    text = "bad deed qabba"
+    chars, starts = language_id.normalised([text])
+    got, padded = model.log_likelihood(chars, starts), " " * language_id.ORDER + " " + text
+    for i in range(1, len(chars)):
+        at = i + language_id.ORDER
+        want = [np.log(p(padded[at - language_id.ORDER + 1 : at], padded[at])) for p in probability]
+        assert np.allclose(got[i], want, atol=1e-3), (text[: i], got[i], want)
