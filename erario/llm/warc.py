@@ -74,14 +74,14 @@ def write_archives(
 
 def inflate(stream) -> Iterator[bytes]:
     """Contents of a gzip file of one or many members, a chunk at a time."""
-    unzip = zlib.decompressobj(31)
+    unzip, inside = zlib.decompressobj(31), False
     while data := stream.read(CHUNK):
         while data:
             yield unzip.decompress(data)
-            data = unzip.unused_data
+            data, inside = unzip.unused_data, not unzip.eof
             if unzip.eof:
                 unzip = zlib.decompressobj(31)
-    if unzip.flush():
+    if inside:
         raise ValueError("the archive ends inside a gzip member")
 
 

@@ -1,6 +1,7 @@
 """Archives: exact round trips, revisits, damaged files and reading by offset."""
 
 import gzip
+import io
 import hashlib
 import os
 
@@ -52,6 +53,15 @@ def test_cut_archives_are_refused():
         list(warc.records([record, record[:-3]]))
 
 
+@pytest.mark.parametrize("missing", [1, 4, 9, 30])
+def test_cut_gzip_members_are_refused(missing):
+    record = b"WARC/1.1\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
+    data = gzip.compress(record) * 2
+    assert b"".join(warc.inflate(io.BytesIO(data))) == record * 2
+    with pytest.raises(ValueError, match="inside a gzip member"):
+        list(warc.inflate(io.BytesIO(data[:-missing])))
+
+
 def test_no_pages(spark, scratch):
     spark.createDataFrame([], PAGES).write.parquet(f"{scratch}/pages.parquet")
     assert queries.page_archives(spark, scratch).count() == 0
