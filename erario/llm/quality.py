@@ -14,8 +14,6 @@ from erario.llm.shared import text_blocks
 
 # A chunk is 12 bytes; the next one starts 4 bytes on, so chunks overlap and cover the whole text.
 STEP, STEPS, WIDTH, FILTERS = 4, 3, 8, 24
-# Bytes that a training pass takes from a longer text, at a new random place each time.
-EXCERPT = 2048
 
 
 @dataclass
@@ -73,9 +71,8 @@ def train_network(texts: list[bytes], labels: list[int], passes: int = 30, seed:
         order = rng.permutation(len(texts))
         for at in range(0, len(order), 64):
             batch = order[at : at + 64]
-            cuts = [rng.integers(0, max(1, len(texts[i]) - EXCERPT + 1)) for i in batch]
-            cut = [texts[i][c : c + EXCERPT] for i, c in zip(batch, cuts, strict=True)]
-            data, starts = padded(np.frombuffer(b"".join(cut), np.uint8), np.cumsum([0, *map(len, cut)]))
+            whole = [texts[i] for i in batch]
+            data, starts = padded(np.frombuffer(b"".join(whole), np.uint8), np.cumsum([0, *map(len, whole)]))
             t += 1
             for p, g, m, v in zip(parts, _gradients(net, data, starts, good[batch]), first, second, strict=True):
                 m += 0.1 * (g - m)

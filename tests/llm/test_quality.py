@@ -55,3 +55,24 @@ def test_odd_rows_and_no_labels(spark, scratch):
         marks.write.parquet(f"{scratch}/{name}/labels.parquet")
         found = queries.quality_scores(spark, f"{scratch}/{name}").collect()
         assert len(found) == len(docs) and all(0 <= r.score <= 1 for r in found)
+
+
+def test_scores_match_a_plain_forward_pass(spark):
+    """Chunk by chunk and filter by filter, with zero bytes after each text."""
+    net = quality.train_network([b"good text here", b"BAD!! BAD!!", b"fine words", b"$$$ !!"] * 3, [1, 0, 1, 0] * 3, passes=2)
+    texts = ["", None, "a", "plain words of a text", "x" * 4001, "\u00e9t\u00e9 " * 30]
+    want = []
+    for text in texts:
+        data = (text or "").encode()
+        data += bytes(-len(data) % quality.STEP + quality.STEPS * quality.STEP)
+        best = [float("-inf")] * quality.FILTERS
+        for at in range(0, len(data) - quality.STEPS * quality.STEP + 1, quality.STEP):
+            steps = [net.vectors[list(data[at + k * quality.STEP :][: quality.STEP])].ravel() for k in range(quality.STEPS)]
+            for f in range(quality.FILTERS):
+                found = sum(float(steps[k] @ net.filters[k][:, f]) for k in range(quality.STEPS)) + float(net.offsets[f])
+                best[f] = max(best[f], found)
+        total = sum(max(b, 0) * float(w) for b, w in zip(best, net.weights)) + float(net.bias[0])
+        want.append(1 / (1 + np.exp(-total)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.score for r in quality.score_quality(docs, net).orderBy("row.doc_id").collect()]
+    assert np.allclose(got, want, atol=1e-4)
