@@ -24,7 +24,7 @@ FILE_OPTIONS = {
     "parquet.block.size": str(64 << 20), "parquet.page.size": str(256 << 10), "parquet.page.row.count.limit": "1000",
 }
 # Distinct pieces of text whose ids a worker remembers; later ones are encoded each time.
-CACHED_PIECES = 500_000
+CACHED_PIECES = 300_000
 _BREAK = re.compile(r"(?<=\S)(?= )")
 _SPACES = re.compile(r"\s ")
 
@@ -39,11 +39,11 @@ class PieceEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         conf = json.loads(self.tokenizer.to_str())
         before = conf["pre_tokenizer"] or {}
         self.splits = (before.get("type") == "ByteLevel" and before.get("use_regex", True)
                        and not before.get("add_prefix_space") and not conf["normalizer"])
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.begins_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
         self.begins_word[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True  # stands for a space
@@ -63,7 +63,7 @@ class PieceEncoder:
         return [data[a:b] for a, b in zip(ends, ends[1:], strict=False)]
 
     def _split(self, text: str) -> list[str]:
-        if not self.splits:
+        if not self.splits or any(token in text for token in self.special):
             return [text]
         if "\0" in text or _SPACES.search(text):  # a space may belong to the white space before it
             return _BREAK.split(text)

@@ -10,15 +10,15 @@ from erario.llm import queries, token_files
 from tests.llm.corpora import SCHEMA, odd_documents
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-ODD = ["a  b\n c", "x\n\n  y ", "tab\t b", "é  z", "a b ", "  lead", "it's \0 x", "\n", " ", "Öl... , .,", "<|endoftext|> a", "3.5, x1.", "日本 語。"]
+ODD = ["a  b\n c", "x\n\n  y ", "tab\t b", "é  z", "a b ", "  lead", "it's \0 x", "\n", " ", "Öl... , .,", "<|endoftext|> a", "a <|endoftext|> b", "3.5, x1.", "日本 語。"]
 
 
 def test_pieces_give_the_ids_of_whole_texts():
-    encoder = token_files.PieceEncoder(TOKENIZER)
+    encoder, plain = token_files.PieceEncoder(TOKENIZER), Tokenizer.from_file(TOKENIZER)
     texts = ODD + [text or "" for _, text, *_ in odd_documents()]
     for _ in range(2):  # the second time from memory
         for text, ids in zip(texts, encoder.encode(texts), strict=True):
-            assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, text
+            assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
 
 
 def test_other_tokenizers_encode_whole_texts():
@@ -31,7 +31,6 @@ def test_stream_positions_and_checksums(spark, scratch):
     rows = odd_documents() + [(900 + i, text, "en", "a", 0) for i, text in enumerate(ODD)]
     spark.createDataFrame(rows, SCHEMA).repartition(5).write.parquet(f"{scratch}/documents.parquet")
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
     want, start = [], 0
     for doc_id, text, *_ in sorted(rows, key=lambda r: r[0]):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
