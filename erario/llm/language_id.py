@@ -17,7 +17,7 @@ from erario.llm.shared import mix64
 ORDER, DISCOUNT = 4, 0.75
 # Letters of average evidence that a text's cross-entropy starts from, so that a few odd letters don't decide.
 PRIOR = 30
-BLOCK_CHARS = 500_000
+BLOCK_CHARS = 200_000
 
 
 @functools.cache

@@ -15,7 +15,10 @@ from erario.llm.shingles import shingle_sets
 from erario.session import bounded_broadcast, stage
 
 # Shingles of the texts that one signature tree holds; a larger family of texts gets several trees.
-TREE_SHINGLES = 4_000_000
+# A text takes as much memory as 80 shingles besides its own.
+TREE_SHINGLES, TEXT_SHINGLES = 4_000_000, 80
+# Bytes of text whose shingles are computed at once, and shingles of a tree that are worked on at once.
+TEXT_BYTES, SWEEP_SHINGLES = 400_000, 300_000
 # 64-bit words of a node's bitmap, and texts in a leaf.
 BITMAP, LEAF = 64, 8
 SEEDS = 8
@@ -107,7 +110,7 @@ def group_signatures(tokens: np.ndarray, begins: np.ndarray, percent: int, commo
 def _describe(words: int, percent: int, common: np.ndarray) -> Callable:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, offsets in text_blocks(batch.column(1), 1_000_000):
+            for first, data, offsets in text_blocks(batch.column(1), TEXT_BYTES):
                 tokens, begins = shingle_sets(data, offsets, words)
                 text, found = group_signatures(tokens, begins, percent, common)
                 order = np.argsort(text, kind="stable")
@@ -134,13 +137,31 @@ class SignatureTree:
         self.order = np.argsort([len(s) for s in sets], kind="stable")
         self.sets = [sets[i] for i in self.order]
         self.size = np.array([len(s) for s in self.sets])
-        bits = np.zeros((len(sets), BITMAP * 64), bool)
-        for row, tokens in zip(bits, self.sets, strict=True):
-            row[(tokens % np.uint64(BITMAP * 64)).astype(np.int64)] = True
-        self.bitmap = np.packbits(bits, axis=1).view(np.uint64)
-        self.excess = self.size - bits.sum(1)
+        self.bitmap = np.zeros((len(sets), BITMAP), np.uint64)
+        self.excess = self.size.copy()
+        for first, last in self._sweep():
+            self._set_bits(first, last)
         self.nodes: dict[tuple[int, int], tuple[np.ndarray, int]] = {}
 
+    def _sweep(self) -> Iterator[tuple[int, int]]:
+        """Ranges of texts that hold ``SWEEP_SHINGLES`` at most, or a single text."""
+        before = np.concatenate([[0], np.cumsum(self.size)])
+        first = 0
+        while first < len(self.size):
+            last = max(first + 1, int(np.searchsorted(before, before[first] + SWEEP_SHINGLES, "right")) - 1)
+            yield first, last
+            first = last
+
+    def _set_bits(self, first: int, last: int) -> None:
+        """Fill the bitmaps of some texts: every distinct bit once, gathered by 64-bit word."""
+        row = np.repeat(np.arange(first, last), self.size[first:last])
+        tokens = np.concatenate(self.sets[first:last])
+        bits = np.unique(row * (BITMAP * 64) + (tokens % np.uint64(BITMAP * 64)).astype(np.int64))
+        if len(bits):
+            word, start = np.unique(bits // 64, return_index=True)
+            self.bitmap.reshape(-1)[word] = np.bitwise_or.reduceat(np.uint64(1) << (bits % 64).astype(np.uint64), start)
+        self.excess[first:last] -= np.bincount(bits // (BITMAP * 64) - first, minlength=last - first)
+
     def node(self, lo: int, hi: int) -> tuple[np.ndarray, int]:
         if (lo, hi) not in self.nodes:
             self.nodes[lo, hi] = np.bitwise_or.reduce(self.bitmap[lo:hi]), int(self.excess[lo:hi].max())
@@ -181,10 +202,11 @@ class SignatureTree:
 
     def _link_all(self, root: np.ndarray, hub: int, percent: int) -> None:
         """Compare one text with all others in one sweep."""
-        tokens = np.concatenate(self.sets)
-        at = np.minimum(np.searchsorted(self.sets[hub], tokens), self.size[hub] - 1)
-        both = np.add.reduceat((self.sets[hub][at] == tokens).astype(np.int64), np.cumsum(self.size) - self.size)
-        root[100 * both >= percent * (self.size + self.size[hub] - both)] = hub
+        for first, last in self._sweep():
+            tokens, size = np.concatenate(self.sets[first:last]), self.size[first:last]
+            at = np.minimum(np.searchsorted(self.sets[hub], tokens), self.size[hub] - 1)
+            both = np.add.reduceat((self.sets[hub][at] == tokens).astype(np.int64), np.cumsum(size) - size)
+            root[first:last][100 * both >= percent * (size + self.size[hub] - both)] = hub
 
 
 def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -207,7 +229,7 @@ def _join_families(words: int, percent: int) -> Callable:
 
         for batch in batches:
             block, doc = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for first, data, offsets in text_blocks(batch.column(2)):
+            for first, data, offsets in text_blocks(batch.column(2), TEXT_BYTES):
                 tokens, begins = shingle_sets(data, offsets, words)
                 for k in range(len(begins) - 1):
                     if block[first + k] != family:
@@ -215,7 +237,7 @@ def _join_families(words: int, percent: int) -> Callable:
                             yield links()
                         ids, sets, family = [], [], block[first + k]
                     ids.append(doc[first + k])
-                    sets.append(tokens[begins[k] : begins[k + 1]].copy())
+                    sets.append(tokens[begins[k] : begins[k + 1]])
         if len(ids) > 1:
             yield links()
     return join
@@ -227,7 +249,9 @@ def similar_texts(docs: DataFrame, words: int = 3, percent: int = 90, id_col: st
     Two texts are linked if their sets of distinct ``words``-word shingles
     overlap by at least ``percent`` of their union. Returns one row per
     document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest
-    id that links reach. A text of fewer words is one shingle; a text without
+    id that links reach. Shingles are compared by 48-bit hashes, so two
+    texts of 1,000 shingles each agree in a further one by chance with a
+    probability below 1 in 10^8. A text of fewer words is one shingle; a text without
     words, or null, is linked with nothing. Ids are integers; rows that
     repeat an id stay, and a null id stands alone. Other columns are ignored.
 
@@ -260,7 +284,7 @@ def similar_texts(docs: DataFrame, words: int = 3, percent: int = 90, id_col: st
 
 def _links(rows: DataFrame, family: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs ``a``, ``b`` that connect the texts of each family as their links do."""
-    sizes = family.groupBy("component").agg(F.sum("n_shingles").alias("_total"))
+    sizes = family.groupBy("component").agg(F.sum(F.col("n_shingles") + TEXT_SHINGLES).alias("_total"))
     trees = F.ceil(F.col("_total") / TREE_SHINGLES).cast("int")
     dealt = family.join(bounded_broadcast(sizes), "component").withColumn("trees", trees)
     dealt, _ = stage(dealt.withColumn("tree", F.pmod(F.xxhash64("node"), F.col("trees")).cast("int")), "trees")
@@ -275,7 +299,7 @@ def _links(rows: DataFrame, family: DataFrame, words: int, percent: int) -> Data
     large, _ = stage(large.join(found, "node", "left").withColumn("root", F.coalesce("root", "node")), "large")
     main = large.groupBy("component", "root").agg(F.count("*").alias("n")).groupBy("component").agg(F.max_by("root", F.struct("n", "root")).alias("main"))
     rest = large.join(main, "component").where("root <> main")
-    parts = rest.groupBy("component").agg(F.ceil(F.sum("n_shingles") / TREE_SHINGLES).cast("int").alias("parts"))
+    parts = rest.groupBy("component").agg(F.ceil(F.sum(F.col("n_shingles") + TEXT_SHINGLES) / TREE_SHINGLES).cast("int").alias("parts"))
     every = large.join(parts, "component").select("component", "node", "tree", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
     again = rest.join(parts, "component").select(
         "component", "node", F.explode(F.sequence(F.lit(0), F.col("trees") - 1)).alias("tree"), F.pmod(F.xxhash64("node"), F.col("parts")).cast("int").alias("part"))
