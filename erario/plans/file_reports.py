@@ -155,3 +155,11 @@ def refresh_reports(spark: SparkSession, root: str) -> DataFrame:
         spark, tables.state_archives(spark, root), tables.price_index_months(spark, root),
         tables.function_catalog(spark, root), fresh_folder(spark, "published"),
     )
+
+
+def profile_from_refilings(spark: SparkSession, root: str) -> DataFrame:
+    """Profile of silver per fiscal year and overall, kept current while reports arrive."""
+    return upkeep.profile_from_refilings(
+        tables.filing_lines(spark, root), tables.function_catalog(spark, root),
+        fresh_folder(spark, "silver"), fresh_folder(spark, "profile"),
+    )

@@ -121,3 +121,17 @@ def test_wide_brackets_are_narrowed(spark, monkeypatch):
     got = prof.exact_quantiles(values, [0.25, 0.5, 0.75], accuracy=10)
     s = pd.Series([v for _, v in rows])
     assert got["a"] == pytest.approx([s.quantile(q) for q in (0.25, 0.5, 0.75)])
+
+
+def test_a_text_column_without_values_has_no_distinct_ones(spark):
+    df = spark.createDataFrame([(None, 1), (None, 2)], "a string, b long")
+    found = {r.column: r for r in profile.profile_describe(df).collect()}
+    assert (found["a"]["count"], found["a"].unique, found["a"].top) == (0, 0, None) and found["b"].unique is None
+
+
+def test_an_index_that_is_not_positive_gives_no_factor(spark):
+    from erario.operators.deflation import load_deflator
+
+    index = spark.createDataFrame([("dezembro 2020", "-5"), ("dezembro 2021", "0"), ("dezembro 2022", "110")], "D2N string, V string")
+    ledger = spark.createDataFrame([(2020,), (2022,)], "ano_exercicio int")
+    assert load_deflator(index, ledger).factors == {2020: None, 2021: None, 2022: 1.0}
