@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import re
 import zlib
 from collections.abc import Iterator
@@ -24,7 +25,7 @@ FILE_OPTIONS = {
     "parquet.block.size": str(64 << 20), "parquet.page.size": str(256 << 10), "parquet.page.row.count.limit": "1000",
 }
 # Distinct pieces of text whose ids a worker remembers; later ones are encoded each time.
-CACHED_PIECES = 300_000
+CACHED_PIECES = 200_000
 _BREAK = re.compile(r"(?<=\S)(?= )")
 _SPACES = re.compile(r"\s ")
 
@@ -38,6 +39,8 @@ class PieceEncoder:
     """
 
     def __init__(self, path: str):
+        # Other tasks use the other cores; threads of its own would only take memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         conf = json.loads(self.tokenizer.to_str())
         before = conf["pre_tokenizer"] or {}
@@ -142,6 +145,7 @@ def token_index(spark: SparkSession, path: str, id_col: str = "doc_id") -> DataF
     sums = files.groupBy("_part").agg(F.sum("n_tokens").alias("_sum"))
 
     def checksum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _ENCODERS.clear()  # a worker that wrote the files before needs their memory now
         for batch in batches:
             tokens = batch.column(batch.schema.get_field_index("tokens"))
             ends = tokens.offsets.to_numpy()
