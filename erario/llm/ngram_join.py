@@ -20,7 +20,7 @@ TREE_SHINGLES, TEXT_SHINGLES = 4_000_000, 80
 # Bytes of text whose shingles are computed at once, and shingles of a tree that are worked on at once.
 TEXT_BYTES, SWEEP_SHINGLES = 400_000, 300_000
 # 64-bit words of a node's bitmap, and texts in a leaf.
-BITMAP, LEAF = 64, 8
+BITMAP, LEAF = 64, 48
 SEEDS = 8
 # Common shingles that every task knows, at most.
 COMMON = 100_000
@@ -192,14 +192,23 @@ class SignatureTree:
                 halves = [[(lo, (lo + hi) // 2), ((lo + hi) // 2, hi)] if hi - lo > LEAF else [(lo, hi)] for lo, hi in (a, b)]
                 pairs += [(x, y) for x in halves[0] for y in halves[1] if x <= y]
                 continue
-            for i in range(*a):
-                for j in range(max(b[0], i + 1), b[1]):
-                    if root[i] != root[j] and self.may_link((i, i + 1), (j, j + 1), percent) and linked(self.sets[i], self.sets[j], percent):
-                        root[root == root[j]] = root[i]
+            for i, j in self._near(a, b, root, percent):
+                if root[i] != root[j] and linked(self.sets[i], self.sets[j], percent):
+                    root[root == root[j]] = root[i]
         out = np.empty_like(root)
         out[self.order] = self.order[root]
         return out
 
+    def _near(self, a: tuple[int, int], b: tuple[int, int], root: np.ndarray, percent: int) -> list[list[int]]:
+        """Unconnected pairs of two leaves whose bitmaps allow the similarity."""
+        (rows, columns), size = (slice(*a), slice(*b)), self.size
+        most = np.bitwise_count(self.bitmap[rows, None] & self.bitmap[columns]).sum(2, np.int64)
+        most += np.minimum(self.excess[rows, None], self.excess[columns])
+        most = np.minimum(most, np.minimum(size[rows, None], size[columns]))
+        near = (100 + percent) * most >= percent * (size[rows, None] + size[columns])
+        near &= (root[rows, None] != root[columns]) & (np.arange(*a)[:, None] < np.arange(*b))
+        return (np.argwhere(near) + (a[0], b[0])).tolist()
+
     def _link_all(self, root: np.ndarray, hub: int, percent: int) -> None:
         """Compare one text with all others in one sweep."""
         for first, last in self._sweep():
