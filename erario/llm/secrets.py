@@ -7,6 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from erario.session import stage
+
 # Kind, pattern, group whose length counts, least length that counts.
 PATTERNS = (
     ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
@@ -49,13 +51,19 @@ def label_samples(docs: DataFrame, text_col: str = "text", max_docs: int = 2000)
 
     Values that a fixed pattern finds are secrets; identifiers in documents
     without any such value are ordinary. The documents are the first in the
-    order of a hash of their text, so a rerun takes the same ones.
+    order of a hash of their text, so a rerun takes the same ones; equal
+    texts count once. Only hashes are sorted to find them.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(text.alias("_text")).withColumn("_order", F.xxhash64("_text"))
     any_base = F.col("_text").rlike("|".join(f"(?:{p})" for _, p, _, _ in PATTERNS))
-    marked = rows.where(any_base).orderBy("_order").limit(max_docs)
-    plain = rows.where(~any_base).orderBy("_order").limit(max_docs)
+    places, _ = stage(rows.select("_order", any_base.alias("_base")).distinct(), "text-hashes")
+
+    def first_texts(base: bool) -> DataFrame:
+        last = places.where(F.col("_base") == base).orderBy("_order").limit(max_docs).agg(F.max("_order")).first()[0]
+        return rows.where(F.col("_order") <= F.lit(last).cast("long")).dropDuplicates(["_order"]).where(any_base == base)
+
+    marked, plain = first_texts(True), first_texts(False)
     values = F.flatten(F.array(*(
         F.regexp_extract_all("_text", F.lit(p), F.lit(g)) for _, p, g, _ in PATTERNS)))
     return (marked.select(F.explode(values).alias("token"), F.lit(True).alias("secret"))
@@ -121,7 +129,8 @@ def find_secrets(docs: DataFrame, table: list[float], text_col: str = "text", th
     Kinds are the positions in ``PATTERNS``; the kind after the last marks
     runs of 20 characters or more whose Markov score is at least
     ``threshold``. Such a run may lie inside a span of a fixed pattern. A
-    null text is empty. All other columns are kept.
+    null text is empty. All other columns are kept; an earlier
+    ``secret_spans`` is replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     fixed = [spans_of(text, p, k, g, n) for k, (_, p, g, n) in enumerate(PATTERNS)]

@@ -68,6 +68,15 @@ def test_words_joined_to_a_secret_do_not_hide_it(spark):
     assert all(share[n, True] >= 0.9 and share[n, False] <= 0.02 for n in (0, 2, 4, 6, 12)), share
 
 
+def test_copies_of_one_text_do_not_crowd_out_other_samples(spark):
+    # Made-up assignments stand for credentials.
+    texts = ["plain_words here"] * 300 + [f"some_name_{i:03}" for i in range(9)] + [f"token=abcdefgh{i}" for i in range(4)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = [(r.secret, r.token) for r in secrets.label_samples(docs, max_docs=10).collect()]
+    assert sorted(t for secret, t in found if secret) == [f"abcdefgh{i}" for i in range(4)]
+    assert sorted(t for secret, t in found if not secret) == ["plain_words", *(f"some_name_{i:03}" for i in range(9))]
+
+
 def test_no_documents(spark, scratch):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{scratch}/documents.parquet")
     assert queries.credential_spans(spark, scratch).count() == 0
