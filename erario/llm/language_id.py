@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from erario.llm.shared import mix64
+from erario.session import bounded_broadcast
 
 ORDER, DISCOUNT = 4, 0.75
 # Letters of average evidence that a text's cross-entropy starts from, so that a few odd letters don't decide.
@@ -204,7 +205,11 @@ def language_samples(docs: DataFrame, max_docs: int = 300) -> dict[str, list[str
     """Whole texts of at most ``max_docs`` documents a language, the first in the order of a hash of the id."""
     first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    chosen = labelled.select("lang", "doc_id").withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= max_docs)
+    # The lowest hashes, about four times as many as needed, spare the ranking most rows of a large language.
+    counts = labelled.groupBy("lang").agg(F.count("*").alias("_count"))
+    place = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5
+    low = labelled.select("lang", "doc_id").join(bounded_broadcast(counts), "lang").where(place * F.col("_count") <= 4 * max_docs)
+    chosen = low.select("lang", "doc_id").withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= max_docs)
     texts: dict[str, list[str]] = {}
     # A bounded number of short keys a language, so they can be sent to every task.
     for lang, text in labelled.join(F.broadcast(chosen), ["lang", "doc_id"]).orderBy("lang", "_n", "text").select("lang", "text").collect():

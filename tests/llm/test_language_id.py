@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from erario.llm import language_id, queries
 from tests.llm.corpora import SCHEMA, odd_documents
@@ -97,3 +98,12 @@ def test_model_matches_plain_kneser_ney():
         at = i + language_id.ORDER
         want = [np.log(p(padded[at - language_id.ORDER + 1 : at], padded[at])) for p in probability]
         assert np.allclose(got[i], want, atol=1e-3), (text[: i], got[i], want)
+
+
+def test_samples_of_a_large_language_are_its_first_by_hash(spark):
+    docs = spark.range(5000).select(
+        F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"), F.when(F.col("id") < 7, "rare").otherwise("common").alias("lang"))
+    got = language_id.language_samples(docs, max_docs=20)
+    first = docs.where("lang = 'common'").orderBy(F.xxhash64("doc_id")).limit(20)
+    assert sorted(got["common"]) == sorted(r.text for r in first.collect())
+    assert len(got["rare"]) == 7
