@@ -89,6 +89,8 @@ def repeat_documents(
     cuts = mix.withColumn("_whole", whole).groupBy(F.col(source_col).alias("_source")).agg(
         F.first("_whole").alias("_whole"), F.max(F.when(F.col("copies") > F.col("_whole"), draw)).alias("_cut"))
     cuts, _ = stage(cuts, "cuts")
-    more = F.coalesce((draw <= F.col("_cut")) & (word_count(F.col(text_col)) > 0), F.lit(False)).cast("long")
-    taken = docs.join(bounded_broadcast(cuts), F.col(source_col).eqNullSafe(F.col("_source")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_whole") + more))).select(*docs.columns)
+    # Whole rows are kept apart from the columns added here, whatever their names.
+    rows = docs.select(F.struct("*").alias("row"), draw.alias("_draw"), (word_count(F.col(text_col)) > 0).alias("_words"))
+    more = F.coalesce((F.col("_draw") <= F.col("_cut")) & F.col("_words"), F.lit(False)).cast("long")
+    taken = rows.join(bounded_broadcast(cuts), F.col("row")[source_col].eqNullSafe(F.col("_source")))
+    return taken.select("row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_whole") + more))).select("row.*")

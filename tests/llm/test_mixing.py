@@ -52,6 +52,15 @@ def test_caps_bind_and_empty_input(spark):
     assert mixing.source_targets(sources.where(F.lit(False)), 0).count() == 0
 
 
+def test_columns_of_any_name_come_back(spark):
+    names = ["_whole", "_cut", "_source", "_copy", "_draw", "_words", "row", "col"]
+    docs = spark.createDataFrame(odd_documents(), SCHEMA)
+    odd = docs.withColumns({name: F.lit(name) for name in names})
+    got = mixing.repeat_documents(odd)
+    assert got.columns == odd.columns
+    assert got.groupBy(*names).count().collect() == [(*names, mixing.repeat_documents(docs).count())]
+
+
 def test_mix_of_empty_table(spark, scratch):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{scratch}/documents.parquet")
     assert queries.source_mix(spark, scratch).count() == 0
