@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -268,7 +269,7 @@ def similar_texts(docs: DataFrame, words: int = 3, percent: int = 90, id_col: st
     form families, a superset of the components, and a signature tree finds
     the links in each. Large families are dealt over several trees, each with
     the same first text; whatever that leaves unconnected is then compared
-    with all of its family.
+    with all texts of its family whose size allows a link.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     described, _ = stage(rows.mapInArrow(
@@ -303,16 +304,25 @@ def _links(rows: DataFrame, family: DataFrame, words: int, percent: int) -> Data
     large = dealt.where("trees > 1")
     if large.isEmpty():
         return links
-    # In a large family, all that its largest component leaves out is compared with every tree's texts.
+    # In a large family, all that its largest component leaves out is compared with every text of a similar size.
     found = connected_components(links).withColumnRenamed("component", "root")
-    large, _ = stage(large.join(found, "node", "left").withColumn("root", F.coalesce("root", "node")), "large")
+    size_range = F.floor(F.log("n_shingles") / math.log(100.1 / percent))  # links reach no further than the next range
+    large, _ = stage(large.join(found, "node", "left").select(
+        "component", "node", F.coalesce("root", "node").alias("root"), size_range.alias("range"), (F.col("n_shingles") + TEXT_SHINGLES).alias("weight")), "large")
     main = large.groupBy("component", "root").agg(F.count("*").alias("n")).groupBy("component").agg(F.max_by("root", F.struct("n", "root")).alias("main"))
-    rest = large.join(main, "component").where("root <> main")
-    parts = rest.groupBy("component").agg(F.ceil(F.sum(F.col("n_shingles") + TEXT_SHINGLES) / TREE_SHINGLES).cast("int").alias("parts"))
-    every = large.join(parts, "component").select("component", "node", "tree", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    again = rest.join(parts, "component").select(
-        "component", "node", F.explode(F.sequence(F.lit(0), F.col("trees") - 1)).alias("tree"), F.pmod(F.xxhash64("node"), F.col("parts")).cast("int").alias("part"))
-    blocks = every.unionByName(again).distinct().select("node", F.struct("component", "tree", "part").alias("block"))
+    marked = large.join(bounded_broadcast(main), "component").withColumn("left", F.col("root") != F.col("main"))
+    # Two texts that were left out meet in the lower of their ranges.
+    others = F.when(F.col("left"), F.array(F.col("range") - 1, "range")).otherwise(F.array(F.col("range") - 1, "range", F.col("range") + 1))
+    pools = marked.withColumn("range", F.explode(others))
+    rest, blocks_of = marked.where("left"), F.ceil(F.sum("weight") / TREE_SHINGLES).cast("int")
+    keys = ["component", "range"]
+    plan, _ = stage(pools.groupBy(*keys).agg(blocks_of.alias("trees")).join(rest.groupBy(*keys).agg(blocks_of.alias("parts")), keys), "ranges")
+    plan = bounded_broadcast(plan)
+    dealt_to = lambda count: F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    blocks = pools.join(plan, keys).select(*keys, "node", dealt_to("trees").alias("tree"), every("parts").alias("part")).unionByName(
+        rest.join(plan, keys).select(*keys, "node", every("trees").alias("tree"), dealt_to("parts").alias("part"))).distinct()
+    blocks = blocks.select("node", F.struct(*keys, "tree", "part").alias("block"))
     return links.unionByName(_run_trees(rows, blocks, words, percent))
 
 
