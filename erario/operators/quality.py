@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.accounts import classify, is_function_row
-from erario.session import bounded_broadcast
+from erario.session import bounded_broadcast, stage
 from erario.schema import COMMITTED, KEY, LEDGER_COLUMNS, PAID, STAGE_NAMES, YEAR_RANGE
 
 MANDATORY = (
@@ -204,9 +204,9 @@ def failing_checks(df: DataFrame) -> DataFrame:
     The names are built with ``concat_ws`` in alphabetical order, so the
     whole step stays in generated code without arrays.
     """
-    dups = bounded_broadcast(
-        key_counts(df).select(*[F.col(k).alias(f"_dup_{k}") for k in KEY], F.lit(True).alias("_dup"))
-    )
+    # Written once, as the size check and the join both read them.
+    repeated, _ = stage(key_counts(df).select(*[F.col(k).alias(f"_dup_{k}") for k in KEY], F.lit(True).alias("_dup")), "repeated-keys")
+    dups = bounded_broadcast(repeated)
     cond = None
     for k in KEY:
         c = df[k].eqNullSafe(F.col(f"_dup_{k}"))
