@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from erario.llm.components import connected_components
 from erario.llm.shared import mix64, text_blocks
 from erario.llm.shingles import shingle_sets
-from erario.session import bounded_broadcast, stage
+from erario.session import bounded_broadcast, drop_staged, stage
 
 # Shingles of the texts that one signature tree holds; a larger family of texts gets several trees.
 # A text takes as much memory as 80 shingles besides its own.
@@ -23,6 +24,8 @@ TEXT_BYTES, SWEEP_SHINGLES = 400_000, 300_000
 # 64-bit words of a node's bitmap, and texts in a leaf.
 BITMAP, LEAF = 64, 48
 SEEDS = 8
+# Parts in which signatures are shuffled, one after another, so that only one part lies on disk.
+SIGNATURE_PARTS = 4
 # Common shingles that every task knows, at most.
 COMMON = 100_000
 
@@ -272,26 +275,37 @@ def similar_texts(docs: DataFrame, words: int = 3, percent: int = 90, id_col: st
     with all texts of its family whose size allows a link.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    described, _ = stage(rows.mapInArrow(
+    signed, signed_path = stage(rows.mapInArrow(
         _describe(words, percent, common_shingles(rows, words)), "doc_id long, n_shingles long, set_a long, set_b long, signatures array<long>"), "shingles")
-    known = described.where("n_shingles > 0 and doc_id is not null")
+    described, _ = stage(signed.drop("signatures"), "sizes")
+    filled = "n_shingles > 0 and doc_id is not null"
+    known = described.where(filled)
     firsts, _ = stage(known.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("first")), "sets")
     # The copies are left out, not the firsts picked, as few or no copies spare the signatures a shuffle.
     copies, _ = stage(known.select("doc_id").distinct().join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_anti"), "copies")
-    distinct = known.join(bounded_broadcast(copies, 500_000), "doc_id", "left_anti")
-    shared = distinct.select("doc_id", F.explode("signatures").alias("signature")).repartition("signature")
-    hubs = shared.groupBy("signature").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("_last")).where("hub < _last").drop("_last")
-    near = shared.join(hubs, "signature").where("doc_id <> hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
-    family, _ = stage(connected_components(near).join(
+    copies = bounded_broadcast(copies, 500_000)
+    signatures = signed.where(filled).join(copies, "doc_id", "left_anti").select("doc_id", F.explode("signatures").alias("signature"))
+    near = [stage(_near(signatures.where(F.pmod("signature", F.lit(SIGNATURE_PARTS)) == part)), "near") for part in range(SIGNATURE_PARTS)]
+    drop_staged(docs.sparkSession, signed_path)
+    distinct = known.join(copies, "doc_id", "left_anti")
+    family, _ = stage(connected_components(reduce(DataFrame.unionByName, [pairs for pairs, _ in near])).join(
         distinct.select(F.col("doc_id").alias("node"), "n_shingles").dropDuplicates(["node"]), "node"), "families")
+    drop_staged(docs.sparkSession, *[path for _, path in near])
     links = _links(rows, family, words, percent)
     joined = connected_components(links).select(F.col("node").alias("first"), "component")
     members = firsts.join(joined, "first", "left").select("set_a", "set_b", F.coalesce("component", "first").alias("component_id"))
-    return described.drop("signatures").join(members, ["set_a", "set_b"], "left").select(
+    return described.join(members, ["set_a", "set_b"], "left").select(
         "doc_id", "n_shingles", F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component_id"))
         .otherwise(F.col("doc_id")).alias("component_id"))
 
 
+def _near(signatures: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of each text and the first one that shares a signature with it."""
+    shared = signatures.repartition("signature")
+    hubs = shared.groupBy("signature").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("_last")).where("hub < _last").drop("_last")
+    return shared.join(hubs, "signature").where("doc_id <> hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
+
+
 def _links(rows: DataFrame, family: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs ``a``, ``b`` that connect the texts of each family as their links do."""
     sizes = family.groupBy("component").agg(F.sum(F.col("n_shingles") + TEXT_SHINGLES).alias("_total"))
