@@ -240,7 +240,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     very many documents hold is not gathered: its strings are counted one by
     one, with minima taken before the shuffle.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    # Rows that share an id are told apart by a hash of their text; others need none, which spares the shuffles of anchors a third.
+    again, _ = stage(rows.groupBy("id").count().where("count > 1 and id is not null").select("id", F.lit(True).alias("_again")), "ids")
+    key = F.lit(0).cast("long")
+    if not again.isEmpty():
+        rows = rows.join(bounded_broadcast(again), "id", "left")
+        key = F.when(F.col("_again"), F.xxhash64("text")).otherwise(key)
+    rows = rows.select("id", key.alias("key"), "text")
     named = rows.where("id is not null and octet_length(text) >= 50")
     anchors = named.mapInArrow(_anchors, "id long, key long, anchor long").repartition("anchor")
     several = anchors.groupBy("anchor").agg(F.min("id").alias("_lo"), F.max("id").alias("_hi"), F.count("*").alias("_n"))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+import random
+
 from pyspark.sql import functions as F
 
-from erario.llm import ngram_join
+from erario.llm import ngram_join, repeated_passages
 from erario.session import setting, stage
 
 
@@ -40,3 +43,12 @@ def test_setting_is_restored_after_the_last_block(spark):
     assert spark.conf.get(name) == "7"
     second.__exit__(None, None, None)
     assert spark.conf.get(name) == before
+
+
+def test_repeated_passages_leave_no_anchors_on_disk(spark):
+    rng = random.Random(3)
+    texts = [(i, " ".join(str(rng.random()) for _ in range(200))) for i in range(300)]
+    before = shuffle_files(spark)
+    found = repeated_passages.remove_repeats(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert sum(os.path.getsize(f) for f in shuffle_files(spark) - before) < sum(len(t) for _, t in texts) / 10
+    assert found.where("n_removed > 0").isEmpty()
