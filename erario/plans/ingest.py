@@ -25,10 +25,12 @@ from erario.operators import quality
 from erario.operators.quality import FAILURE_SCHEMA, column_failures, failing_checks, type_failures, validation_report
 from erario.operators.refilings import keyed_rows, merged_versions, refiling_changes as _refiling_changes
 from erario.schema import LEDGER_COLUMNS, LEDGER_SCHEMA, MONEY
-from erario.session import drop_staged, path_exists, stage
+from erario.session import drop_staged, path_exists, setting, stage
 from erario.sources import archives as landing
 from erario.sources import folders, report_folder, reports
 
+# Fiscal years that a task writes side by side; only rows of further ones are sorted by year first.
+OPEN_YEARS = "100"
 # Failure rows shown in the message of a ContractError.
 SAMPLE_FAILURES = 20
 # Messages raised inside tasks for unreadable inputs (see sources.archives and sources.reports).
@@ -78,8 +80,12 @@ def read_silver(spark: SparkSession, path: str, extra=()) -> DataFrame:
 
 
 def write_partitioned(df: DataFrame, path: str, partition: str = "ano_exercicio") -> None:
-    """Replace the table at ``path`` with ``df``, partitioned by fiscal year."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition).parquet(path)
+    """Replace the table at ``path`` with ``df``, partitioned by fiscal year.
+
+    Each task keeps one file a year open, so that no task has to sort its rows.
+    """
+    with setting(df.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", OPEN_YEARS):
+        df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition).parquet(path)
 
 
 def _raise_failures(failures: DataFrame) -> None:
@@ -292,12 +298,8 @@ def read_versions(spark: SparkSession, silver_path: str) -> DataFrame:
 
 def replace_years(df: DataFrame, path: str) -> None:
     """Replace only the fiscal years that ``df`` holds in the table at ``path``."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ano_exercicio")
-        .parquet(path)
-    )
+    with setting(df.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", OPEN_YEARS):
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ano_exercicio").parquet(path)
 
 
 def merge_years(spark: SparkSession, incoming: DataFrame, silver_path: str, years: list[int], announce=None) -> list[int]:
