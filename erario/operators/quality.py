@@ -31,6 +31,8 @@ MANDATORY = (
 )
 CODE_PATTERNS = {"cod_funcao": r"^[0-9]{2}\z", "cod_subfuncao": r"^[0-9]{2}[.][0-9]{3}\z"}
 KEY_LABEL = ",".join(KEY)
+# Hashes of repeated keys that may be sent to every task: some 150 MB.
+BROADCAST_HASHES = 3_000_000
 FAILURE_SCHEMA = "coluna string, verificacao string, valor_falho string, n bigint"
 
 
@@ -97,9 +99,12 @@ def row_failures(df: DataFrame) -> Column:
 def key_counts(df: DataFrame) -> DataFrame:
     """Rows per key, for the keys held by more than one row.
 
-    A plain aggregation with map-side partial counts, so a hot key costs no
-    more than any other.
+    Hashes of the keys are counted first, which takes a task a third of the
+    memory, and then only the rows whose hash repeats are counted by key. Both
+    count in each task before the shuffle, so a hot key costs no more than any other.
     """
+    hashes, _ = stage(df.groupBy(F.xxhash64(*KEY).alias("_hash")).count().where("count > 1").select("_hash"), "key-hashes")
+    df = df.select(*KEY).join(bounded_broadcast(hashes, BROADCAST_HASHES), F.xxhash64(*KEY) == F.col("_hash"), "left_semi")
     return df.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
 
 
