@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.accounts import classify, is_function_row
-from erario.session import bounded_broadcast, stage
+from erario.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast, stage
 from erario.schema import COMMITTED, KEY, LEDGER_COLUMNS, PAID, STAGE_NAMES, YEAR_RANGE
 
 MANDATORY = (
@@ -204,19 +204,28 @@ def failing_checks(df: DataFrame) -> DataFrame:
 
     Empty text for a passing row. A row whose key is repeated fails
     ``unique`` (every copy): the repeated keys are found by aggregation and
-    joined back with null-safe equality, broadcast when few enough and
-    otherwise a shuffle join that adaptive execution splits for hot keys.
+    joined back with null-safe equality, broadcast when few enough. Of more
+    keys only the hashes are broadcast, and just the rows that match one are
+    shuffled. Beyond ``BROADCAST_HASHES`` all rows are, in a join that adaptive
+    execution splits for hot keys.
     The names are built with ``concat_ws`` in alphabetical order, so the
     whole step stays in generated code without arrays.
     """
     # Written once, as the size check and the join both read them.
     repeated, _ = stage(key_counts(df).select(*[F.col(k).alias(f"_dup_{k}") for k in KEY], F.lit(True).alias("_dup")), "repeated-keys")
-    dups = bounded_broadcast(repeated)
+    found = repeated.count()
     cond = None
     for k in KEY:
-        c = df[k].eqNullSafe(F.col(f"_dup_{k}"))
+        c = F.col(k).eqNullSafe(F.col(f"_dup_{k}"))
         cond = c if cond is None else cond & c
-    joined = df.join(dups, cond, "left").drop(*[f"_dup_{k}" for k in KEY])
+    flagged = lambda rows, dups: rows.join(dups, cond, "left").drop(*[f"_dup_{k}" for k in KEY])
+    if DEFAULT_BROADCAST_ROWS < found <= BROADCAST_HASHES:
+        hashes = F.broadcast(repeated.select(F.xxhash64(*[f"_dup_{k}" for k in KEY]).alias("_hash")).distinct())
+        same = F.xxhash64(*KEY) == F.col("_hash")
+        joined = flagged(df.join(hashes, same, "left_semi"), repeated).unionByName(
+            df.join(hashes, same, "left_anti").withColumn("_dup", F.lit(None).cast("boolean")))
+    else:
+        joined = flagged(df, F.broadcast(repeated) if found <= DEFAULT_BROADCAST_ROWS else repeated)
     names = [*_failed_check_names(df), F.when(F.col("_dup"), F.lit("unique"))]
     return joined.withColumn("motivos", F.concat_ws(",", *names)).drop("_dup")
 
