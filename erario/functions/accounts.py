@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from erario.schema import FUNCTION_PATTERN, MUNICIPALITY_PATTERN, SUBFUNCTION_PATTERN
 from erario.session import bounded_broadcast
 
+# Columns that follow from the account text.
+DERIVED_COLUMNS = ("cod_funcao", "nome_funcao", "cod_subfuncao", "nome_subfuncao")
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -58,8 +61,7 @@ def classify(df: DataFrame, catalog: DataFrame, conta: str = "conta") -> DataFra
     derived columns of ``df`` are replaced. The catalog is a small dimension
     and is broadcast after a size check.
     """
-    derived = ("cod_funcao", "nome_funcao", "cod_subfuncao", "nome_subfuncao")
-    out = df.drop(*[c for c in derived if c in df.columns]).withColumns(
+    out = df.drop(*[c for c in DERIVED_COLUMNS if c in df.columns]).withColumns(
         {
             "cod_funcao": function_code(conta),
             "cod_subfuncao": subfunction_code(conta),

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from erario.errors import ContractError, IngestError
-from erario.functions.accounts import classify
+from erario.functions.accounts import DERIVED_COLUMNS, classify
 from erario.operators import quality
 from erario.operators.quality import FAILURE_SCHEMA, column_failures, failing_checks, type_failures, validation_report
 from erario.operators.refilings import keyed_rows, merged_versions, refiling_changes as _refiling_changes
@@ -265,10 +265,12 @@ def repair_ledger(ledger: DataFrame, catalog: DataFrame, silver_path: str, quara
     all versions of a key that still differ. See ``quality.repaired``.
     """
     spark = ledger.sparkSession
-    distinct = quality.repaired(ledger, catalog).groupBy(*LEDGER_COLUMNS).agg(
+    # Codes and names follow from the account, so they are derived again after the shuffle instead of taking part in it.
+    given = [c for c in LEDGER_COLUMNS if c not in DERIVED_COLUMNS]
+    distinct = quality.repaired(ledger, catalog).groupBy(*given).agg(
         F.count(F.lit(1)).alias("_n"), F.sum(F.col("_repaired").cast("long")).alias("_mended")
     )
-    rows, rows_path = stage(distinct, "repaired")
+    rows, rows_path = stage(classify(distinct, catalog).select(*LEDGER_COLUMNS, "_n", "_mended"), "repaired")
     checked, checked_path = stage(failing_checks(rows), "checked")
     passes = F.col("motivos") == ""
     write_partitioned(checked.where(passes).select(*LEDGER_COLUMNS), silver_path)

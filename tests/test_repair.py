@@ -47,3 +47,17 @@ def test_a_line_break_after_a_code_fails_its_check(spark, catalog):
 
     ledger = spark.createDataFrame([row(codes=("10\n", "Saúde", None, None))], LEDGER_SCHEMA)
     assert [(r.coluna, r.verificacao) for r in validation_report(ledger).collect()] == [("cod_funcao", "str_matches")]
+
+
+def test_only_given_columns_are_shuffled(spark, catalog, scratch, monkeypatch):
+    plans, write = {}, ingest.stage
+
+    def stage(df, name, *args):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return write(df, name, *args)
+
+    monkeypatch.setattr(ingest, "stage", stage)
+    found = ingest.repair_ledger(spark.createDataFrame([row(), row()], LEDGER_SCHEMA), catalog, f"{scratch}/s", f"{scratch}/q")
+    grouped = next(line for line in plans["repaired"].splitlines() if "Aggregate [" in line and "_mended" in line)
+    assert "conta" in grouped and "nome_funcao" not in grouped
+    assert (found.merged, found.passed) == (1, 1)
