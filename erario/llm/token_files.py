@@ -25,7 +25,7 @@ FILE_OPTIONS = {
     "parquet.block.size": str(64 << 20), "parquet.page.size": str(256 << 10), "parquet.page.row.count.limit": "1000",
 }
 # Distinct pieces of text whose ids a worker remembers; later ones are encoded each time.
-CACHED_PIECES = 800_000
+CACHED_PIECES = 400_000
 _BREAK = re.compile(r"(?<=\S)(?= )")
 _SPACES = re.compile(r"\s ")
 

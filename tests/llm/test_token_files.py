@@ -1,6 +1,7 @@
 """Token files against the tokenizer run on whole texts."""
 
 import os
+import sys
 import zlib
 
 import numpy as np
@@ -21,6 +22,14 @@ def test_pieces_give_the_ids_of_whole_texts():
             assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
 
 
+def test_remembered_pieces_take_little_memory():
+    encoder = token_files.PieceEncoder(TOKENIZER)
+    encoder.encode([" ".join(f"vo{a}ne{b}" for a in "abcdefghij" for b in "klmnopqrst")])  # made-up words
+    each = sum(sys.getsizeof(piece) + sys.getsizeof(ids) for piece, ids in encoder.known.items()) / len(encoder.known)
+    # Two workers an executor remember that much, beside what the JVM holds after other steps.
+    assert token_files.CACHED_PIECES * each < 50e6
+
+
 def test_other_tokenizers_encode_whole_texts():
     encoder = token_files.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     [ids] = encoder.encode(["Some  words, here."])
