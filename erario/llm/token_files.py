@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from erario.llm.shared import start_in_parts
 
@@ -24,18 +25,41 @@ FILE_OPTIONS = {
     "compression": "zstd", "parquet.writer.version": "PARQUET_2_0", "parquet.enable.dictionary": "true",
     "parquet.block.size": str(64 << 20), "parquet.page.size": str(256 << 10), "parquet.page.row.count.limit": "1000",
 }
-# Distinct pieces of text whose ids a worker remembers; later ones are encoded each time.
-CACHED_PIECES = 400_000
-_BREAK = re.compile(r"(?<=\S)(?= )")
-_SPACES = re.compile(r"\s ")
+# Distinct pieces of text, other than plain words, whose ids a worker remembers; later ones are encoded each time.
+CACHED_PIECES = 100_000
+# Bytes of text that are encoded at once; each distinct word in them is encoded once.
+BLOCK_BYTES = 8_000_000
+WORDS = 20_000
+# Patterns for Arrow, whose \\s is ASCII only. Texts and pieces are cut at NUL characters that these put between their groups.
+_SPACE = r"\s\v\x{1c}-\x{1f}\x{85}\p{Z}"
+_SPACES = f"[{_SPACE}] "
+_BREAK = f"([^{_SPACE}]) "
+_WORD_END = r"(\p{L})(\P{L})"
+_LINE_BREAK = f"([^{_SPACE}])\n(\\p{{L}})"
+
+
+def _byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in a byte-level vocabulary, with white space before that of a space."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = (b for b in range(256) if b not in plain)
+    letters = {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
+    return letters | {32: " " + letters[32]}
+
+
+def _join(values: pa.Array, lists: pa.Array, codes: pa.Array) -> pa.Array:
+    """Per list, the binary values that its items' codes name, one after another."""
+    flat = values.take(codes)
+    ends = np.frombuffer(flat.buffers()[1], np.int32)[lists.offsets.to_numpy()]
+    return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends), flat.buffers()[2]])
 
 
 class PieceEncoder:
-    """Encodes texts to 32-bit little-endian ids, most distinct pieces only once.
+    """Encodes texts to 32-bit little-endian ids, equal pieces of a block of texts only once.
 
     A byte-level tokenizer never merges across a space that follows other
-    text, so the ids of the pieces between such places are the ids of the
-    text. Texts of any other tokenizer are encoded whole.
+    text, across the end of a word, or across a single line break, so the ids
+    of the pieces between such places are the ids of the text. Texts of any
+    other tokenizer are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -48,55 +72,63 @@ class PieceEncoder:
                        and not before.get("add_prefix_space") and not conf["normalizer"])
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
+        self.letters = _byte_letters()
         self.begins_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
-        self.begins_word[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True  # stands for a space
+        self.begins_word[[i for token, i in vocabulary.items() if token.startswith(self.letters[32][1])]] = True
+        # The same vocabulary and merges for words that are already spelled in its letters, which spares a search for words.
+        self.spelled = Tokenizer(self.tokenizer.model)
+        self.spelled.pre_tokenizer = WhitespaceSplit()
         self.known: dict[str, bytes] = {}
 
     def _ids(self, pieces: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
         return [pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in found)]
 
-    def _word_ids(self, words: list[str]) -> list[bytes]:
-        """Ids of words that begin with their only space, encoded as one text: a token that begins with a space begins a word."""
-        if not words:
-            return []
-        ids = np.array(self.tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids, "<u4")
-        ends = [*(4 * np.flatnonzero(self.begins_word[ids])).tolist(), 4 * len(ids)]
-        data = ids.tobytes()
-        return [data[a:b] for a, b in zip(ends, ends[1:], strict=False)]
-
-    def _split(self, text: str) -> list[str]:
-        if not self.splits or any(token in text for token in self.special):
-            return [text]
-        if "\0" in text or _SPACES.search(text):  # a space may belong to the white space before it
-            return _BREAK.split(text)
-        return text.replace(" ", "\0 ").split("\0")
-
-    def _learn(self, pieces: set[str]) -> dict[str, bytes]:
-        """Ids of new pieces. A mark that ends a word is a token of its own, so only new words are encoded."""
-        stems = {p: p.rstrip(".,") for p in pieces} if self.splits else {}
-        stems = {p: s for p, s in stems.items() if s != p and s[-1:].isalpha()}
-        words = {stems.get(p, p) for p in pieces}.union(p[len(s) :] for p, s in stems.items())
-        words = [w for w in words if w not in self.known]
-        plain = [w for w in words if self.splits and w[:1] == " " and w[1:].isalpha()]
-        new = dict(zip(plain, self._word_ids(plain), strict=True))
-        words = [w for w in words if w not in new]
-        new |= zip(words, self._ids(words), strict=True)
-        get = lambda p: new.get(p) or self.known.get(p, b"")
-        new |= {p: get(s) + get(p[len(s) :]) for p, s in stems.items()}
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """Ids of words that begin with their only space, encoded as a few long texts: a token that begins with a space begins a word."""
+        found = [np.zeros(0, "<u4")]
+        for first in range(0, len(words), WORDS):  # the tokenizer takes much memory for each letter
+            text = "".join(words.slice(first, WORDS).to_pylist()).encode().decode("latin-1").translate(self.letters)
+            found.append(np.array(self.spelled.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4"))
+        ids = np.concatenate(found)
+        ends = np.append(4 * np.flatnonzero(self.begins_word[ids]), 4 * len(ids)).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
+
+    def _other_ids(self, pieces: list[str]) -> pa.Array:
+        new = [p for p in pieces if p not in self.known]
+        found = dict(zip(new, self._ids(new), strict=True))
         if len(self.known) < CACHED_PIECES:
-            self.known |= new
-        return new
+            self.known |= found
+        return pa.array([found[p] if p in found else self.known[p] for p in pieces], pa.binary())
+
+    def _piece_ids(self, pieces: pa.Array) -> pa.Array:
+        """Ids of distinct pieces. Words, the marks after them and line breaks are encoded apart, as they recur in many."""
+        cut = pc.replace_substring_regex(pieces, _LINE_BREAK, "\\1\0\n\0\\2")
+        parts = pc.split_pattern(pc.replace_substring_regex(cut, _WORD_END, "\\1\0\\2"), "\0")
+        codes = parts.flatten().dictionary_encode()
+        plain = pc.match_substring_regex(codes.dictionary, r"^ \p{L}+$")
+        words, others = codes.dictionary.filter(plain), codes.dictionary.filter(pc.invert(plain))
+        found = pa.concat_arrays([self._word_ids(words), self._other_ids(others.to_pylist())])
+        plain = plain.to_numpy(zero_copy_only=False)
+        place = np.where(plain, np.cumsum(plain) - 1, len(words) + np.cumsum(~plain) - 1)
+        return _join(found, parts, pa.array(place[codes.indices.to_numpy()]))
+
+    def encode_column(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text of a column without nulls, as binary values."""
+        whole = pa.array(np.full(len(texts), not self.splits))
+        for token in [*self.special, "\0"]:
+            whole = pc.or_(whole, pc.match_substring(texts, token))
+        apart = pa.array(self._ids(texts.filter(whole).to_pylist()), pa.binary())
+        texts = pc.if_else(whole, "", texts)
+        spaces = pc.match_substring_regex(texts, _SPACES)  # a space may belong to the white space before it
+        cut = pc.replace_with_mask(pc.replace_substring(texts, " ", "\0 "), spaces,
+                                   pc.replace_substring_regex(texts.filter(spaces), _BREAK, "\\1\0 "))
+        lists = pc.split_pattern(cut, "\0")
+        codes = lists.flatten().dictionary_encode()
+        return pc.replace_with_mask(_join(self._piece_ids(codes.dictionary), lists, codes.indices), whole, apart)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [self._split(text) for text in texts]
-        found = [list(map(self.known.get, pieces)) for pieces in split]
-        partly = [i for i, ids in enumerate(found) if None in ids]
-        if partly:
-            new = self._learn({p for i in partly for p, ids in zip(split[i], found[i], strict=True) if ids is None})
-            for i in partly:
-                found[i] = [new[p] if ids is None else ids for p, ids in zip(split[i], found[i], strict=True)]
-        return list(map(b"".join, found))
+        return self.encode_column(pa.array(texts, pa.string())).to_pylist()
 
 
 _ENCODERS: dict[str, PieceEncoder] = {}  # lives as long as the worker, over many tasks
@@ -118,16 +150,17 @@ def write_tokens(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _ENCODERS.get(tokenizer_path) or _ENCODERS.setdefault(tokenizer_path, PieceEncoder(tokenizer_path))
-        end = np.array([end_id], "<u4").tobytes()
+        end = pa.scalar(np.array([end_id], "<u4").tobytes(), pa.binary())
         for batch in batches:
-            for first in range(0, len(batch), 200):
-                part = batch.slice(first, 200)
-                ids = [i + end for i in encoder.encode(part.column(1).to_pylist())]
-                sizes = np.array([len(i) // 4 for i in ids], np.int64)
-                offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
-                values = pa.Array.from_buffers(pa.int32(), int(sizes.sum()), [None, pa.py_buffer(b"".join(ids))])
+            before = np.cumsum(pc.binary_length(batch.column(1)).to_numpy().astype(np.int64)) // BLOCK_BYTES
+            cuts = [0, *(np.flatnonzero(np.diff(before)) + 1).tolist(), len(batch)]
+            for part in (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:], strict=False) if a < b):
+                ids = pc.binary_join_element_wise(encoder.encode_column(part.column(1)), end, b"")
+                offsets = np.frombuffer(ids.buffers()[1], np.int32)[: len(ids) + 1] // 4
+                values = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, ids.buffers()[2]])
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(sizes), pa.ListArray.from_arrays(offsets, values)], [id_col, "n_tokens", "tokens"])
+                    [part.column(0), pa.array(np.diff(offsets).astype(np.int64)), pa.ListArray.from_arrays(pa.array(offsets), values)],
+                    [id_col, "n_tokens", "tokens"])
 
     kind = rows.schema["_id"].dataType.simpleString()
     ordered.mapInArrow(encode, f"`{id_col}` {kind}, n_tokens long, tokens array<int>").write.options(**FILE_OPTIONS).parquet(path)

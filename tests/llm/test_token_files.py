@@ -11,7 +11,8 @@ from erario.llm import queries, token_files
 from tests.llm.corpora import SCHEMA, odd_documents
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-ODD = ["a  b\n c", "x\n\n  y ", "tab\t b", "é  z", "a b ", "  lead", "it's \0 x", "\n", " ", "Öl... , .,", "<|endoftext|> a", "a <|endoftext|> b", "3.5, x1.", "日本 語。"]
+ODD = ["a  b\n c", "x\n\n  y ", "tab\t b", "é  z", "a b ", "  lead", "it's \0 x", "\n", " ", "Öl... , .,", "<|endoftext|> a", "a <|endoftext|> b", "3.5, x1.", "日本 語。",
+       "one.\ntwo\n\nthree\n four\n", "it's\nits' a\nb\nc", "x² Ⅷ\u00a0 y\u2003z\x1c q", "don't#a_b ...\r\nend"]
 
 
 def test_pieces_give_the_ids_of_whole_texts():
@@ -30,6 +31,20 @@ def test_remembered_pieces_take_little_memory():
     assert token_files.CACHED_PIECES * each < 50e6
 
 
+def test_a_word_is_encoded_once_for_many_texts(monkeypatch):
+    encoder, seen = token_files.PieceEncoder(TOKENIZER), []
+    for name in ("tokenizer", "spelled"):
+        class Counted:
+            inner = getattr(encoder, name)
+
+            def encode_batch_fast(self, texts, **options):
+                seen.extend(texts)
+                return self.inner.encode_batch_fast(texts, **options)
+        monkeypatch.setattr(encoder, name, Counted())
+    encoder.encode([f"a stone, a river{mark}\nriver stone{mark} stone" for mark in ".,!?;"] * 20)
+    assert sum(map(len, seen)) < 60
+
+
 def test_other_tokenizers_encode_whole_texts():
     encoder = token_files.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     [ids] = encoder.encode(["Some  words, here."])
