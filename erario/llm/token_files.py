@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from erario.llm.shared import start_in_parts
+from erario.session import setting
 
 # Token ids repeat, so their column is dictionary encoded (a vocabulary of 50,000 ids takes 200 kB a row
 # group); lengths and document ids fall back on delta encoding, which needs the second format version.
@@ -29,7 +30,10 @@ FILE_OPTIONS = {
 CACHED_PIECES = 100_000
 # Bytes of text that are encoded at once; each distinct word in them is encoded once.
 BLOCK_BYTES = 8_000_000
-WORDS = 20_000
+# Documents that Spark hands to a worker at once. Both sides hold such a batch several times over.
+BATCH_ROWS = 2_000
+# Words in one text for the tokenizer, which takes much memory for each letter.
+WORDS = 4_000
 # Patterns for Arrow, whose \\s is ASCII only. Texts and pieces are cut at NUL characters that these put between their groups.
 _SPACE = r"\s\v\x{1c}-\x{1f}\x{85}\p{Z}"
 _SPACES = f"[{_SPACE}] "
@@ -87,7 +91,7 @@ class PieceEncoder:
     def _word_ids(self, words: pa.Array) -> pa.Array:
         """Ids of words that begin with their only space, encoded as a few long texts: a token that begins with a space begins a word."""
         found = [np.zeros(0, "<u4")]
-        for first in range(0, len(words), WORDS):  # the tokenizer takes much memory for each letter
+        for first in range(0, len(words), WORDS):
             text = "".join(words.slice(first, WORDS).to_pylist()).encode().decode("latin-1").translate(self.letters)
             found.append(np.array(self.spelled.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4"))
         ids = np.concatenate(found)
@@ -163,7 +167,9 @@ def write_tokens(
                     [id_col, "n_tokens", "tokens"])
 
     kind = rows.schema["_id"].dataType.simpleString()
-    ordered.mapInArrow(encode, f"`{id_col}` {kind}, n_tokens long, tokens array<int>").write.options(**FILE_OPTIONS).parquet(path)
+    tokens = ordered.mapInArrow(encode, f"`{id_col}` {kind}, n_tokens long, tokens array<int>")
+    with setting(docs.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS)):
+        tokens.write.options(**FILE_OPTIONS).parquet(path)
 
 
 def token_index(spark: SparkSession, path: str, id_col: str = "doc_id") -> DataFrame:

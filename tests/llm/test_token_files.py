@@ -63,6 +63,21 @@ def test_stream_positions_and_checksums(spark, scratch):
     assert sorted(map(tuple, queries.token_stream(spark, scratch).collect())) == sorted(want)
 
 
+def test_workers_get_few_documents_at_once(spark, scratch, monkeypatch):
+    monkeypatch.setattr(token_files, "BATCH_ROWS", 3)
+    sizes = spark.sparkContext.accumulator(0)
+
+    class Encoder:
+        def encode_column(self, texts):
+            sizes.add(len(texts) > 3)
+            return texts.cast("binary")
+
+    monkeypatch.setattr(token_files, "_ENCODERS", {"made up": Encoder()})
+    docs = spark.createDataFrame([(i, "text") for i in range(20)], "doc_id long, text string").coalesce(1)
+    token_files.write_tokens(docs, f"{scratch}/tokens", "made up")
+    assert spark.read.parquet(f"{scratch}/tokens").count() == 20 and sizes.value == 0
+
+
 def test_no_documents(spark, scratch):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{scratch}/documents.parquet")
     assert queries.token_stream(spark, scratch).count() == 0
