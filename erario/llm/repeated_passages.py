@@ -120,24 +120,29 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _snippets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs whose anchor other documents share, each with the bytes that its strings cover."""
+    """Runs whose anchor other documents share, each with the bytes that its strings cover, and whether it is common."""
+
+    def listed(lists: pa.Array, row: int, texts: int, text: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+        """Which runs have an anchor that the list of their text holds."""
+        ends = lists.offsets.to_numpy()[row : row + texts + 1]
+        wanted = lists.values.to_numpy(zero_copy_only=False)[ends[0] : ends[-1]]
+        owner = np.repeat(np.arange(texts), np.diff(ends))
+        return np.isin(mix64(anchor.view(np.uint64)) + text.astype(np.uint64), mix64(wanted.view(np.uint64)) + owner.astype(np.uint64))
+
     for batch in batches:
         ids, keys = (batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 1))
-        shared = batch.column(3)
         for row, data, offsets in text_blocks(batch.column(2), 500_000):
             text, at, count, anchor = anchor_runs(data, offsets)
-            ends = shared.offsets.to_numpy()[row : row + len(offsets)]
-            wanted = shared.values.to_numpy()[ends[0] : ends[-1]]
-            owner = np.repeat(np.arange(len(offsets) - 1), np.diff(ends))
-            keep = np.isin(mix64(anchor.view(np.uint64)) + text.astype(np.uint64), mix64(wanted.view(np.uint64)) + owner.astype(np.uint64))
+            keep = listed(batch.column(3), row, len(offsets) - 1, text, anchor)
             text, at, count, anchor = text[keep], at[keep], count[keep], anchor[keep]
+            common = listed(batch.column(4), row, len(offsets) - 1, text, anchor)
             size = count + LENGTH - 1
             ends = np.concatenate([[0], np.cumsum(size)])
             content = data[np.arange(ends[-1]) + np.repeat(offsets[text] + at - ends[:-1], size)]
             snippets = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(content)])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor), pa.array(ids[row + text]), pa.array(keys[row + text]), pa.array(at.astype(np.int32)), snippets],
-                ["anchor", "id", "key", "at", "snippet"])
+                [pa.array(anchor), pa.array(ids[row + text]), pa.array(keys[row + text]), pa.array(at.astype(np.int32)), snippets, pa.array(common)],
+                ["anchor", "id", "key", "at", "snippet", "common"])
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -255,14 +260,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lists = anchors.join(several, "anchor").groupBy("id", "key").agg(
         F.collect_set("anchor").alias("shared"), F.collect_set("common").alias("common"))
     lists, _ = stage(lists, "anchors")
-    snippets = named.join(lists.drop("common"), ["id", "key"]).select("id", "key", "text", "shared").mapInArrow(
-        _snippets, "anchor long, id long, key long, at int, snippet binary")
-    common = lists.select(F.explode("common").alias("anchor")).distinct()
+    snippets = named.join(lists, ["id", "key"]).select("id", "key", "text", "shared", "common").mapInArrow(
+        _snippets, "anchor long, id long, key long, at int, snippet binary, common boolean")
     rest = None
-    if not common.isEmpty():
+    if not lists.where("size(common) > 0").isEmpty():
         snippets, _ = stage(snippets, "snippets")
-        rest = _by_string(snippets.join(bounded_broadcast(common), "anchor", "left_semi"))
-        snippets = snippets.join(bounded_broadcast(common), "anchor", "left_anti")
+        rest = _by_string(snippets.where("common"))
+        snippets = snippets.where("not common")
+    snippets = snippets.drop("common")
     found = snippets.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_repeats, RANGE)
     found = found.unionByName(rest) if rest else found
     ranges = found.groupBy("id", "key").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))

@@ -34,7 +34,7 @@ BLOCK_BYTES = 8_000_000
 BATCH_ROWS = 2_000
 # Words in one text for the tokenizer, which takes much memory for each letter.
 WORDS = 4_000
-# Patterns for Arrow, whose \\s is ASCII only. Texts and pieces are cut at NUL characters that these put between their groups.
+# Patterns for Arrow, whose \s is ASCII only. Texts and pieces are cut at NUL characters that these put between their groups.
 _SPACE = r"\s\v\x{1c}-\x{1f}\x{85}\p{Z}"
 _SPACES = f"[{_SPACE}] "
 _BREAK = f"([^{_SPACE}]) "

@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from erario.llm import queries, repeated_passages
@@ -61,6 +62,20 @@ def test_merged_transforms_find_the_first_owner(monkeypatch):
     assert got.tolist() == [want.get(s[k : k + 50], none) if k + 50 <= len(s) else none for s in snippets for k in range(len(s))]
 
 
+def test_runs_tell_whether_their_anchor_is_common():
+    texts = [sentence(random.Random(k), 40) for k in (1, 1, 2)]
+    data = [np.frombuffer(t.encode(), np.uint8) for t in texts]
+    anchors = [repeated_passages.anchor_runs(d, np.array([0, len(d)]))[3].tolist() for d in data]
+    common = anchors[0][:2]
+    lists = pa.list_(pa.int64())
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array([1, 2, 3]), pa.array([0, 0, 0]), pa.array(texts), pa.array(anchors, lists), pa.array([common, common, []], lists)],
+        ["id", "key", "text", "shared", "common"])
+    rows = [r for b in repeated_passages._snippets([batch]) for r in b.to_pylist()]
+    assert len(rows) == sum(map(len, anchors))
+    assert all(r["common"] == (r["id"] < 3 and r["anchor"] in common) for r in rows)
+
+
 def test_no_documents(spark, scratch):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{scratch}/documents.parquet")
     assert queries.repeated_text(spark, scratch).count() == 0
