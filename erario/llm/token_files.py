@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import json
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from struct import pack
 
 import numpy as np
@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import WhitespaceSplit
+from tokenizers.pre_tokenizers import ByteLevel
 
 from erario.llm.shared import start_in_parts
 from erario.session import setting
@@ -28,12 +28,14 @@ FILE_OPTIONS = {
 }
 # Distinct pieces of text, other than plain words, whose ids a worker remembers; later ones are encoded each time.
 CACHED_PIECES = 100_000
-# Bytes of text that are encoded at once; each distinct word in them is encoded once.
-BLOCK_BYTES = 8_000_000
+# Distinct plain words whose ids a worker remembers, in Arrow arrays that take some 30 bytes a word.
+CACHED_WORDS = 400_000
+# Bytes of text that are encoded at once; each distinct word in them is looked up once.
+BLOCK_BYTES = 2_000_000
 # Documents that Spark hands to a worker at once. Both sides hold such a batch several times over.
-BATCH_ROWS = 2_000
-# Words in one text for the tokenizer, which takes much memory for each letter.
-WORDS = 4_000
+BATCH_ROWS = 1_000
+# Words in one text for the tokenizer.
+WORDS = 200
 # Patterns for Arrow, whose \s is ASCII only. Texts and pieces are cut at NUL characters that these put between their groups.
 _SPACE = r"\s\v\x{1c}-\x{1f}\x{85}\p{Z}"
 _SPACES = f"[{_SPACE}] "
@@ -43,11 +45,16 @@ _LINE_BREAK = f"([^{_SPACE}])\n(\\p{{L}})"
 
 
 def _byte_letters() -> dict[int, str]:
-    """The letter that stands for each byte in a byte-level vocabulary, with white space before that of a space."""
+    """The letter that stands for each byte in a byte-level vocabulary."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = (b for b in range(256) if b not in plain)
-    letters = {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
-    return letters | {32: " " + letters[32]}
+    return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+def _merges_words(vocabulary: Iterable[str], letters: dict[int, str]) -> bool:
+    """Whether a token of a byte-level vocabulary holds a space that follows anything but white space."""
+    spelled = "\n".join(vocabulary).translate({ord(letter): b for b, letter in letters.items()})
+    return bool(re.search(r"\S ", spelled.encode("latin-1", "replace").decode(errors="replace")))
 
 
 def _join(values: pa.Array, lists: pa.Array, codes: pa.Array) -> pa.Array:
@@ -70,26 +77,26 @@ class PieceEncoder:
         # Other tasks use the other cores; threads of its own would only take memory.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        conf = json.loads(self.tokenizer.to_str())
-        before = conf["pre_tokenizer"] or {}
-        self.splits = (before.get("type") == "ByteLevel" and before.get("use_regex", True)
-                       and not before.get("add_prefix_space") and not conf["normalizer"])
+        before = self.tokenizer.pre_tokenizer
+        self.splits = (isinstance(before, ByteLevel) and before.use_regex and not before.add_prefix_space
+                       and not self.tokenizer.normalizer)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.letters = _byte_letters()
+        self.splits = self.splits and not _merges_words(vocabulary, self.letters)
         self.begins_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
-        self.begins_word[[i for token, i in vocabulary.items() if token.startswith(self.letters[32][1])]] = True
+        self.begins_word[[i for token, i in vocabulary.items() if token.startswith(self.letters[32])]] = True
         # The same vocabulary and merges for words that are already spelled in its letters, which spares a search for words.
         self.spelled = Tokenizer(self.tokenizer.model)
-        self.spelled.pre_tokenizer = WhitespaceSplit()
+        self.words, self.word_ids = pa.array([], pa.string()), pa.array([], pa.binary())
         self.known: dict[str, bytes] = {}
 
     def _ids(self, pieces: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
         return [pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in found)]
 
-    def _word_ids(self, words: pa.Array) -> pa.Array:
-        """Ids of words that begin with their only space, encoded as a few long texts: a token that begins with a space begins a word."""
+    def _new_word_ids(self, words: pa.Array) -> pa.Array:
+        """Ids of words that begin with their only space, encoded as a few texts: a token that begins with a space begins a word."""
         found = [np.zeros(0, "<u4")]
         for first in range(0, len(words), WORDS):
             text = "".join(words.slice(first, WORDS).to_pylist()).encode().decode("latin-1").translate(self.letters)
@@ -98,6 +105,17 @@ class PieceEncoder:
         ends = np.append(4 * np.flatnonzero(self.begins_word[ids]), 4 * len(ids)).astype(np.int32)
         return pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
 
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """Ids of distinct words that begin with their only space, new ones from the tokenizer and others from memory."""
+        place = pc.index_in(words, self.words)
+        new = place.is_null()
+        unknown = words.filter(new)
+        ids = pa.concat_arrays([self.word_ids, self._new_word_ids(unknown)])
+        found = ids.take(pc.replace_with_mask(place, new, pa.array(np.arange(len(self.words), len(ids), dtype=np.int32))))
+        if len(self.words) < CACHED_WORDS:
+            self.words, self.word_ids = pa.concat_arrays([self.words, unknown]), ids
+        return found
+
     def _other_ids(self, pieces: list[str]) -> pa.Array:
         new = [p for p in pieces if p not in self.known]
         found = dict(zip(new, self._ids(new), strict=True))
@@ -165,6 +183,7 @@ def write_tokens(
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(np.diff(offsets).astype(np.int64)), pa.ListArray.from_arrays(pa.array(offsets), values)],
                     [id_col, "n_tokens", "tokens"])
+        pa.default_memory_pool().release_unused()  # an idle worker keeps its encoder only
 
     kind = rows.schema["_id"].dataType.simpleString()
     tokens = ordered.mapInArrow(encode, f"`{id_col}` {kind}, n_tokens long, tokens array<int>")

@@ -45,6 +45,20 @@ def test_a_word_is_encoded_once_for_many_texts(monkeypatch):
     assert sum(map(len, seen)) < 60
 
 
+def test_a_word_is_remembered_between_blocks(monkeypatch):
+    encoder, seen = token_files.PieceEncoder(TOKENIZER), []
+    monkeypatch.setattr(encoder, "_new_word_ids", lambda words, inner=encoder._new_word_ids: seen.extend(words.to_pylist()) or inner(words))
+    first, again = (encoder.encode([text]) for text in ("A stone, a river stone", "A stone, a river stone"))
+    encoder.encode(["A river valley"])
+    assert first == again and sorted(seen) == [" a", " river", " stone", " valley"]
+
+
+def test_vocabularies_that_merge_words_are_recognised():
+    letters = token_files._byte_letters()
+    assert not token_files._merges_words(["Ġthe", "ĠĠ", "ĠÂłĠ", "é", "Ċ"], letters)
+    assert token_files._merges_words(["Ġthe", "ofĠthe"], letters)
+
+
 def test_other_tokenizers_encode_whole_texts():
     encoder = token_files.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     [ids] = encoder.encode(["Some  words, here."])
