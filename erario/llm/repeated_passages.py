@@ -20,6 +20,8 @@ SPAN = LENGTH - ANCHOR + 1
 MERGE_BYTES, SHARD_BYTES = 1_500_000, 16_000
 # Documents that may share an anchor before its strings are counted one by one.
 COMMON_ANCHOR = 20_000
+# Copies of whole texts that may be sent to every task, as ids.
+BROADCAST_COPIES = 1_000_000
 # Ranges (and documents, counted twice) that may be sent to every task: 16 MB or less.
 BROADCAST_RANGES = 1_000_000
 RANGE = "id long, key long, start int, end int"
@@ -240,10 +242,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     an id do not repeat each other; a document without an id stays whole and
     counts for no other. Other columns are ignored.
 
+    A copy of a whole text goes as a whole, and takes no part in the rest.
     Equal 50-byte strings contain the same anchor. Only strings whose anchor
     several documents hold are compared, in tasks by anchor. An anchor that
-    very many documents hold is not gathered: its strings are counted one by
-    one, with minima taken before the shuffle.
+    occurs very often is not gathered: equal snippets around it are grouped,
+    with minima taken before the shuffle, and only the first of each has its
+    strings compared.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     # Rows that share an id are told apart by a hash of their text; others need none, which spares the shuffles of anchors a third.
@@ -254,22 +258,25 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         key = F.when(F.col("_again"), F.xxhash64("text")).otherwise(key)
     rows = rows.select("id", key.alias("key"), "text")
     named = rows.where("id is not null and octet_length(text) >= 50")
-    anchors = named.mapInArrow(_anchors, "id long, key long, anchor long").repartition("anchor")
+    copies, _ = stage(_whole_copies(named), "copies")
+    found = copies
+    first = named.join(bounded_broadcast(copies.select("id", "key"), BROADCAST_COPIES), ["id", "key"], "left_anti")
+    anchors = first.mapInArrow(_anchors, "id long, key long, anchor long").repartition("anchor")
     several = anchors.groupBy("anchor").agg(F.min("id").alias("_lo"), F.max("id").alias("_hi"), F.count("*").alias("_n"))
     several = several.where("_lo < _hi").select("anchor", F.when(F.col("_n") > COMMON_ANCHOR, F.col("anchor")).alias("common"))
     lists = anchors.join(several, "anchor").groupBy("id", "key").agg(
         F.collect_set("anchor").alias("shared"), F.collect_set("common").alias("common"))
     lists, _ = stage(lists, "anchors")
-    snippets = named.join(lists, ["id", "key"]).select("id", "key", "text", "shared", "common").mapInArrow(
-        _snippets, "anchor long, id long, key long, at int, snippet binary, common boolean")
-    rest = None
-    if not lists.where("size(common) > 0").isEmpty():
-        snippets, _ = stage(snippets, "snippets")
-        rest = _by_string(snippets.where("common"))
-        snippets = snippets.where("not common")
-    snippets = snippets.drop("common")
-    found = snippets.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_repeats, RANGE)
-    found = found.unionByName(rest) if rest else found
+
+    def snippets(lists: DataFrame) -> DataFrame:
+        return named.join(lists, ["id", "key"]).select("id", "key", "text", "shared", "common").mapInArrow(
+            _snippets, "anchor long, id long, key long, at int, snippet binary, common boolean")
+
+    rare = snippets(lists).where("not common").drop("common")
+    found = found.unionByName(rare.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_repeats, RANGE))
+    often = lists.where("size(common) > 0").select("id", "key", F.col("common").alias("shared"), "common")
+    if not often.isEmpty():
+        found = found.unionByName(_by_snippet(snippets(bounded_broadcast(often))))
     ranges = found.groupBy("id", "key").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     ranges, _ = stage(ranges.mapInArrow(_merge, ranges.schema), "ranges")
     if (ranges.agg(F.sum(F.size("ranges") + 2)).first()[0] or 0) <= BROADCAST_RANGES:
@@ -278,10 +285,29 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
 
-def _by_string(snippets: DataFrame) -> DataFrame:
-    """Repeated ranges of snippets whose anchor is too common to gather, from a count of every 50-byte string."""
-    places = F.explode(F.sequence(F.lit(0), F.octet_length("snippet") - LENGTH))
-    strings = snippets.select("id", "key", "at", "snippet", places.alias("k")).select(
-        "id", "key", (F.col("at") + F.col("k")).alias("start"), F.substring("snippet", F.col("k") + 1, F.lit(LENGTH)).alias("string"))
-    first = strings.groupBy("string").agg(F.min("id").alias("_first"))
-    return strings.join(first, "string").where("_first < id").select("id", "key", "start", (F.col("start") + LENGTH).alias("end"))
+def _whole_copies(named: DataFrame) -> DataFrame:
+    """Ranges that cover the whole texts of documents whose text a smaller id also has."""
+    texts, _ = stage(named.select("id", "key", F.octet_length("text").alias("end"), F.sha2("text", 256).alias("digest")), "digests")
+    first = texts.groupBy("digest").agg(F.min("id").alias("_first"), F.max("id").alias("_last")).where("_first < _last")
+    return texts.join(first, "digest").where("_first < id").select("id", "key", F.lit(0).alias("start"), "end")
+
+
+def _by_snippet(snippets: DataFrame) -> DataFrame:
+    """Repeated ranges of snippets whose anchor occurs too often to gather.
+
+    A snippet that a smaller id also holds repeats as a whole. Of each
+    snippet's first document, every 50-byte string is looked up among those
+    of the others' first documents.
+    """
+    held, _ = stage(snippets.groupBy("id", "key", "snippet").agg(F.collect_list("at").alias("places")), "held")
+    owned = held.join(held.groupBy("snippet").agg(F.min("id").alias("_first")), "snippet")
+    starts = F.explode(F.sequence(F.lit(0), F.octet_length("snippet") - LENGTH))
+    strings = owned.where("_first = id").select("id", "key", "snippet", "places", starts.alias("k")).withColumn(
+        "string", F.substring("snippet", F.col("k") + 1, F.lit(LENGTH))).drop("snippet")
+    older = strings.join(strings.groupBy("string").agg(F.min("id").alias("_first")), "string").where("_first < id")
+    whole = owned.where("_first < id").select("id", "key", "places", F.lit(0).alias("k"), F.octet_length("snippet").alias("size"))
+    found = whole.unionByName(older.select("id", "key", "places", "k", F.lit(LENGTH).alias("size")))
+    ranges = found.select("id", "key", F.transform("places", lambda at: F.struct(
+        (at + F.col("k")).alias("start"), (at + F.col("k") + F.col("size")).alias("end"))).alias("ranges"))
+    # Places in a text of one repeated phrase overlap, so few ranges are left of many.
+    return ranges.mapInArrow(_merge, ranges.schema).select("id", "key", F.inline("ranges"))

@@ -76,6 +76,31 @@ def test_runs_tell_whether_their_anchor_is_common():
     assert all(r["common"] == (r["id"] < 3 and r["anchor"] in common) for r in rows)
 
 
+def test_copies_of_whole_texts_are_not_compared(spark, scratch, monkeypatch):
+    anchors = spark.sparkContext.accumulator(0)
+    inner = repeated_passages._anchors
+
+    def counted(batches):
+        for batch in inner(batches):
+            anchors.add(len(set(batch.column(0).to_pylist())))
+            yield batch
+
+    monkeypatch.setattr(repeated_passages, "_anchors", counted)
+    text = sentence(random.Random(4), 40)
+    docs = spark.createDataFrame([(i, text) for i in range(9)], "doc_id long, text string").coalesce(1)
+    rows = repeated_passages.remove_repeats(docs).collect()
+    assert sorted((r.doc_id, r.n_removed, r.n_spans) for r in rows) == [(i, len(text.encode()) * (i > 0), int(i > 0)) for i in range(9)]
+    assert 1 <= anchors.value <= 2  # Spark may read the first text twice
+
+
+def test_common_snippets_are_joined_once_a_document(spark):
+    phrase = b"abcdefgh" * 8  # made up: a phrase that fills whole texts
+    rows = [(7, i, 0, at, bytearray(phrase), True) for i in range(5) for at in range(0, 800, 8)]
+    snippets = spark.createDataFrame(rows, "anchor long, id long, key long, at int, snippet binary, common boolean")
+    found = repeated_passages._by_snippet(snippets).collect()
+    assert sorted(map(tuple, found)) == [(i, 0, 0, 792 + 64) for i in range(1, 5)]
+
+
 def test_no_documents(spark, scratch):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{scratch}/documents.parquet")
     assert queries.repeated_text(spark, scratch).count() == 0
