@@ -16,8 +16,10 @@ from erario.session import bounded_broadcast, stage
 # A repeat is at least 50 bytes; its anchor is the 16-byte string in it with the smallest hash.
 LENGTH, ANCHOR = 50, 16
 SPAN = LENGTH - ANCHOR + 1
+# Bytes by which a round of the merge refines the order; they divide the length.
+STEP = 5
 # Bytes of snippets that are merged at once, and of each shard that is sorted on its own.
-MERGE_BYTES, SHARD_BYTES = 1_500_000, 16_000
+MERGE_BYTES, SHARD_BYTES = 500_000, 16_000
 # Documents that may share an anchor before its strings are counted one by one.
 COMMON_ANCHOR = 20_000
 # Copies of whole texts that may be sent to every task, as ids.
@@ -75,14 +77,22 @@ def shard_order(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.nda
     return np.argsort(rank, kind="stable")
 
 
+def _stable_order(values: np.ndarray) -> np.ndarray:
+    """Like a stable ``argsort``, 16 bits at a time, which numpy sorts much faster than 32."""
+    if values.dtype == np.uint16:
+        return np.argsort(values, kind="stable")
+    low = np.argsort(values.astype(np.uint16), kind="stable")
+    return low[np.argsort((values >> np.uint32(16)).astype(np.uint16)[low], kind="stable")]
+
+
 def first_owners(data: np.ndarray, sizes: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """For the 50-byte string at each byte of each snippet, the smallest owner of an equal one.
 
     Every shard of snippets is sorted and transformed on its own. The
     transforms are then merged without comparing strings again: an interleave
     says from which shard each rotation in the common order comes, and each of
-    25 rounds refines it by two more bytes, which the transforms supply (they
-    hold the two bytes before each rotation, not one). The
+    10 rounds refines it by five more bytes, which the transforms supply (they
+    hold the rank of the five bytes before each rotation, not one byte). The
     rounds also mark where the common prefix ends, so that in the end each
     interval between marks holds the equal strings. Places without 50 bytes
     left in their snippet get no owner (the largest integer).
@@ -92,14 +102,17 @@ def first_owners(data: np.ndarray, sizes: np.ndarray, owners: np.ndarray) -> np.
     shard = starts // max(SHARD_BYTES, -(-len(data) // 250))
     bounds = np.append(starts[np.flatnonzero(np.diff(shard, prepend=-1))], len(data))
     order = np.concatenate([a + shard_order(data[a:b], start[a:b] - a, size[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)])
-    inside, pairs = order - start[order], data.astype(np.uint16)
-    before = pairs[start[order] + (inside - 2) % size[order]] << 8 | pairs[start[order] + (inside - 1) % size[order]]
+    inside, before = np.arange(len(data)) - start, np.zeros(len(data), np.uint64)
+    for k in range(STEP, 0, -1):
+        before = before << np.uint64(8) | data[start + np.where(inside < k, inside - k + size, inside - k)]
+    ranks, before = np.unique(before, return_inverse=True)
+    before = before.astype(np.uint16 if len(ranks) <= 1 << 16 else np.uint32)[order]
     interleave = np.repeat(np.arange(len(bounds) - 1, dtype=np.uint8), np.diff(bounds))
     interval = np.zeros(len(data), np.int32)
     symbols = np.empty_like(before)
-    for _ in range(LENGTH // 2):
+    for _ in range(LENGTH // STEP):
         symbols[np.argsort(interleave, kind="stable")] = before
-        refined = np.argsort(symbols, kind="stable")
+        refined = _stable_order(symbols)
         interleave, found, last = interleave[refined], symbols[refined], interval[refined]
         interval = np.zeros(len(data), np.int32)
         np.cumsum((found[1:] != found[:-1]) | (last[1:] != last[:-1]), out=interval[1:])
@@ -262,7 +275,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     found = copies
     first = named.join(bounded_broadcast(copies.select("id", "key"), BROADCAST_COPIES), ["id", "key"], "left_anti")
     anchors = first.mapInArrow(_anchors, "id long, key long, anchor long").repartition("anchor")
-    several = anchors.groupBy("anchor").agg(F.min("id").alias("_lo"), F.max("id").alias("_hi"), F.count("*").alias("_n"))
+    several = anchors.groupBy("anchor").agg(F.min("id").alias("_lo"), F.max("id").alias("_hi"), F.count("key").alias("_n"))  # all columns, so that both readers share a shuffle
     several = several.where("_lo < _hi").select("anchor", F.when(F.col("_n") > COMMON_ANCHOR, F.col("anchor")).alias("common"))
     lists = anchors.join(several, "anchor").groupBy("id", "key").agg(
         F.collect_set("anchor").alias("shared"), F.collect_set("common").alias("common"))

@@ -62,6 +62,11 @@ def test_merged_transforms_find_the_first_owner(monkeypatch):
     assert got.tolist() == [want.get(s[k : k + 50], none) if k + 50 <= len(s) else none for s in snippets for k in range(len(s))]
 
 
+def test_wide_symbols_are_sorted_stably():
+    values = np.random.default_rng(3).integers(0, 1 << 18, 200_000).astype(np.uint32)
+    assert (repeated_passages._stable_order(values) == np.argsort(values, kind="stable")).all()
+
+
 def test_runs_tell_whether_their_anchor_is_common():
     texts = [sentence(random.Random(k), 40) for k in (1, 1, 2)]
     data = [np.frombuffer(t.encode(), np.uint8) for t in texts]
